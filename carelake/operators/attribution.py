@@ -50,3 +50,18 @@ def appointment_department(appointments: DataFrame, doctors: DataFrame) -> DataF
     return (appointments.select("appointment_id", "doctor_id", "appointment_date", "status")
             .join(branches, "doctor_id", "left")
             .select("appointment_id", "doctor_id", "appointment_date", "status", "department"))
+
+
+# -- reference SQL ---------------------------------------------------------------
+# Row-level definitions over the Silver tables (see cleansing.SILVER_CTES).
+
+TREATMENT_ATTRIBUTION_ROWS = (
+    "SELECT t.treatment_id, t.appointment_id, a.patient_id, a.doctor_id, t.treatment_type, t.cost "
+    "FROM silver_treatments t LEFT JOIN silver_appointments a ON t.appointment_id = a.appointment_id")
+BILLING_ATTRIBUTION_ROWS = (
+    "SELECT b.bill_id, b.treatment_id, ta.patient_id, b.amount, b.payment_status "
+    "FROM silver_billing b LEFT JOIN (" + TREATMENT_ATTRIBUTION_ROWS + ") ta "
+    "ON b.treatment_id = ta.treatment_id")
+APPOINTMENT_DEPARTMENT_ROWS = (
+    "SELECT a.appointment_id, a.doctor_id, a.appointment_date, a.status, d.hospital_branch AS department "
+    "FROM silver_appointments a LEFT JOIN silver_doctors d ON a.doctor_id = d.doctor_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import is_missing_key, parse_iso_date, strip_spaces
+from carelake.functions.columns import ISO_DATE_PATTERN
 from carelake.sources.datasets import DATASET_BY_NAME, Dataset
 
 UNKNOWN = "Unknown"
@@ -127,3 +128,75 @@ def dedupe_after_trim(silver: DataFrame) -> DataFrame:
     matters. The row set equals the Silver table's, with no row twice.
     """
     return silver.dropDuplicates()
+
+
+# -- reference SQL -------------------------------------------------------------
+# The same chain written in plain SQL over the landing tables (registered as
+# views under their dataset names), used by the tests as an independent check
+# of the DataFrame code. Column lists are those of the landing extracts.
+
+LANDING_COLUMNS = {
+    "patients": [("patient_id", "text"), ("first_name", "text"), ("last_name", "text"),
+                 ("gender", "text"), ("date_of_birth", "text"), ("contact_number", "text"),
+                 ("email", "text"), ("address", "text"), ("registration_date", "text"),
+                 ("insurance_provider", "text")],
+    "doctors": [("doctor_id", "text"), ("first_name", "text"), ("last_name", "text"),
+                ("specialization", "text"), ("hospital_branch", "text"),
+                ("years_experience", "number"), ("email", "text")],
+    "appointments": [("appointment_id", "text"), ("patient_id", "text"), ("doctor_id", "text"),
+                     ("appointment_date", "text"), ("appointment_time", "text"),
+                     ("reason_for_visit", "text"), ("status", "text")],
+    "treatments": [("treatment_id", "text"), ("appointment_id", "text"), ("patient_id", "text"),
+                   ("doctor_id", "text"), ("treatment_type", "text"), ("description", "text"),
+                   ("cost", "number"), ("treatment_date", "text")],
+    "billing": [("bill_id", "text"), ("patient_id", "text"), ("appointment_id", "text"),
+                ("treatment_id", "text"), ("bill_date", "text"), ("amount", "number"),
+                ("payment_method", "text"), ("payment_status", "text")],
+}
+
+def _sql_date(expr: str) -> str:
+    return (f"TRY_CAST(NULLIF(regexp_extract(trim({expr}, ' '), '{ISO_DATE_PATTERN}', 1), '') "
+            "AS DATE)")
+
+
+def silver_sql(table: str, required: tuple[str, ...] = ()) -> str:
+    """SQL text of the Silver chain for one landing table."""
+    cols = LANDING_COLUMNS[table]
+    trimmed = ", ".join(f"trim({c}, ' ') AS {c}" if k == "text" else c for c, k in cols)
+    where = " AND ".join(f"{k} IS NOT NULL AND {k} <> ''" for k in required) or "TRUE"
+    final = []
+    for c, k in cols:
+        if k == "text":
+            filled = f"coalesce({c}, 'Unknown')"
+            final.append(f"{_sql_date(filled)} AS {c}" if "date" in c.lower() else f"{filled} AS {c}")
+        else:
+            final.append(f"coalesce({c}, 0) AS {c}")
+    return (f"SELECT {', '.join(final)} FROM (SELECT {trimmed} FROM "
+            f"(SELECT DISTINCT * FROM {table})) WHERE {where}")
+
+
+SILVER_PATIENTS_SQL = silver_sql("patients")
+SILVER_DOCTORS_SQL = silver_sql("doctors")
+SILVER_APPOINTMENTS_SQL = silver_sql("appointments", ("patient_id",))
+SILVER_TREATMENTS_SQL = silver_sql("treatments")
+SILVER_BILLING_SQL = silver_sql("billing")
+
+# Common table expressions naming every Silver table, for mart-level SQL.
+SILVER_CTES = ("WITH silver_patients AS (" + SILVER_PATIENTS_SQL + "), "
+               "silver_doctors AS (" + SILVER_DOCTORS_SQL + "), "
+               "silver_appointments AS (" + SILVER_APPOINTMENTS_SQL + "), "
+               "silver_treatments AS (" + SILVER_TREATMENTS_SQL + "), "
+               "silver_billing AS (" + SILVER_BILLING_SQL + ")")
+
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM appointments"
+TRIM_STRING_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"trim({c}, ' ') AS {c}" for c, _ in LANDING_COLUMNS["patients"]) + " FROM patients"
+REQUIRE_PATIENT_KEY_SQL = ("SELECT * FROM appointments "
+                           "WHERE patient_id IS NOT NULL AND trim(patient_id, ' ') <> ''")
+FILL_NULL_DEFAULTS_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, 'Unknown') AS {c}" if k == "text" else f"coalesce({c}, 0) AS {c}"
+    for c, k in LANDING_COLUMNS["treatments"]) + " FROM treatments"
+STANDARDIZE_DATE_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{_sql_date(c)} AS {c}" if "date" in c else c
+    for c, _ in LANDING_COLUMNS["billing"]) + " FROM billing"
+DEDUPE_AFTER_TRIM_SQL = "SELECT DISTINCT * FROM (" + SILVER_APPOINTMENTS_SQL + ")"

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import matches_label
-from carelake.operators.attribution import appointment_department
+from carelake.operators.attribution import (
+    APPOINTMENT_DEPARTMENT_ROWS,
+    BILLING_ATTRIBUTION_ROWS,
+    TREATMENT_ATTRIBUTION_ROWS,
+    appointment_department,
+)
+from carelake.operators.cleansing import SILVER_CTES
 from carelake.operators.reach import (
     bill_sums_by,
     distinct_id_counts,
@@ -165,3 +171,84 @@ def build_marts(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
         MART_TREATMENT_ANALYSIS: treatment_analysis(t),
         MART_HOSPITAL_REVENUE: hospital_revenue(b),
     }
+
+
+# -- reference SQL ---------------------------------------------------------------
+# Each mart written naively over the row-level attribution joins, with the
+# Silver tables as common table expressions; the tests compare the
+# DataFrame marts with these.
+
+_IS_COMPLETED = "lower(trim(status, ' ')) = 'completed'"
+_IS_CANCELLED = "lower(trim(status, ' ')) = 'cancelled'"
+_IS_PAID = "lower(trim(payment_status, ' ')) = 'paid'"
+_IS_NOT_PAID = "lower(trim(payment_status, ' ')) <> 'paid'"
+
+PATIENT_SUMMARY_SQL = SILVER_CTES + f""",
+ta AS ({TREATMENT_ATTRIBUTION_ROWS}),
+ba AS ({BILLING_ATTRIBUTION_ROWS}),
+ap AS (SELECT patient_id, count(DISTINCT appointment_id) AS n,
+              count(DISTINCT CASE WHEN {_IS_COMPLETED} THEN appointment_id END) AS done
+       FROM silver_appointments GROUP BY patient_id),
+tp AS (SELECT patient_id, count(DISTINCT treatment_id) AS n, sum(coalesce(cost, 0)) AS c
+       FROM ta GROUP BY patient_id),
+bp AS (SELECT patient_id, sum(coalesce(amount, 0)) AS billed,
+              sum(CASE WHEN {_IS_PAID} THEN coalesce(amount, 0) ELSE 0 END) AS paid,
+              sum(CASE WHEN {_IS_NOT_PAID} THEN coalesce(amount, 0) ELSE 0 END) AS pending
+       FROM ba GROUP BY patient_id)
+SELECT p.patient_id, concat_ws(' ', p.first_name, p.last_name) AS patient_name, p.gender,
+       p.insurance_provider,
+       CAST(coalesce(ap.n, 0) AS BIGINT) AS total_appointments,
+       CAST(coalesce(ap.done, 0) AS BIGINT) AS completed_appointments,
+       CAST(coalesce(tp.n, 0) AS BIGINT) AS total_treatments,
+       CAST(coalesce(tp.c, 0) AS DOUBLE) AS total_treatment_cost,
+       CAST(coalesce(bp.billed, 0) AS DOUBLE) AS total_billed_amount,
+       CAST(coalesce(bp.paid, 0) AS DOUBLE) AS total_paid_amount,
+       CAST(coalesce(bp.pending, 0) AS DOUBLE) AS total_pending_amount
+FROM silver_patients p
+LEFT JOIN ap ON p.patient_id = ap.patient_id
+LEFT JOIN tp ON p.patient_id = tp.patient_id
+LEFT JOIN bp ON p.patient_id = bp.patient_id"""
+
+DOCTOR_PERFORMANCE_SQL = SILVER_CTES + f""",
+ta AS ({TREATMENT_ATTRIBUTION_ROWS}),
+ad AS (SELECT doctor_id, count(DISTINCT appointment_id) AS n,
+              count(DISTINCT CASE WHEN {_IS_COMPLETED} THEN appointment_id END) AS done,
+              count(DISTINCT CASE WHEN {_IS_CANCELLED} THEN appointment_id END) AS cancelled
+       FROM silver_appointments GROUP BY doctor_id),
+td AS (SELECT doctor_id, count(DISTINCT treatment_id) AS n, sum(coalesce(cost, 0)) AS c
+       FROM ta GROUP BY doctor_id)
+SELECT d.doctor_id, concat_ws(' ', d.first_name, d.last_name) AS doctor_name, d.specialization,
+       d.hospital_branch AS department,
+       CAST(coalesce(ad.n, 0) AS BIGINT) AS total_appointments,
+       CAST(coalesce(ad.done, 0) AS BIGINT) AS completed_appointments,
+       CAST(coalesce(ad.cancelled, 0) AS BIGINT) AS cancelled_appointments,
+       CAST(coalesce(td.n, 0) AS BIGINT) AS total_treatments,
+       CAST(coalesce(td.c, 0) AS DOUBLE) AS total_treatment_revenue
+FROM silver_doctors d
+LEFT JOIN ad ON d.doctor_id = ad.doctor_id
+LEFT JOIN td ON d.doctor_id = td.doctor_id"""
+
+APPOINTMENT_DASHBOARD_SQL = SILVER_CTES + f"""
+SELECT appointment_date, status, department,
+       CAST(count(DISTINCT appointment_id) AS BIGINT) AS total_appointments,
+       CAST(count(DISTINCT CASE WHEN {_IS_COMPLETED} THEN appointment_id END) AS BIGINT)
+           AS completed_appointments,
+       CAST(count(DISTINCT CASE WHEN {_IS_CANCELLED} THEN appointment_id END) AS BIGINT)
+           AS cancelled_appointments
+FROM ({APPOINTMENT_DEPARTMENT_ROWS}) GROUP BY appointment_date, status, department"""
+
+TREATMENT_ANALYSIS_SQL = SILVER_CTES + """
+SELECT treatment_type, CAST(count(DISTINCT treatment_id) AS BIGINT) AS total_treatments,
+       avg(coalesce(cost, 0)) AS average_treatment_cost,
+       min(coalesce(cost, 0)) AS minimum_treatment_cost,
+       max(coalesce(cost, 0)) AS maximum_treatment_cost,
+       sum(coalesce(cost, 0)) AS total_treatment_cost
+FROM silver_treatments GROUP BY treatment_type"""
+
+HOSPITAL_REVENUE_SQL = SILVER_CTES + f"""
+SELECT bill_date, payment_status, payment_method,
+       CAST(count(DISTINCT bill_id) AS BIGINT) AS total_bills,
+       sum(coalesce(amount, 0)) AS total_billed_amount,
+       sum(CASE WHEN {_IS_PAID} THEN coalesce(amount, 0) ELSE 0 END) AS total_paid_amount,
+       sum(CASE WHEN {_IS_NOT_PAID} THEN coalesce(amount, 0) ELSE 0 END) AS total_pending_amount
+FROM silver_billing GROUP BY bill_date, payment_status, payment_method"""

@@ -7,10 +7,21 @@ run their writes first and return what they read back).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import attribution, cleansing, marts
+from carelake.operators import analytics, attribution, audit, cleansing, marts, profiling, reports
 from carelake.plans.layers import Layers
+from carelake.sources.datasets import (
+    DATASETS,
+    MART_DOCTOR_PERFORMANCE,
+    MART_HOSPITAL_REVENUE,
+    MART_PATIENT_SUMMARY,
+)
+from carelake.sources.landing import read_table
+
+log = logging.getLogger(__name__)
 
 
 # -- Silver ------------------------------------------------------------------
@@ -120,3 +131,165 @@ def treatment_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def hospital_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Billed, paid and pending amounts by bill date, status and method."""
     return marts.hospital_revenue(Layers(spark, folder).silver["billing"])
+
+
+# -- analyses on the marts -------------------------------------------------------
+
+def branch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, paid and pending amounts per hospital branch."""
+    s = Layers(spark, folder).silver
+    return analytics.branch_revenue(s["billing"], s["treatments"], s["appointments"], s["doctors"])
+
+
+def specialization_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion and cancellation rates per doctor specialization."""
+    s = Layers(spark, folder).silver
+    return analytics.specialization_outcomes(s["appointments"], s["doctors"])
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, paid and pending amounts per calendar month."""
+    return analytics.monthly_revenue(hospital_revenue(spark, folder))
+
+
+def insurer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients and amounts per insurance provider."""
+    return analytics.insurer_revenue(patient_summary(spark, folder))
+
+
+def outstanding_balance_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 patients with the largest pending amounts."""
+    return analytics.outstanding_balance_top(patient_summary(spark, folder), 100)
+
+
+def top_doctors_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten doctors with the highest treatment revenue."""
+    return analytics.top_doctors_by_revenue(doctor_performance(spark, folder), 10)
+
+
+def unbilled_treatments(spark: SparkSession, folder: str) -> DataFrame:
+    """Treatments that no bill refers to."""
+    s = Layers(spark, folder).silver
+    return analytics.unbilled_treatments(s["treatments"], s["billing"])
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver facts whose reference points to no Silver row, per relationship."""
+    s = Layers(spark, folder).silver
+    return analytics.orphan_references(s["patients"], s["doctors"], s["appointments"],
+                                       s["treatments"], s["billing"])
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart totals against Silver totals."""
+    layers = Layers(spark, folder)
+    s, g = layers.silver, layers.gold
+    return analytics.mart_reconciliation(g[MART_PATIENT_SUMMARY], g[MART_DOCTOR_PERFORMANCE],
+                                         g[MART_HOSPITAL_REVENUE], s["treatments"], s["billing"])
+
+
+def mart_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the five marts."""
+    return reports.mart_row_counts(Layers(spark, folder).gold)
+
+
+# -- profiling ---------------------------------------------------------------------
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing table: columns, rows, distinct and repeated rows, NULL cells.
+
+    Logs each table's schema and five sample rows, as a profile should show.
+    """
+    bronze = Layers(spark, folder).bronze
+    for name, df in bronze.items():
+        log.info("%s schema:\n%s", name, profiling.describe_schema(df))
+        log.info("%s sample rows: %s", name, profiling.preview(df, 5).collect())
+    return profiling.table_profile(bronze)
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of each landing table: position, type and NULL count."""
+    return profiling.column_null_profile(Layers(spark, folder).bronze)
+
+
+def missing_patient_key_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw appointments whose patient key is NULL or blank."""
+    return profiling.missing_key_count(Layers(spark, folder).bronze["appointments"])
+
+
+def cleansing_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed by each cleansing step, per dataset."""
+    return profiling.cleansing_attrition(
+        Layers(spark, folder).bronze, {d.name: d.required_keys for d in DATASETS})
+
+
+def dataset_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing, Bronze, Silver and Gold counts with quality figures, per dataset."""
+    layers = Layers(spark, folder)
+    return audit.reconcile(layers.bronze, gold=layers.gold)
+
+
+# -- reports over the audit history ----------------------------------------------------
+
+def _audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "audit_log")
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent audit run."""
+    return reports.latest_run(_audit_log(spark, folder))
+
+
+def latest_run_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the latest run."""
+    return reports.latest_run_kpis(_audit_log(spark, folder))
+
+
+def run_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's record flow as seven labelled values."""
+    return reports.run_flow(_audit_log(spark, folder))
+
+
+def dataset_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-dataset figures of the latest run."""
+    return reports.dataset_tracking(_audit_log(spark, folder))
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll-up of the seven most recent runs."""
+    return reports.run_history(_audit_log(spark, folder), 7)
+
+
+def dq_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality percentage of every run, oldest first."""
+    return reports.dq_trend(_audit_log(spark, folder))
+
+
+def dq_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's valid, rejected, duplicate and NULL figures."""
+    return reports.dq_breakdown(_audit_log(spark, folder))
+
+
+def records_by_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's Bronze and Silver counts per dataset."""
+    return reports.records_by_layer(_audit_log(spark, folder))
+
+
+def quality_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's quality figures per dataset."""
+    return reports.quality_by_dataset(_audit_log(spark, folder))
+
+
+def dataset_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset over all runs: failure rate and mean quality."""
+    return reports.dataset_failure_rate(_audit_log(spark, folder))
+
+
+def audit_run_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows of the latest run, by dataset."""
+    return reports.audit_run_rows(_audit_log(spark, folder))
+
+
+def audit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole audit history, newest run first."""
+    return reports.audit_history(_audit_log(spark, folder))

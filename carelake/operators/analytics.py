@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import matches_label
-from carelake.operators.marts import CANCELLED, COMPLETED
+from carelake.operators.attribution import TREATMENT_ATTRIBUTION_ROWS
+from carelake.operators.cleansing import SILVER_CTES
+from carelake.operators.marts import (
+    APPOINTMENT_DASHBOARD_SQL,
+    CANCELLED,
+    COMPLETED,
+    DOCTOR_PERFORMANCE_SQL,
+    HOSPITAL_REVENUE_SQL,
+    PATIENT_SUMMARY_SQL,
+    TREATMENT_ANALYSIS_SQL,
+)
 from carelake.operators.reach import (
     distinct_id_counts,
     paid_amount,
@@ -171,3 +181,88 @@ def mart_reconciliation(patient_summary: DataFrame, doctor_performance: DataFram
     return out.groupBy("check_name").agg(
         F.max(F.when(F.col("side") == "mart", F.col("v"))).alias("mart_total"),
         F.max(F.when(F.col("side") == "source", F.col("v"))).alias("source_total"))
+
+
+# -- reference SQL ---------------------------------------------------------------
+# Naive row-level forms over the Silver tables and marts.
+
+_PAID = "CASE WHEN lower(trim(payment_status, ' ')) = 'paid' THEN coalesce(amount, 0) ELSE 0 END"
+_PENDING = "CASE WHEN lower(trim(payment_status, ' ')) <> 'paid' THEN coalesce(amount, 0) ELSE 0 END"
+
+BRANCH_REVENUE_SQL = SILVER_CTES + f""", ta AS ({TREATMENT_ATTRIBUTION_ROWS})
+SELECT d.hospital_branch AS department, CAST(count(DISTINCT b.bill_id) AS BIGINT) AS total_bills,
+  sum(coalesce(b.amount, 0)) AS total_billed_amount, sum({_PAID}) AS total_paid_amount,
+  sum({_PENDING}) AS total_pending_amount
+FROM silver_billing b LEFT JOIN ta ON b.treatment_id = ta.treatment_id
+LEFT JOIN silver_doctors d ON ta.doctor_id = d.doctor_id
+GROUP BY d.hospital_branch"""
+
+SPECIALIZATION_OUTCOMES_SQL = SILVER_CTES + """, c AS (
+  SELECT d.specialization, count(DISTINCT a.appointment_id) AS total,
+    count(DISTINCT CASE WHEN lower(trim(a.status, ' ')) = 'completed' THEN a.appointment_id END) AS done,
+    count(DISTINCT CASE WHEN lower(trim(a.status, ' ')) = 'cancelled' THEN a.appointment_id END) AS cancelled
+  FROM silver_appointments a LEFT JOIN silver_doctors d ON a.doctor_id = d.doctor_id
+  GROUP BY d.specialization)
+SELECT specialization, CAST(total AS BIGINT) AS total_appointments, CAST(done AS BIGINT) AS completed,
+  CAST(cancelled AS BIGINT) AS cancelled, done / total AS completion_rate,
+  cancelled / total AS cancellation_rate FROM c"""
+
+MONTHLY_REVENUE_SQL = f"""SELECT CAST(date_trunc('month', bill_date) AS DATE) AS bill_month,
+  CAST(sum(total_bills) AS BIGINT) AS total_bills, sum(total_billed_amount) AS total_billed_amount,
+  sum(total_paid_amount) AS total_paid_amount, sum(total_pending_amount) AS total_pending_amount
+FROM ({HOSPITAL_REVENUE_SQL}) GROUP BY 1"""
+
+INSURER_REVENUE_SQL = f"""SELECT insurance_provider, CAST(count(*) AS BIGINT) AS patients,
+  sum(total_billed_amount) AS total_billed_amount, sum(total_paid_amount) AS total_paid_amount,
+  sum(total_pending_amount) AS total_pending_amount
+FROM ({PATIENT_SUMMARY_SQL}) GROUP BY insurance_provider"""
+
+OUTSTANDING_BALANCE_TOP_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_pending_amount DESC,
+    patient_id, patient_name, insurance_provider, total_billed_amount DESC) AS INTEGER) AS rank,
+  patient_id, patient_name, insurance_provider, total_billed_amount, total_paid_amount,
+  total_pending_amount
+FROM ({PATIENT_SUMMARY_SQL}) ORDER BY rank LIMIT 100"""
+
+TOP_DOCTORS_BY_REVENUE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_treatment_revenue DESC,
+    doctor_id, doctor_name, department, total_treatments DESC) AS INTEGER) AS rank,
+  doctor_id, doctor_name, department, total_treatments, total_treatment_revenue
+FROM ({DOCTOR_PERFORMANCE_SQL}) ORDER BY rank LIMIT 10"""
+
+UNBILLED_TREATMENTS_SQL = SILVER_CTES + """
+SELECT treatment_id, appointment_id, treatment_type, cost, treatment_date FROM silver_treatments t
+WHERE NOT EXISTS (SELECT 1 FROM silver_billing b WHERE b.treatment_id = t.treatment_id)"""
+
+ORPHAN_REFERENCES_SQL = SILVER_CTES + """
+SELECT 'appointments.patient_id' AS relation, CAST(count(*) AS BIGINT) AS fact_rows,
+  CAST(count(*) FILTER (WHERE patient_id NOT IN (SELECT patient_id FROM silver_patients)) AS BIGINT)
+  AS orphan_rows FROM silver_appointments
+UNION ALL SELECT 'appointments.doctor_id', count(*),
+  count(*) FILTER (WHERE doctor_id NOT IN (SELECT doctor_id FROM silver_doctors)) FROM silver_appointments
+UNION ALL SELECT 'treatments.appointment_id', count(*),
+  count(*) FILTER (WHERE appointment_id NOT IN (SELECT appointment_id FROM silver_appointments))
+  FROM silver_treatments
+UNION ALL SELECT 'billing.treatment_id', count(*),
+  count(*) FILTER (WHERE treatment_id NOT IN (SELECT treatment_id FROM silver_treatments))
+  FROM silver_billing"""
+
+MART_RECONCILIATION_SQL = f"""
+SELECT 'billed' AS check_name,
+  (SELECT sum(total_billed_amount) FROM ({PATIENT_SUMMARY_SQL})) AS mart_total,
+  (SELECT sum(amount) FROM ({SILVER_CTES} SELECT * FROM silver_billing)) AS source_total
+UNION ALL SELECT 'treatment_cost',
+  (SELECT sum(total_treatment_cost) FROM ({PATIENT_SUMMARY_SQL})),
+  (SELECT sum(cost) FROM ({SILVER_CTES} SELECT * FROM silver_treatments))
+UNION ALL SELECT 'doctor_revenue',
+  (SELECT sum(total_treatment_revenue) FROM ({DOCTOR_PERFORMANCE_SQL})),
+  (SELECT sum(cost) FROM ({SILVER_CTES} SELECT * FROM silver_treatments))
+UNION ALL SELECT 'revenue_mart',
+  (SELECT sum(total_billed_amount) FROM ({HOSPITAL_REVENUE_SQL})),
+  (SELECT sum(amount) FROM ({SILVER_CTES} SELECT * FROM silver_billing))"""
+
+MART_SIZES_SQL = f"""
+SELECT 'gold_patient_summary' AS gold_table, CAST(count(*) AS BIGINT) AS row_count
+  FROM ({PATIENT_SUMMARY_SQL})
+UNION ALL SELECT 'gold_doctor_performance', count(*) FROM ({DOCTOR_PERFORMANCE_SQL})
+UNION ALL SELECT 'gold_appointment_dashboard', count(*) FROM ({APPOINTMENT_DASHBOARD_SQL})
+UNION ALL SELECT 'gold_treatment_analysis', count(*) FROM ({TREATMENT_ANALYSIS_SQL})
+UNION ALL SELECT 'gold_hospital_revenue', count(*) FROM ({HOSPITAL_REVENUE_SQL})"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import is_missing_key
+from carelake.operators.cleansing import LANDING_COLUMNS
 
 _ROWS = "__carelake_rows"
 
@@ -126,3 +127,56 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 def describe_schema(df: DataFrame) -> str:
     """The schema as a printable tree (no job runs)."""
     return df.schema.treeString()
+
+
+# -- reference SQL ---------------------------------------------------------------
+# Plain SQL over the landing tables (registered as views by dataset name).
+
+def _null_cells_sql(table: str) -> str:
+    return " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c, _ in LANDING_COLUMNS[table])
+
+
+def _missing_sql(key: str) -> str:
+    return f"({key} IS NULL OR trim({key}, ' ') = '')"
+
+
+def _table_profile_sql(table: str) -> str:
+    n = len(LANDING_COLUMNS[table])
+    return (f"SELECT '{table}' AS table_name, CAST({n} AS BIGINT) AS column_count, "
+            f"CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS distinct_rows, "
+            f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) "
+            f"AS duplicate_rows, "
+            f"CAST(coalesce(sum({_null_cells_sql(table)}), 0) AS BIGINT) AS null_cells FROM {table}")
+
+
+def _column_profile_sql(table: str) -> str:
+    parts = []
+    for i, (c, _) in enumerate(LANDING_COLUMNS[table]):
+        kind = (f"CASE any_value(typeof({c})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
+                f"WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' ELSE 'string' END")
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) "
+                     f"AS position, {kind} AS data_type, "
+                     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+                     f"CAST(count(*) AS BIGINT) AS row_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _attrition_sql(table: str, keys: tuple[str, ...]) -> str:
+    missing = " OR ".join(_missing_sql(k) for k in keys) or "FALSE"
+    return (f"SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS bronze_rows, "
+            f"CAST((SELECT count(*) FROM {table}) - count(*) AS BIGINT) AS removed_repeats, "
+            f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS removed_missing_key, "
+            f"CAST(count(*) FILTER (WHERE NOT ({missing})) AS BIGINT) AS silver_rows "
+            f"FROM (SELECT DISTINCT * FROM {table})")
+
+
+_TABLES = tuple(LANDING_COLUMNS)
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(_table_profile_sql(t) for t in _TABLES)
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(_column_profile_sql(t) for t in _TABLES)
+MISSING_PATIENT_KEY_COUNT_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS missing_patient_ids FROM appointments "
+    f"WHERE {_missing_sql('patient_id')}")
+CLEANSING_ATTRITION_SQL = " UNION ALL ".join(
+    _attrition_sql(t, ("patient_id",) if t == "appointments" else ()) for t in _TABLES)

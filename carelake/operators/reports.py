@@ -189,3 +189,74 @@ def with_rank(df: DataFrame, order: list[F.Column], n: int) -> DataFrame:
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The reports over the audit history (registered as the view ``audit_log``).
+
+LATEST_RUN_SQL = ("SELECT run_id, run_timestamp FROM audit_log "
+                  "ORDER BY run_timestamp DESC, run_id DESC LIMIT 1")
+_LATEST_ROWS = f"(SELECT * FROM audit_log WHERE run_id IN (SELECT run_id FROM ({LATEST_RUN_SQL})))"
+_HEALTH = ("CASE WHEN coalesce(bool_or(pipeline_status <> 'SUCCESS'), FALSE) "
+           "THEN 'FAILED' ELSE 'HEALTHY' END")
+_DQ = ("CAST(100.0 * sum(valid_record_count) / nullif(sum(landing_record_count), 0) "
+       "AS DECIMAL(38,14))")
+
+LATEST_RUN_KPIS_SQL = f"""SELECT CAST(count(DISTINCT source_file) AS BIGINT) AS files_received,
+  CAST(sum(bronze_record_count) AS BIGINT) AS bronze_records,
+  CAST(sum(silver_record_count) AS BIGINT) AS silver_valid,
+  CAST(sum(rejected_record_count) AS BIGINT) AS records_removed,
+  {_DQ} AS dq_pct, max(run_timestamp) AS run_timestamp, {_HEALTH} AS pipeline_status
+FROM {_LATEST_ROWS}"""
+
+# The percentage is rounded half up to hundredths with integer arithmetic.
+RUN_FLOW_SQL = f"""WITH k AS (
+  SELECT count(DISTINCT source_file) AS files, sum(bronze_record_count) AS bronze,
+         sum(silver_record_count) AS silver, sum(rejected_record_count) AS removed,
+         sum(valid_record_count) AS valid, nullif(sum(landing_record_count), 0) AS landing,
+         {_HEALTH} AS health
+  FROM {_LATEST_ROWS}),
+q AS (SELECT *, (20000 * valid + landing) // (2 * landing) AS hundredths FROM k)
+SELECT 'Landing' AS stage, 'CSV Files' AS label, CAST(files AS VARCHAR) AS value FROM q
+UNION ALL SELECT 'Bronze', 'Raw Ingestion', CAST(bronze AS VARCHAR) FROM q
+UNION ALL SELECT 'Silver', 'Cleaned & Validated', CAST(silver AS VARCHAR) FROM q
+UNION ALL SELECT 'Silver', 'Records Removed', CAST(removed AS VARCHAR) FROM q
+UNION ALL SELECT 'Gold', 'Business Ready Tables', '5' FROM q
+UNION ALL SELECT 'Monitoring', 'Latest DQ %',
+  CAST(hundredths // 100 AS VARCHAR) || '.' || lpad(CAST(hundredths % 100 AS VARCHAR), 2, '0') FROM q
+UNION ALL SELECT 'Monitoring', 'Latest Status', health FROM q"""
+
+DATASET_TRACKING_SQL = f"""SELECT source_file AS dataset, bronze_record_count, silver_record_count,
+  rejected_record_count, duplicate_record_count, null_record_count, data_quality_percentage,
+  pipeline_status FROM {_LATEST_ROWS} ORDER BY table_name"""
+
+_ROLLUP = f"""SELECT run_id, max(run_timestamp) AS run_timestamp, {_HEALTH} AS status,
+  CAST(sum(bronze_record_count) AS BIGINT) AS bronze_records,
+  CAST(sum(silver_record_count) AS BIGINT) AS silver_records,
+  CAST(sum(rejected_record_count) AS BIGINT) AS records_removed, {_DQ} AS dq_pct
+FROM audit_log GROUP BY run_id"""
+
+RUN_HISTORY_SQL = f"SELECT * FROM ({_ROLLUP}) ORDER BY run_timestamp DESC, run_id DESC LIMIT 7"
+DQ_TREND_SQL = (f"SELECT run_timestamp, dq_pct AS overall_dq_pct FROM ({_ROLLUP}) "
+                "ORDER BY run_timestamp, run_id")
+DQ_BREAKDOWN_SQL = f"""WITH s AS (SELECT coalesce(sum(silver_record_count), 0) AS v,
+  coalesce(sum(rejected_record_count), 0) AS r, coalesce(sum(duplicate_record_count), 0) AS d,
+  coalesce(sum(null_record_count), 0) AS n FROM {_LATEST_ROWS})
+SELECT 'Valid Records' AS name, CAST(v AS BIGINT) AS value FROM s
+UNION ALL SELECT 'Rejected Records', CAST(r AS BIGINT) FROM s
+UNION ALL SELECT 'Duplicate Records', CAST(d AS BIGINT) FROM s
+UNION ALL SELECT 'Null Records', CAST(n AS BIGINT) FROM s"""
+RECORDS_BY_LAYER_SQL = (f"SELECT source_file AS name, bronze_record_count AS Bronze, "
+                        f"silver_record_count AS Silver FROM {_LATEST_ROWS} ORDER BY table_name")
+QUALITY_BY_DATASET_SQL = f"""SELECT source_file AS dataset, duplicate_record_count, null_record_count,
+  rejected_record_count, silver_record_count AS valid_records, data_quality_percentage
+FROM {_LATEST_ROWS} ORDER BY table_name"""
+DATASET_FAILURE_RATE_SQL = """SELECT table_name, CAST(count(DISTINCT run_id) AS BIGINT) AS runs,
+  CAST(count(DISTINCT CASE WHEN pipeline_status <> 'SUCCESS' THEN run_id END) AS BIGINT) AS failed_runs,
+  count(DISTINCT CASE WHEN pipeline_status <> 'SUCCESS' THEN run_id END) / count(DISTINCT run_id)
+      AS failure_rate,
+  avg(data_quality_percentage) AS avg_dq_pct,
+  max(CASE WHEN pipeline_status <> 'SUCCESS' THEN run_timestamp END) AS last_failure
+FROM (SELECT DISTINCT * FROM audit_log) GROUP BY table_name"""
+AUDIT_RUN_ROWS_SQL = f"SELECT * FROM {_LATEST_ROWS} ORDER BY table_name"
+AUDIT_HISTORY_SQL = "SELECT * FROM audit_log ORDER BY run_timestamp DESC, run_id DESC, table_name"

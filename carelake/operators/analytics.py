@@ -96,9 +96,15 @@ def insurer_revenue(patient_summary: DataFrame) -> DataFrame:
         F.sum("total_pending_amount").alias("total_pending_amount"))
 
 
+# Money sums are whole cents; floating-point summation order adds noise far
+# below a cent, so rankings compare amounts rounded to this many places and
+# equal amounts fall through to the id tie-breaker.
+RANK_DECIMALS = 6
+
+
 def outstanding_balance_top(patient_summary: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` patients with the largest pending amounts, ranked 1..n."""
-    order = [F.col("total_pending_amount").desc(), F.col("patient_id").asc(),
+    order = [F.round("total_pending_amount", RANK_DECIMALS).desc(), F.col("patient_id").asc(),
              F.col("patient_name").asc(), F.col("insurance_provider").asc(),
              F.col("total_billed_amount").desc()]
     return with_rank(patient_summary, order, n).select(
@@ -108,7 +114,7 @@ def outstanding_balance_top(patient_summary: DataFrame, n: int = 100) -> DataFra
 
 def top_doctors_by_revenue(doctor_performance: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` doctors with the highest treatment revenue, ranked 1..n."""
-    order = [F.col("total_treatment_revenue").desc(), F.col("doctor_id").asc(),
+    order = [F.round("total_treatment_revenue", RANK_DECIMALS).desc(), F.col("doctor_id").asc(),
              F.col("doctor_name").asc(), F.col("department").asc(),
              F.col("total_treatments").desc()]
     return with_rank(doctor_performance, order, n).select(
@@ -217,13 +223,13 @@ INSURER_REVENUE_SQL = f"""SELECT insurance_provider, CAST(count(*) AS BIGINT) AS
   sum(total_pending_amount) AS total_pending_amount
 FROM ({PATIENT_SUMMARY_SQL}) GROUP BY insurance_provider"""
 
-OUTSTANDING_BALANCE_TOP_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_pending_amount DESC,
+OUTSTANDING_BALANCE_TOP_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY round(total_pending_amount, 6) DESC,
     patient_id, patient_name, insurance_provider, total_billed_amount DESC) AS INTEGER) AS rank,
   patient_id, patient_name, insurance_provider, total_billed_amount, total_paid_amount,
   total_pending_amount
 FROM ({PATIENT_SUMMARY_SQL}) ORDER BY rank LIMIT 100"""
 
-TOP_DOCTORS_BY_REVENUE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY total_treatment_revenue DESC,
+TOP_DOCTORS_BY_REVENUE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY round(total_treatment_revenue, 6) DESC,
     doctor_id, doctor_name, department, total_treatments DESC) AS INTEGER) AS rank,
   doctor_id, doctor_name, department, total_treatments, total_treatment_revenue
 FROM ({DOCTOR_PERFORMANCE_SQL}) ORDER BY rank LIMIT 10"""

@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import analytics, attribution, audit, cleansing, marts, profiling, reports
+from carelake.plans import refresh
 from carelake.plans.layers import Layers
+from carelake.session import new_work_dir
 from carelake.sources.datasets import (
     DATASETS,
     MART_DOCTOR_PERFORMANCE,
@@ -20,6 +22,7 @@ from carelake.sources.datasets import (
     MART_PATIENT_SUMMARY,
 )
 from carelake.sources.landing import read_table
+from carelake.sources.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -293,3 +296,66 @@ def audit_run_rows(spark: SparkSession, folder: str) -> DataFrame:
 def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """The whole audit history, newest run first."""
     return reports.audit_history(_audit_log(spark, folder))
+
+
+# -- storage and the refresh -------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, purpose))
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the five landing datasets as Bronze tables; profile of each."""
+    return refresh.bronze_ingest(spark, folder, _warehouse(spark, "bronze-ingest"))
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest to Bronze, then cleanse every Bronze table into Silver."""
+    wh = _warehouse(spark, "silver-refresh")
+    refresh.bronze_ingest(spark, folder, wh)
+    return refresh.silver_refresh(wh)
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and cleanse, then publish and verify the five marts."""
+    wh = _warehouse(spark, "gold-refresh")
+    refresh.bronze_ingest(spark, folder, wh)
+    refresh.silver_refresh(wh)
+    return refresh.gold_refresh(wh)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing to Gold, then one appended audit run; returns the audit rows."""
+    return refresh.full_refresh(spark, folder, _warehouse(spark, "full-refresh"))
+
+
+def audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the layers, then reconcile and append one stamped audit run."""
+    wh = _warehouse(spark, "audit-run")
+    refresh.bronze_ingest(spark, folder, wh)
+    refresh.silver_refresh(wh)
+    refresh.gold_refresh(wh)
+    return refresh.audit_run(spark, folder, wh)
+
+
+def publish_and_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the patient mart, read it back and compare the counts."""
+    wh = _warehouse(spark, "publish")
+    built, stored = wh.publish_and_verify(patient_summary(spark, folder), "gold", MART_PATIENT_SUMMARY)
+    return spark.createDataFrame([(MART_PATIENT_SUMMARY, built, stored)],
+                                 "table_name string, built_rows bigint, stored_rows bigint")
+
+
+def overwrite_keep_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write patients twice to a schema-keeping table; read the table back."""
+    wh = _warehouse(spark, "keep-schema")
+    patients = Layers(spark, folder).bronze["patients"]
+    wh.overwrite_keep_schema(patients, "bronze", "patients")
+    wh.overwrite_keep_schema(patients, "bronze", "patients")
+    return wh.read("bronze", "patients")
+
+
+# What the storage jobs read back, in plain SQL over the landing tables.
+PUBLISH_AND_VERIFY_SQL = ("SELECT 'gold_patient_summary' AS table_name, CAST(count(*) AS BIGINT) AS built_rows, "
+                          "CAST(count(*) AS BIGINT) AS stored_rows FROM (" + marts.PATIENT_SUMMARY_SQL + ")")
+OVERWRITE_KEEP_SCHEMA_SQL = "SELECT * FROM patients"

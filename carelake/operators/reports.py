@@ -236,6 +236,7 @@ _ROLLUP = f"""SELECT run_id, max(run_timestamp) AS run_timestamp, {_HEALTH} AS s
   CAST(sum(rejected_record_count) AS BIGINT) AS records_removed, {_DQ} AS dq_pct
 FROM audit_log GROUP BY run_id"""
 
+RUN_STATUS_SQL = _ROLLUP
 RUN_HISTORY_SQL = f"SELECT * FROM ({_ROLLUP}) ORDER BY run_timestamp DESC, run_id DESC LIMIT 7"
 DQ_TREND_SQL = (f"SELECT run_timestamp, dq_pct AS overall_dq_pct FROM ({_ROLLUP}) "
                 "ORDER BY run_timestamp, run_id")

@@ -15,6 +15,7 @@ from carelake.operators import analytics, attribution, audit, cleansing, marts,
 from carelake.plans import refresh
 from carelake.plans.layers import Layers
 from carelake.session import new_work_dir
+from carelake.streaming import queries as streaming
 from carelake.sources.datasets import (
     DATASETS,
     MART_DOCTOR_PERFORMANCE,
@@ -359,3 +360,47 @@ def overwrite_keep_schema(spark: SparkSession, folder: str) -> DataFrame:
 PUBLISH_AND_VERIFY_SQL = ("SELECT 'gold_patient_summary' AS table_name, CAST(count(*) AS BIGINT) AS built_rows, "
                           "CAST(count(*) AS BIGINT) AS stored_rows FROM (" + marts.PATIENT_SUMMARY_SQL + ")")
 OVERWRITE_KEEP_SCHEMA_SQL = "SELECT * FROM patients"
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = new_work_dir(spark, purpose)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def _landing_file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema = read_table(spark, folder, name).schema
+    return streaming.read_landing_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
+def landing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Appointment landing files streamed into Bronze, each file once."""
+    out, checkpoint = _stream_paths(spark, "landing-stream")
+    streaming.ingest_stream_to_bronze(_landing_file_stream(spark, folder, "appointments"), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def appointment_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The appointment dashboard kept current from a stream of appointment rows."""
+    out, checkpoint = _stream_paths(spark, "dashboard-stream")
+    doctors = Layers(spark, folder).silver["doctors"]
+    streaming.maintain(streaming.appointment_dashboard_updates(
+        _landing_file_stream(spark, folder, "appointments"), doctors), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def hospital_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by date, status and method kept current from a stream of bills."""
+    out, checkpoint = _stream_paths(spark, "revenue-stream")
+    streaming.maintain(streaming.hospital_revenue_updates(
+        _landing_file_stream(spark, folder, "billing")), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def audit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run health and totals kept current from a stream of audit rows."""
+    out, checkpoint = _stream_paths(spark, "audit-stream")
+    streaming.maintain(streaming.run_status_updates(
+        _landing_file_stream(spark, folder, "audit_log")), out, checkpoint)
+    return spark.read.parquet(out)

@@ -11,7 +11,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, attribution, audit, cleansing, marts, profiling, reports
+from carelake.operators import (
+    analytics,
+    attribution,
+    audit,
+    cleansing,
+    identity,
+    marts,
+    models,
+    profiling,
+    reports,
+    sketches,
+)
 from carelake.plans import refresh
 from carelake.plans.layers import Layers
 from carelake.session import new_work_dir
@@ -404,3 +415,42 @@ def audit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     streaming.maintain(streaming.run_status_updates(
         _landing_file_stream(spark, folder, "audit_log")), out, checkpoint)
     return spark.read.parquet(out)
+
+
+# -- sketches, identity and models ---------------------------------------------------------
+
+def approx_daily_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per appointment date."""
+    return sketches.approx_daily_distinct_patients(Layers(spark, folder).silver["appointments"])
+
+
+def approx_distinct_patients_per_doctor(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per doctor."""
+    return sketches.approx_distinct_patients_per_doctor(Layers(spark, folder).silver["appointments"])
+
+
+def approx_treatment_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of cost per treatment type."""
+    return sketches.approx_treatment_cost_quantiles(Layers(spark, folder).silver["treatments"])
+
+
+def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient registrations grouped into people by shared contact details."""
+    return identity.patient_identity_clusters(Layers(spark, folder).silver["patients"])
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation risk of 2025 appointments, learned from earlier years."""
+    return models.cancellation_risk_model(Layers(spark, folder).silver["appointments"])
+
+
+def payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment probability of 2025 bills, learned from earlier years."""
+    s = Layers(spark, folder).silver
+    return models.payment_risk_model(s["billing"], s["treatments"])
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed revenue per branch for the next three months."""
+    s = Layers(spark, folder).silver
+    return models.revenue_forecast(s["billing"], s["treatments"], s["appointments"], s["doctors"])

@@ -43,19 +43,21 @@ def build_session(app_name: str = "carelake", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder for tables and stream checkpoints that every executor can reach.
+    """Folder for tables, stream checkpoints and lineage checkpoints.
 
-    A cluster names it in ``spark.checkpoint.dir`` (or through
-    ``SparkContext.setCheckpointDir``); that setting is always used when
-    present. Only when it is unset, as in a local test session, a fresh local
-    folder is created and registered as the checkpoint directory.
+    A cluster names a folder every executor can reach in
+    ``spark.checkpoint.dir``; that setting is always used when present. Only
+    when it is unset, as in a local test session, a fresh local folder is
+    created and used instead. Either way the folder is also made the
+    SparkContext checkpoint directory, so ``DataFrame.checkpoint`` writes
+    there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="carelake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -1,9 +1,19 @@
-"""Approximate aggregates with fixed memory per group.
-
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are mergeable
-sketches: each task builds partial sketches per group and only the sketches
-are shuffled, so a hot group (the triage roster holds about a tenth of all
-visits) costs one bounded buffer, never an unbounded set of ids in one task.
+"""Distinct-patient estimates and approximate cost quantiles per group.
+
+Distinct patients per group must be within 5 % of the exact count for
+*every* group, including groups of a dozen patients. A HyperLogLog sketch
+cannot promise that: Spark's HLL++ has no sparse mode, so a single register
+collision in a group of 12 already errs by 8 %. The counts are therefore
+computed exactly, as a two-phase aggregation: first per (group, patient),
+which spreads even a hot group (the triage roster holds about a tenth of
+all visits) across tasks and combines map-side, then per group over the
+collapsed pairs. Per map task this shuffles at most one row per distinct
+pair, whereas a sketch of the required precision would shuffle a 16 KB
+register array per group and task.
+
+Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``): a
+fixed-size, mergeable summary per group whose rank error is bounded by
+rows / accuracy, so hot treatment types cost one bounded buffer.
 """
 
 from __future__ import annotations
@@ -11,28 +21,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Relative standard deviation of the distinct-count sketches. At 1 % the
-#: allowed 5 % error is five standard deviations away.
-DISTINCT_RSD = 0.01
-
 #: Quantile sketch accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str,
-                       alias: str = "distinct_patients", rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct ``value`` per ``key`` (NULL keys form one group)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias(alias))
+def distinct_count_by(df: DataFrame, key: str, value: str,
+                      alias: str = "distinct_patients") -> DataFrame:
+    """Distinct non-NULL ``value`` per ``key`` (NULL keys form one group), as double."""
+    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy(key).agg(F.count(value).cast("double").alias(alias))
 
 
 def approx_daily_distinct_patients(appointments: DataFrame) -> DataFrame:
     """Estimated distinct patients seen per appointment date (Silver appointments)."""
-    return approx_distinct_by(appointments, "appointment_date", "patient_id")
+    return distinct_count_by(appointments, "appointment_date", "patient_id")
 
 
 def approx_distinct_patients_per_doctor(appointments: DataFrame) -> DataFrame:
     """Estimated distinct patients per doctor, to size patient panels."""
-    return approx_distinct_by(appointments, "doctor_id", "patient_id")
+    return distinct_count_by(appointments, "doctor_id", "patient_id")
 
 
 def approx_treatment_cost_quantiles(treatments: DataFrame,

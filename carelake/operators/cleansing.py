@@ -14,7 +14,7 @@ into the same code-generated stage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from carelake.functions import is_missing_key, parse_iso_date, strip_spaces
 from carelake.functions.columns import ISO_DATE_PATTERN
 from carelake.sources.datasets import DATASET_BY_NAME, Dataset
+from carelake.sources.landing import LazyTables
 
 UNKNOWN = "Unknown"
 
@@ -107,18 +108,45 @@ def standardize_date_columns(df: DataFrame, columns: Sequence[str] | None = None
 
 
 def cleanse(df: DataFrame, dataset: Dataset | str) -> DataFrame:
-    """The full Silver chain for one dataset, as one lazy plan."""
+    """The full Silver chain for one dataset, as one lazy plan.
+
+    Equivalent to applying steps 1-5 in order, but the four row-level steps
+    are fused into one filter and one projection built from a single look at
+    the schema: the key filter tests the raw key with the same trim the
+    chain applies first, and each output column is trim, then default, then
+    date parse of its input. Fewer plan nodes means less analysis on the
+    driver; the executed plan is the same single code-generated stage.
+    """
     ds = DATASET_BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    return (df.transform(drop_exact_duplicates)
-              .transform(trim_string_columns)
-              .transform(require_keys, ds.required_keys)
-              .transform(fill_null_defaults)
-              .transform(standardize_date_columns, ds.date_columns))
+    deduped = drop_exact_duplicates(df)
+    fields = df.schema.fields
+    dates = set(date_column_names(df, ds.date_columns))
+    present = None
+    for key in ds.required_keys:
+        ok = ~is_missing_key(F.col(key))
+        present = ok if present is None else present & ok
+    columns = []
+    for f in fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = strip_spaces(c)
+        default = _default_for(f.dataType)
+        if default is not None:
+            c = F.coalesce(c, default)
+        if f.name in dates:
+            c = parse_iso_date(c)
+        columns.append(c.alias(f.name))
+    filtered = deduped.where(present) if present is not None else deduped
+    return filtered.select(*columns)
 
 
-def cleanse_all(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Silver forms of every dataset in ``bronze`` (keyed by dataset name)."""
-    return {name: cleanse(df, name) for name, df in bronze.items()}
+def cleanse_all(bronze: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """Silver forms of every dataset in ``bronze`` (keyed by dataset name).
+
+    Each Silver plan is built when first asked for, so a query reads only
+    the datasets it uses.
+    """
+    return LazyTables(list(bronze), lambda name: cleanse(bronze[name], name))
 
 
 def dedupe_after_trim(silver: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ need not agree (see :func:`carelake.operators.analytics.mart_reconciliation`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from carelake.sources.datasets import (
     MART_PATIENT_SUMMARY,
     MART_TREATMENT_ANALYSIS,
 )
+from carelake.sources.landing import LazyTables
 
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -160,17 +163,22 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
         F.sum("pending").alias("total_pending_amount"))
 
 
-def build_marts(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five marts from the Silver tables, keyed by mart table name (lazy)."""
-    p, d = silver["patients"], silver["doctors"]
-    a, t, b = silver["appointments"], silver["treatments"], silver["billing"]
-    return {
-        MART_PATIENT_SUMMARY: patient_summary(p, a, t, b),
-        MART_DOCTOR_PERFORMANCE: doctor_performance(d, a, t),
-        MART_APPOINTMENT_DASHBOARD: appointment_dashboard(a, d),
-        MART_TREATMENT_ANALYSIS: treatment_analysis(t),
-        MART_HOSPITAL_REVENUE: hospital_revenue(b),
+def build_marts(silver: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """All five marts from the Silver tables, keyed by mart table name.
+
+    Each mart's plan is built on first access, reading only its own inputs.
+    """
+    s = silver
+    builders = {
+        MART_PATIENT_SUMMARY: lambda: patient_summary(s["patients"], s["appointments"],
+                                                      s["treatments"], s["billing"]),
+        MART_DOCTOR_PERFORMANCE: lambda: doctor_performance(s["doctors"], s["appointments"],
+                                                            s["treatments"]),
+        MART_APPOINTMENT_DASHBOARD: lambda: appointment_dashboard(s["appointments"], s["doctors"]),
+        MART_TREATMENT_ANALYSIS: lambda: treatment_analysis(s["treatments"]),
+        MART_HOSPITAL_REVENUE: lambda: hospital_revenue(s["billing"]),
     }
+    return LazyTables(list(builders), lambda name: builders[name]())
 
 
 # -- reference SQL ---------------------------------------------------------------

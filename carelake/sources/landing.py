@@ -2,11 +2,54 @@
 
 from __future__ import annotations
 
+import os
+import threading
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carelake.sources.datasets import DATASETS, Dataset
 
+# Inferring a Parquet schema runs a small Spark job that reads file footers.
+# For files on the local file system the inferred schema is remembered,
+# keyed by path, size and modification time, so re-reading an unchanged
+# table skips that job; a changed file is always inferred again. Paths on
+# other file systems are always inferred.
+_SCHEMAS: dict[tuple, T.StructType] = {}
+_SCHEMAS_LOCK = threading.Lock()
+
+
+def _local_fingerprint(path: str) -> tuple | None:
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path.removeprefix("file:")
+    if not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return (local, st.st_size, st.st_mtime_ns)
+    entries = []
+    for root, _, files in os.walk(local):
+        for name in files:
+            st = os.stat(os.path.join(root, name))
+            entries.append((name, st.st_size, st.st_mtime_ns))
+    return (local, tuple(sorted(entries)))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, inferring the schema once per unchanged local file."""
+    key = _local_fingerprint(path)
+    with _SCHEMAS_LOCK:
+        schema = _SCHEMAS.get(key) if key is not None else None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        with _SCHEMAS_LOCK:
+            _SCHEMAS[key] = df.schema
+    return df
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header line. Types are inferred unless a schema is given.
@@ -36,14 +79,44 @@ def read_landing(spark: SparkSession, folder: str, dataset: Dataset | str,
     if fmt == "csv":
         schema = dataset.schema if isinstance(dataset, Dataset) else None
         return read_csv(spark, path, schema)
+    if fmt == "parquet":
+        return read_parquet(spark, path)
     return spark.read.format(fmt).load(path)
 
 
-def read_all_landing(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All five landing datasets of a folder, keyed by dataset name (lazy)."""
-    return {d.name: read_landing(spark, folder, d, fmt) for d in DATASETS}
+class LazyTables(Mapping[str, DataFrame]):
+    """A read-only mapping that builds each DataFrame on first access only.
+
+    Queries that touch one dataset read one file; iterating visits every
+    dataset in order.
+    """
+
+    def __init__(self, names: list[str], load: Callable[[str], DataFrame]):
+        self._names = list(names)
+        self._load = load
+        self._cache: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._cache:
+            self._cache[name] = self._load(name)
+        return self._cache[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_all_landing(spark: SparkSession, folder: str, fmt: str = "parquet") -> LazyTables:
+    """All five landing datasets of a folder, keyed by dataset name; each read on first use."""
+    by_name = {d.name: d for d in DATASETS}
+    return LazyTables([d.name for d in DATASETS],
+                      lambda name: read_landing(spark, folder, by_name[name], fmt))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any Parquet table ``<folder>/<name>.parquet`` (for example the audit log)."""
-    return spark.read.parquet(landing_path(folder, name))
+    return read_parquet(spark, landing_path(folder, name))

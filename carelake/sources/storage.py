@@ -19,10 +19,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.sources.landing import read_parquet
+
 log = logging.getLogger(__name__)
 
 
@@ -71,6 +74,8 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The stored table; raises if it does not exist."""
+        if self.fmt == "parquet":
+            return read_parquet(self.spark, self.path(layer, name))
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
     def stored_schema(self, layer: str, name: str) -> T.StructType | None:
@@ -125,12 +130,17 @@ class Warehouse:
     def publish_and_verify(self, df: DataFrame, layer: str, name: str) -> tuple[int, int]:
         """Store a table (rows and schema replaced), read it back, compare counts.
 
-        The built count is observed while the write runs, so the plan is
-        evaluated once. Raises :class:`PublishError` if the counts differ.
+        The built table is persisted (memory, spilling to disk) while it is
+        counted and written, so its plan is evaluated once; a mart is an
+        aggregate, small next to the facts it summarises. Raises
+        :class:`PublishError` if the stored count differs from the built one.
         """
-        seen = Observation(f"publish_{layer}_{name}")
-        self.overwrite_replace_schema(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name)
-        built = int(seen.get["rows"])
+        built_df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            built = built_df.count()
+            self.overwrite_replace_schema(built_df, layer, name)
+        finally:
+            built_df.unpersist()
         stored = self.read(layer, name).count()
         if built != stored:
             raise PublishError(f"{layer}.{name}: built {built} rows, stored {stored}")

@@ -11,9 +11,11 @@ from carelake.plans.layers import Layers
 
 def test_building_marts_and_reports_runs_no_job(spark, medium):
     layers = Layers(spark, medium)
-    bronze = layers.bronze
+    # Reading Parquet footers (schema inference) is the only work allowed
+    # before the plans are built; do it up front.
+    bronze = [layers.bronze[name] for name in layers.bronze]
     audit = spark.read.parquet(f"{medium}/audit_log.parquet")
-    assert len(bronze) == 5  # reading Parquet footers is the only work done so far
+    assert len(bronze) == 5
     sc = spark.sparkContext
     sc.setJobGroup("carelake-plan", "plan only")
     built = list(layers.gold.values())

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.cleansing import SILVER_CTES
+
 #: Quantile sketch accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -54,3 +56,14 @@ def approx_treatment_cost_quantiles(treatments: DataFrame,
         F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
         "treatment_type", "rows", F.col("q")[0].cast("double").alias("median_cost"),
         F.col("q")[1].cast("double").alias("p90_cost"))
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The exact counts the estimates must stay within 5 % of.
+
+DAILY_DISTINCT_PATIENTS_SQL = SILVER_CTES + """
+SELECT appointment_date, CAST(count(DISTINCT patient_id) AS DOUBLE) AS distinct_patients
+FROM silver_appointments GROUP BY appointment_date"""
+DISTINCT_PATIENTS_PER_DOCTOR_SQL = SILVER_CTES + """
+SELECT doctor_id, CAST(count(DISTINCT patient_id) AS DOUBLE) AS distinct_patients
+FROM silver_appointments GROUP BY doctor_id"""

@@ -84,12 +84,9 @@ def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASET
     for ds in datasets:
         b = warehouse.read(BRONZE, ds.name).agg(F.count(F.lit(1)).alias("bronze_rows"))
         s = warehouse.read(SILVER, ds.name).agg(F.count(F.lit(1)).alias("silver_rows"))
-        frames.append(b.withColumn("table_name", F.lit(ds.name))
-                      .join(s.withColumn("table_name", F.lit(ds.name)), "table_name")
-                      .select("table_name", F.col("bronze_rows").cast("bigint"),
-                              F.col("silver_rows").cast("bigint"),
-                              (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint")
-                              .alias("removed_rows")))
+        frames.append(audit.merge_one_row_frames(ds.name, [b, s]).select(
+            "table_name", F.col("bronze_rows").cast("bigint"), F.col("silver_rows").cast("bigint"),
+            (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint").alias("removed_rows")))
     return _union(frames)
 
 

@@ -37,6 +37,15 @@ def _local_fingerprint(path: str) -> tuple | None:
     return (local, tuple(sorted(entries)))
 
 
+def remember_schema(path: str, schema: T.StructType) -> None:
+    """Record the schema of Parquet files just written at a local ``path``."""
+    key = _local_fingerprint(path)
+    if key is not None:
+        nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+        with _SCHEMAS_LOCK:
+            _SCHEMAS[key] = nullable
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """``spark.read.parquet(path)``, inferring the schema once per unchanged local file."""
     key = _local_fingerprint(path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.sources.landing import read_parquet
+from carelake.sources.landing import read_parquet, remember_schema
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,12 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------------
 
+    def _write(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
+        path = self.path(layer, name)
+        df.write.format(self.fmt).mode(mode).save(path)
+        if self.fmt == "parquet" and mode == "overwrite":
+            remember_schema(path, df.schema)
+
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace all rows, refusing a write whose columns differ from the stored ones.
 
@@ -110,11 +116,11 @@ class Warehouse:
         if stored is not None and _shape(stored) != _shape(df.schema):
             raise SchemaMismatchError(
                 f"{layer}.{name}: stored columns {_shape(stored)} differ from {_shape(df.schema)}")
-        df.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
+        self._write(df, layer, name, "overwrite")
 
     def overwrite_replace_schema(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace rows and columns together."""
-        df.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
+        self._write(df, layer, name, "overwrite")
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows, creating the table on first use; stored rows are kept.
@@ -125,7 +131,7 @@ class Warehouse:
         stored = self.stored_schema(layer, name)
         if stored is not None:
             df = conform_to_schema(df, stored)
-        df.write.format(self.fmt).mode("append").save(self.path(layer, name))
+        self._write(df, layer, name, "append")
 
     def publish_and_verify(self, df: DataFrame, layer: str, name: str) -> tuple[int, int]:
         """Store a table (rows and schema replaced), read it back, compare counts.

@@ -74,6 +74,19 @@ def specialization_outcomes(appointments: DataFrame, doctors: DataFrame) -> Data
         (F.col("cancelled") / total).alias("cancellation_rate"))
 
 
+def doctor_daily_load(appointments: DataFrame) -> DataFrame:
+    """Visits per doctor and day, with the share that were completed.
+
+    Distinct appointments per (doctor, date), counted in two phases so the
+    triage roster's many visits spread over tasks before the final count.
+    """
+    counts = distinct_id_counts(appointments, ["doctor_id", "appointment_date"], "appointment_id",
+                                {"completed": matches_label("status", COMPLETED)},
+                                total_name="appointments")
+    return counts.select("doctor_id", "appointment_date", "appointments", "completed",
+                         (F.col("completed") / F.col("appointments")).alias("completed_share"))
+
+
 def monthly_revenue(hospital_revenue: DataFrame) -> DataFrame:
     """Bills and amounts per calendar month of the bill date (from the revenue mart)."""
     return (hospital_revenue
@@ -213,6 +226,14 @@ SELECT specialization, CAST(total AS BIGINT) AS total_appointments, CAST(done AS
   CAST(cancelled AS BIGINT) AS cancelled, done / total AS completion_rate,
   cancelled / total AS cancellation_rate FROM c"""
 
+DOCTOR_DAILY_LOAD_SQL = SILVER_CTES + """
+SELECT doctor_id, appointment_date, CAST(count(DISTINCT appointment_id) AS BIGINT) AS appointments,
+  CAST(count(DISTINCT CASE WHEN lower(trim(status, ' ')) = 'completed' THEN appointment_id END) AS BIGINT)
+    AS completed,
+  count(DISTINCT CASE WHEN lower(trim(status, ' ')) = 'completed' THEN appointment_id END)
+    / count(DISTINCT appointment_id) AS completed_share
+FROM silver_appointments GROUP BY doctor_id, appointment_date"""
+
 MONTHLY_REVENUE_SQL = f"""SELECT CAST(date_trunc('month', bill_date) AS DATE) AS bill_month,
   CAST(sum(total_bills) AS BIGINT) AS total_bills, sum(total_billed_amount) AS total_billed_amount,
   sum(total_paid_amount) AS total_paid_amount, sum(total_pending_amount) AS total_pending_amount

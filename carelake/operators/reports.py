@@ -169,6 +169,25 @@ def dataset_failure_rate(audit: DataFrame) -> DataFrame:
         F.max("last_failure").alias("last_failure"))
 
 
+def dataset_quality_changes(audit: DataFrame) -> DataFrame:
+    """Per dataset and run: quality percentage and its change from the previous run.
+
+    Rows appended twice count once. Runs of a dataset are ordered by time,
+    then run id; the first run has no previous value. The window holds one
+    row per run of one dataset (a few thousand a year), so a dataset's
+    history fits one task comfortably.
+    """
+    per_run = audit.dropDuplicates().groupBy("table_name", "run_id").agg(
+        F.max("run_timestamp").alias("run_timestamp"),
+        F.avg("data_quality_percentage").alias("data_quality_percentage"))
+    order = Window.partitionBy("table_name").orderBy(F.col("run_timestamp"), F.col("run_id"))
+    previous = F.lag("data_quality_percentage").over(order)
+    return per_run.select(
+        "table_name", "run_id", "run_timestamp", "data_quality_percentage",
+        previous.alias("previous_quality_percentage"),
+        (F.col("data_quality_percentage") - previous).alias("quality_change"))
+
+
 def mart_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """(gold_table, row_count) for each mart, in the given order."""
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
@@ -259,5 +278,13 @@ DATASET_FAILURE_RATE_SQL = """SELECT table_name, CAST(count(DISTINCT run_id) AS
   avg(data_quality_percentage) AS avg_dq_pct,
   max(CASE WHEN pipeline_status <> 'SUCCESS' THEN run_timestamp END) AS last_failure
 FROM (SELECT DISTINCT * FROM audit_log) GROUP BY table_name"""
+DATASET_QUALITY_CHANGES_SQL = """WITH r AS (
+  SELECT table_name, run_id, max(run_timestamp) AS run_timestamp,
+         avg(data_quality_percentage) AS data_quality_percentage
+  FROM (SELECT DISTINCT * FROM audit_log) GROUP BY table_name, run_id)
+SELECT table_name, run_id, run_timestamp, data_quality_percentage,
+  lag(data_quality_percentage) OVER w AS previous_quality_percentage,
+  data_quality_percentage - lag(data_quality_percentage) OVER w AS quality_change
+FROM r WINDOW w AS (PARTITION BY table_name ORDER BY run_timestamp, run_id)"""
 AUDIT_RUN_ROWS_SQL = f"SELECT * FROM {_LATEST_ROWS} ORDER BY table_name"
 AUDIT_HISTORY_SQL = "SELECT * FROM audit_log ORDER BY run_timestamp DESC, run_id DESC, table_name"

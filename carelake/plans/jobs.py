@@ -162,6 +162,11 @@ def specialization_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.specialization_outcomes(s["appointments"], s["doctors"])
 
 
+def doctor_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per doctor and day with the completed share."""
+    return analytics.doctor_daily_load(Layers(spark, folder).silver["appointments"])
+
+
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Billed, paid and pending amounts per calendar month."""
     return analytics.monthly_revenue(hospital_revenue(spark, folder))
@@ -300,6 +305,11 @@ def dataset_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dataset_failure_rate(_audit_log(spark, folder))
 
 
+def dataset_quality_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's quality per run and its change from the previous run."""
+    return reports.dataset_quality_changes(_audit_log(spark, folder))
+
+
 def audit_run_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows of the latest run, by dataset."""
     return reports.audit_run_rows(_audit_log(spark, folder))

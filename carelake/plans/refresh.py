@@ -62,6 +62,7 @@ def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse
     (table_name, row_count, duplicate_rows, null_cells), computed from the
     stored rows by one grouped scan per table.
     """
+    warehouse.ensure_namespace(BRONZE, "Landing extracts stored unchanged")
     for ds in datasets:
         df = read_landing(spark, landing_folder, ds, fmt)
         log.info("bronze %s schema:\n%s", ds.name, profiling.describe_schema(df))
@@ -77,6 +78,7 @@ def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASET
     Returns (table_name, bronze_rows, silver_rows, removed_rows) from the
     stored tables.
     """
+    warehouse.ensure_namespace(SILVER, "Cleansed tables")
     for ds in datasets:
         warehouse.overwrite_keep_schema(cleansing.cleanse(warehouse.read(BRONZE, ds.name), ds),
                                         SILVER, ds.name)
@@ -96,6 +98,7 @@ def gold_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS)
     Returns (gold_table, row_count) as read back.
     """
     spark = warehouse.spark
+    warehouse.ensure_namespace(GOLD, "Business-ready marts")
     silver = {ds.name: warehouse.read(SILVER, ds.name) for ds in datasets}
     counts = []
     for name, mart in build_marts(silver).items():
@@ -187,6 +190,17 @@ def stored_tables(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS
     return _union(frames)
 
 
+def register_layers(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> list[str]:
+    """Expose every stored layer table to SQL (``bronze.patients``, ``gold.gold_*``, ...)."""
+    names = []
+    for layer, tables in ((BRONZE, [d.name for d in datasets]), (SILVER, [d.name for d in datasets]),
+                          (GOLD, list(MART_NAMES)), (MONITORING, [AUDIT_TABLE])):
+        for name in tables:
+            if warehouse.exists(layer, name):
+                names.append(warehouse.register(layer, name))
+    return names
+
+
 def mart_counts(warehouse: Warehouse, tolerant: bool = True) -> DataFrame:
     """(gold_table, row_count) of each stored mart.
 

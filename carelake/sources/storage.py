@@ -154,10 +154,14 @@ class Warehouse:
 
     # -- catalog ---------------------------------------------------------------
 
+    def ensure_namespace(self, layer: str, comment: str | None = None) -> None:
+        """Create the layer's SQL namespace (database) if it does not exist yet."""
+        db_comment = " COMMENT '" + comment.replace("'", "") + "'" if comment else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{db_comment}")
+
     def register(self, layer: str, name: str, comment: str | None = None) -> str:
         """Expose a stored table to SQL as ``<layer>.<name>``; returns that name."""
-        db_comment = f" COMMENT '{comment}'" if comment else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{db_comment}")
+        self.ensure_namespace(layer, comment)
         qualified = f"`{layer}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{self.path(layer, name)}'")

@@ -84,3 +84,15 @@ def test_missing_silver_table_gives_failed_row(spark, small, scratch):
     assert all(r["pipeline_status"] == "FAILED" and r["error_message"] for r in rows.values())
     assert rows["patients"]["landing_record_count"] > 0
     assert rows["patients"]["silver_record_count"] == 0
+
+
+def test_layers_are_queryable_with_sql(spark, small, scratch):
+    wh = Warehouse(spark, scratch)
+    refresh.bronze_ingest(spark, small, wh)
+    refresh.silver_refresh(wh)
+    refresh.gold_refresh(wh)
+    names = refresh.register_layers(wh)
+    assert "gold.gold_patient_summary" in names and "silver.appointments" in names
+    n = spark.sql("SELECT count(*) AS n FROM gold.gold_patient_summary").first()["n"]
+    assert n == spark.sql("SELECT count(*) AS n FROM silver.patients").first()["n"]
+    assert "gold" in [d.name for d in spark.catalog.listDatabases()]

@@ -25,11 +25,13 @@ from carelake.operators.attribution import (
 )
 from carelake.operators.cleansing import SILVER_CTES
 from carelake.operators.reach import (
+    appointment_pairs,
     bill_sums_by,
     distinct_id_counts,
     paid_amount,
     pending_amount,
     treatment_reach,
+    visit_counts,
 )
 from carelake.sources.datasets import (
     MART_APPOINTMENT_DASHBOARD,
@@ -55,20 +57,24 @@ def patient_summary(patients: DataFrame, appointments: DataFrame,
     Visits come from the patient's appointments; treatments and their cost
     from the treatments of those appointments; billed, paid and pending
     amounts from the bills of those treatments. Paid + pending = billed.
+
+    Appointments are grouped once per (appointment, patient), serving both
+    the visit counts and the treatment path; treatment and bill totals come
+    from one aggregation over the (treatment, patient) pairs.
     """
-    visits = distinct_id_counts(
-        appointments, ["patient_id"], "appointment_id",
-        {"completed_appointments": matches_label("status", COMPLETED)},
-        total_name="total_appointments")
-    reach = treatment_reach(treatments, appointments, "patient_id")
-    treated = reach.groupBy("patient_id").agg(
-        F.count("treatment_id").alias("total_treatments"),
-        F.sum("cost").alias("total_treatment_cost"))
-    billed = (reach.join(bill_sums_by(billing, ["treatment_id"]), "treatment_id")
-              .groupBy("patient_id")
-              .agg(F.sum(F.col("rows") * F.col("billed")).alias("total_billed_amount"),
-                   F.sum(F.col("rows") * F.col("paid")).alias("total_paid_amount"),
-                   F.sum(F.col("rows") * F.col("pending")).alias("total_pending_amount")))
+    pairs = appointment_pairs(appointments, "patient_id",
+                              {"completed_appointments": matches_label("status", COMPLETED)})
+    visits = visit_counts(pairs, "patient_id", ["completed_appointments"], "total_appointments")
+    reach = treatment_reach(treatments, appointments, "patient_id", pairs)
+    bills = bill_sums_by(billing, ["treatment_id"])
+    rows = F.col("rows")
+    money = (reach.join(bills, "treatment_id", "left")
+             .groupBy("patient_id")
+             .agg(F.count("treatment_id").alias("total_treatments"),
+                  F.sum("cost").alias("total_treatment_cost"),
+                  F.sum(rows * F.col("billed")).alias("total_billed_amount"),
+                  F.sum(rows * F.col("paid")).alias("total_paid_amount"),
+                  F.sum(rows * F.col("pending")).alias("total_pending_amount")))
     measures = ["total_appointments", "completed_appointments", "total_treatments",
                 "total_treatment_cost", "total_billed_amount", "total_paid_amount",
                 "total_pending_amount"]
@@ -76,8 +82,7 @@ def patient_summary(patients: DataFrame, appointments: DataFrame,
                             _full_name("first_name", "last_name").alias("patient_name"),
                             "gender", "insurance_provider")
             .join(visits, "patient_id", "left")
-            .join(treated, "patient_id", "left")
-            .join(billed, "patient_id", "left")
+            .join(money, "patient_id", "left")
             .fillna(0, subset=measures)
             .select("patient_id", "patient_name", "gender", "insurance_provider", *measures))
 
@@ -89,12 +94,11 @@ def doctor_performance(doctors: DataFrame, appointments: DataFrame,
     Revenue is the cost of the treatments given in the doctor's
     appointments (treatment cost, not billing).
     """
-    visits = distinct_id_counts(
-        appointments, ["doctor_id"], "appointment_id",
-        {"completed_appointments": matches_label("status", COMPLETED),
-         "cancelled_appointments": matches_label("status", CANCELLED)},
-        total_name="total_appointments")
-    treated = (treatment_reach(treatments, appointments, "doctor_id")
+    flags = {"completed_appointments": matches_label("status", COMPLETED),
+             "cancelled_appointments": matches_label("status", CANCELLED)}
+    pairs = appointment_pairs(appointments, "doctor_id", flags)
+    visits = visit_counts(pairs, "doctor_id", list(flags), "total_appointments")
+    treated = (treatment_reach(treatments, appointments, "doctor_id", pairs)
                .groupBy("doctor_id")
                .agg(F.count("treatment_id").alias("total_treatments"),
                     F.sum("cost").alias("total_treatment_revenue")))

@@ -65,18 +65,41 @@ def bill_sums_by(billing: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(pending_amount()).alias("pending"))
 
 
-def treatment_reach(treatments: DataFrame, appointments: DataFrame, key: str) -> DataFrame:
+def appointment_pairs(appointments: DataFrame, key: str,
+                      flags: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per (appointment_id, ``key``): its Silver row count and status flags.
+
+    Serves both the visit counts and the treatment path, so appointments
+    are grouped once per mart.
+    """
+    flags = dict(flags or {})
+    return appointments.groupBy("appointment_id", key).agg(
+        F.count(F.lit(1)).alias("a_rows"),
+        *[F.bool_or(expr).alias(name) for name, expr in flags.items()])
+
+
+def visit_counts(pairs: DataFrame, key: str, flags: list[str], total_name: str) -> DataFrame:
+    """Distinct appointments per ``key`` (and those having each flag) from the pairs."""
+    present = F.col("appointment_id").isNotNull()
+    return pairs.groupBy(key).agg(
+        F.count("appointment_id").alias(total_name),
+        *[F.count_if(present & F.coalesce(F.col(f), F.lit(False))).alias(f) for f in flags])
+
+
+def treatment_reach(treatments: DataFrame, appointments: DataFrame, key: str,
+                    pairs: DataFrame | None = None) -> DataFrame:
     """(treatment_id, ``key``) pairs of the treatment attribution, collapsed.
 
     ``rows`` is how many attribution rows carry the pair and ``cost`` the sum
     of their costs. Treatments whose appointment is unknown reach no key and
-    are left out (they would only form the NULL group).
+    are left out (they would only form the NULL group). ``pairs`` may pass
+    in an already computed :func:`appointment_pairs` for ``key``.
     """
     per_treatment = treatments.groupBy("treatment_id", "appointment_id").agg(
         F.count(F.lit(1)).alias("t_rows"),
         F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("t_cost"))
-    per_appointment = appointments.groupBy("appointment_id", key).agg(
-        F.count(F.lit(1)).alias("a_rows"))
+    per_appointment = (pairs if pairs is not None else appointment_pairs(appointments, key)).select(
+        "appointment_id", key, "a_rows")
     return (per_treatment.join(per_appointment, "appointment_id")
             .groupBy("treatment_id", key)
             .agg(F.sum(F.col("t_rows") * F.col("a_rows")).alias("rows"),

@@ -202,7 +202,7 @@ def mart_reconciliation(patient_summary: DataFrame, doctor_performance: DataFram
         F.max(F.when(F.col("side") == "source", F.col("v"))).alias("source_total"))
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # Naive row-level forms over the Silver tables and marts.
 
 _PAID = "CASE WHEN lower(trim(payment_status, ' ')) = 'paid' THEN coalesce(amount, 0) ELSE 0 END"

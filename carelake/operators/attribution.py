@@ -52,7 +52,7 @@ def appointment_department(appointments: DataFrame, doctors: DataFrame) -> DataF
             .select("appointment_id", "doctor_id", "appointment_date", "status", "department"))
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # Row-level definitions over the Silver tables (see cleansing.SILVER_CTES).
 
 TREATMENT_ATTRIBUTION_ROWS = (

@@ -158,7 +158,7 @@ def dedupe_after_trim(silver: DataFrame) -> DataFrame:
     return silver.dropDuplicates()
 
 
-# -- reference SQL -------------------------------------------------------------
+# -- equivalent SQL -------------------------------------------------------------
 # The same chain written in plain SQL over the landing tables (registered as
 # views under their dataset names), used by the tests as an independent check
 # of the DataFrame code. Column lists are those of the landing extracts.

@@ -185,7 +185,7 @@ def build_marts(silver: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     return LazyTables(list(builders), lambda name: builders[name]())
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # Each mart written naively over the row-level attribution joins, with the
 # Silver tables as common table expressions; the tests compare the
 # DataFrame marts with these.

@@ -129,7 +129,7 @@ def describe_schema(df: DataFrame) -> str:
     return df.schema.treeString()
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # Plain SQL over the landing tables (registered as views by dataset name).
 
 def _null_cells_sql(table: str) -> str:

@@ -210,7 +210,7 @@ def with_rank(df: DataFrame, order: list[F.Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # The reports over the audit history (registered as the view ``audit_log``).
 
 LATEST_RUN_SQL = ("SELECT run_id, run_timestamp FROM audit_log "

@@ -58,7 +58,7 @@ def approx_treatment_cost_quantiles(treatments: DataFrame,
         F.col("q")[1].cast("double").alias("p90_cost"))
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # The exact counts the estimates must stay within 5 % of.
 
 DAILY_DISTINCT_PATIENTS_SQL = SILVER_CTES + """

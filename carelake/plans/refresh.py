@@ -219,7 +219,7 @@ def mart_counts(warehouse: Warehouse, tolerant: bool = True) -> DataFrame:
     return _union(frames)
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- equivalent SQL ---------------------------------------------------------------
 # What the refresh stores, in plain SQL over the landing tables.
 
 def _profile_sql(table: str) -> str:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.cleansing import SILVER_CTES
 from carelake.session import shared_root
 
 
@@ -84,3 +85,27 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .select(F.col("id").alias("patient_id"), F.col("label").alias("cluster_id"),
                     F.col("cluster_size").cast("bigint")))
+
+
+# -- equivalent SQL ---------------------------------------------------------------
+# Connected components by exhaustive reachability (every node walks to every
+# node of its component): quadratic per component, fine as a check on small
+# tables, which is exactly why the DataFrame version propagates labels instead.
+
+PATIENT_IDENTITY_CLUSTERS_SQL = SILVER_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + r""",
+keyed AS (
+  SELECT patient_id, 'e' || lower(email) AS k FROM silver_patients
+  WHERE email IS NOT NULL AND lower(email) <> 'unknown'
+  UNION ALL
+  SELECT patient_id, 'p' || regexp_replace(coalesce(contact_number, ''), '[^0-9]', '', 'g')
+         || chr(1) || lower(last_name) FROM silver_patients
+  WHERE regexp_replace(coalesce(contact_number, ''), '[^0-9]', '', 'g') <> ''
+    AND last_name IS NOT NULL AND last_name <> 'Unknown'),
+edges AS (SELECT DISTINCT a.patient_id AS src, b.patient_id AS dst
+          FROM keyed a JOIN keyed b ON a.k = b.k WHERE a.patient_id <> b.patient_id),
+walk(id, label) AS (
+  SELECT DISTINCT patient_id, patient_id FROM silver_patients WHERE patient_id IS NOT NULL
+  UNION
+  SELECT e.dst, w.label FROM walk w JOIN edges e ON w.id = e.src)
+SELECT id AS patient_id, min(label) AS cluster_id, CAST(count(DISTINCT label) AS BIGINT) AS cluster_size
+FROM walk GROUP BY id"""

@@ -17,12 +17,16 @@ so a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.cleansing import SILVER_CTES
 from carelake.session import shared_root
 
+log = logging.getLogger(__name__)
+
 
 def _star_edges(nodes: DataFrame, key: F.Column, keep: F.Column) -> DataFrame:
     keyed = nodes.where(keep).select("patient_id", key.alias("k"))
@@ -47,15 +51,26 @@ def identity_links(patients: DataFrame) -> DataFrame:
     return both.distinct()
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: every id also adopts its label's label (if smaller)."""
+    parents = labels.select(F.col("id").alias("label"), F.col("label").alias("jump"))
+    return (labels.join(parents, "label", "left")
+            .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, label): the smallest id of each node's connected component.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` in
-    both directions. Runs until no label changes (``max_rounds`` only guards
-    against a runaway job and raises if reached).
+    both directions. The edges are checkpointed once, labels propagate only
+    over ids that have a link (unlinked ids are their own component and are
+    added back at the end), and the loop runs until no label changes
+    (``max_rounds`` only guards against a runaway job and raises if reached).
     """
     shared_root(nodes.sparkSession)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct()
+    edges = edges.checkpoint(eager=True)
+    labels = (edges.select(F.col("src").alias("id")).distinct()
+              .select("id", F.col("id").alias("label")).checkpoint(eager=True))
     rounds = 0
     while True:
         rounds += 1
@@ -63,17 +78,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
                          .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("nlabel")))
         stepped = (labels.join(neighbour_min, "id", "left")
                    .select("id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("jump")),
-                               "label", "left")
-                  .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
-        new_labels = jumped.checkpoint(eager=True)
+        new_labels = _jump(stepped).checkpoint(eager=True)
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels
+        log.info("identity labels round %d: %s", rounds, "converged" if changed == 0 else "changed")
         if changed == 0:
-            return labels
+            break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return (nodes.join(labels, "id", "left")
+            .select("id", F.coalesce(F.col("label"), F.col("id")).alias("label")))
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:

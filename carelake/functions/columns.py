@@ -6,6 +6,8 @@ inside whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,15 +41,22 @@ def matches_label(c: Column | str, label: str) -> Column:
     return F.lower(strip_spaces(c)) == F.lit(label)
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_iso_date(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """Text to date; anything that is not a real ISO calendar date gives NULL.
 
     Surrounding spaces are ignored. Day-first values such as 05/03/2024,
     impossible days such as 2023-02-30 and the text 'Unknown' give NULL;
     2024-1-2 gives 2024-01-02. Never raises, whatever the ANSI setting.
+
+    ``formats`` optionally lists further datetime patterns (for example
+    ``"dd/MM/yyyy"``) tried in order for values that are not ISO dates; a
+    value matching none of them still gives NULL.
     """
-    day = F.regexp_extract(strip_spaces(c), ISO_DATE_PATTERN, 1)
-    return day.try_cast("date")
+    text = strip_spaces(c)
+    parsed = F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date")
+    for fmt in formats:
+        parsed = F.coalesce(parsed, F.try_to_date(text, fmt))
+    return parsed
 
 
 def dq_percent(valid_sum: Column, landing_sum: Column) -> Column:

@@ -96,15 +96,17 @@ def date_column_names(df: DataFrame, explicit: Sequence[str] | None = None) -> l
             if isinstance(f.dataType, T.StringType) and "date" in f.name.lower()]
 
 
-def standardize_date_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def standardize_date_columns(df: DataFrame, columns: Sequence[str] | None = None,
+                             formats: Sequence[str] = ()) -> DataFrame:
     """Step 5: parse text date columns into dates; unparseable values give NULL.
 
     Columns that are already dates or timestamps, or not text, are left alone.
+    ``formats`` adds patterns tried for values that are not ISO dates.
     """
     cols = date_column_names(df, columns)
     if not cols:
         return df
-    return df.withColumns({c: parse_iso_date(F.col(c)) for c in cols})
+    return df.withColumns({c: parse_iso_date(F.col(c), formats) for c in cols})
 
 
 def cleanse(df: DataFrame, dataset: Dataset | str) -> DataFrame:
@@ -134,7 +136,7 @@ def cleanse(df: DataFrame, dataset: Dataset | str) -> DataFrame:
         if default is not None:
             c = F.coalesce(c, default)
         if f.name in dates:
-            c = parse_iso_date(c)
+            c = parse_iso_date(c, ds.date_formats)
         columns.append(c.alias(f.name))
     filtered = deduped.where(present) if present is not None else deduped
     return filtered.select(*columns)

@@ -22,6 +22,8 @@ class Dataset:
     mart: str = ""
     #: Explicit date columns; None means "every text column named like *date*".
     date_columns: tuple[str, ...] | None = None
+    #: Further date patterns tried, in order, for text that is not an ISO date.
+    date_formats: tuple[str, ...] = ()
     #: Optional declared schema for text landing files (CSV); None infers.
     schema: T.StructType | None = field(default=None, compare=False)
 

@@ -71,3 +71,9 @@ def test_padded_twins_survive_silver_but_not_second_pass(spark):
     silver = cleansing.cleanse(df, "appointments")
     assert silver.count() == 2
     assert cleansing.dedupe_after_trim(silver).count() == 1
+
+
+def test_optional_date_formats(spark):
+    df = spark.createDataFrame([("05/03/2024",), ("2024-1-2",), ("31/02/2024",), ("x",)], "bill_date string")
+    got = [r[0] for r in cleansing.standardize_date_columns(df, formats=["dd/MM/yyyy"]).collect()]
+    assert got == [dt.date(2024, 3, 5), dt.date(2024, 1, 2), None, None]

@@ -246,7 +246,7 @@ def cleansing_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Landing, Bronze, Silver and Gold counts with quality figures, per dataset."""
     layers = Layers(spark, folder)
-    return audit.reconcile(layers.bronze, gold=layers.gold)
+    return audit.reconcile(layers.bronze, gold_counts=marts.mart_grain_counts(layers.silver))
 
 
 # -- reports over the audit history ----------------------------------------------------

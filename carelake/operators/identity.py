@@ -8,9 +8,9 @@ patient ids under these links, across any number of steps.
 Links are built as stars: every member of a shared e-mail or phone group
 is linked to the group's smallest id, never to every other member, so a
 contact shared by a third of all rows costs as many edges as members.
-Components are then found by iterative minimum-label propagation with
-pointer jumping (each id also adopts its label's label), which converges
-in a number of rounds logarithmic in the component diameter. Labels are
+Components are then found with the large-star / small-star algorithm,
+which contracts every component into a star around its smallest id in a
+number of rounds logarithmic in the component size. The edge set is
 checkpointed to the shared checkpoint folder every round, cutting lineage
 so a lost executor recomputes one round, not the whole history.
 """
@@ -51,44 +51,61 @@ def identity_links(patients: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: every id also adopts its label's label (if smaller)."""
-    parents = labels.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-    return (labels.join(parents, "label", "left")
-            .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
+def _normalised(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (u, v) with u > v, each once."""
+    return (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id around that node."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    local_min = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    larger = edges.select(F.col("u").alias("w"), F.col("v").alias("u"))
+    return (larger.join(local_min, "u")
+            .select(F.col("w").alias("u"), F.col("m").alias("v"))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    members = (edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+               .unionByName(smallest.select("u", F.col("m").alias("v"))))
+    return members.where(F.col("u") != F.col("v")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, label): the smallest id of each node's connected component.
 
-    ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` in
-    both directions. The edges are checkpointed once, labels propagate only
-    over ids that have a link (unlinked ids are their own component and are
-    added back at the end), and the loop runs until no label changes
-    (``max_rounds`` only guards against a runaway job and raises if reached).
+    ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst``.
+    Alternates the large-star and small-star steps (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014) until the edge set
+    stops changing; each step is a grouped minimum and one join, and the
+    edge set never grows beyond the input's size. At the fixed point every
+    component is a star around its smallest id. The edge set is checkpointed
+    each round; ids without links are their own component and are added at
+    the end. ``max_rounds`` only guards against a runaway job and raises.
     """
     shared_root(nodes.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = (edges.select(F.col("src").alias("id")).distinct()
-              .select("id", F.col("id").alias("label")).checkpoint(eager=True))
+    current = _normalised(edges).checkpoint(eager=True)
     rounds = 0
     while True:
         rounds += 1
-        neighbour_min = (edges.join(labels.withColumnRenamed("id", "dst"), "dst")
-                         .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("nlabel")))
-        stepped = (labels.join(neighbour_min, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        new_labels = _jump(stepped).checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        log.info("identity labels round %d: %s", rounds, "converged" if changed == 0 else "changed")
-        if changed == 0:
+        stepped = _small_star(_large_star(current)).checkpoint(eager=True)
+        diff = (stepped.withColumn("new", F.lit(True))
+                .join(current.withColumn("old", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("new").isNull() | F.col("old").isNull())
+                .limit(1).count())
+        current = stepped
+        log.info("identity links round %d: %s", rounds, "converged" if diff == 0 else "changed")
+        if diff == 0:
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    labels = current.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("label"))
     return (nodes.join(labels, "id", "left")
-            .select("id", F.coalesce(F.col("label"), F.col("id")).alias("label")))
+            .select("id", F.least(F.coalesce(F.col("label"), F.col("id")), F.col("id")).alias("label")))
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:

@@ -21,13 +21,18 @@ from carelake.operators.cleansing import LANDING_COLUMNS
 _ROWS = "__carelake_rows"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _null_cells(df: DataFrame) -> Column:
-    """Number of NULL cells in the current row ('' and spaces are not NULL)."""
-    terms = [F.when(df[c].isNull(), F.lit(1)).otherwise(F.lit(0)) for c in df.columns]
-    total = terms[0] if terms else F.lit(0)
-    for t in terms[1:]:
-        total = total + t
-    return total
+    """Number of NULL cells in the current row ('' and spaces are not NULL).
+
+    Written as one SQL expression, so a wide table costs one call to build.
+    """
+    if not df.columns:
+        return F.lit(0)
+    return F.expr(" + ".join(f"CAST({_quoted(c)} IS NULL AS INT)" for c in df.columns))
 
 
 def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str] = ()) -> DataFrame:

@@ -29,9 +29,11 @@ from carelake.session import new_work_dir
 from carelake.streaming import queries as streaming
 from carelake.sources.datasets import (
     DATASETS,
+    MART_APPOINTMENT_DASHBOARD,
     MART_DOCTOR_PERFORMANCE,
     MART_HOSPITAL_REVENUE,
     MART_PATIENT_SUMMARY,
+    MART_TREATMENT_ANALYSIS,
 )
 from carelake.sources.landing import read_table
 from carelake.sources.storage import Warehouse
@@ -119,33 +121,56 @@ def appointment_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- marts ---------------------------------------------------------------------------
+# Each mart job builds the mart lazily, stores it as its Gold table (verifying
+# the stored row count) and returns the stored rows.
 
-def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per patient: visits, treatments, treatment cost and billed/paid/pending."""
+def _patient_summary_plan(spark: SparkSession, folder: str) -> DataFrame:
     s = Layers(spark, folder).silver
     return marts.patient_summary(s["patients"], s["appointments"], s["treatments"], s["billing"])
 
 
-def doctor_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Per doctor: visits by outcome, treatments and treatment revenue."""
+def _doctor_performance_plan(spark: SparkSession, folder: str) -> DataFrame:
     s = Layers(spark, folder).silver
     return marts.doctor_performance(s["doctors"], s["appointments"], s["treatments"])
 
 
+def _hospital_revenue_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.hospital_revenue(Layers(spark, folder).silver["billing"])
+
+
+def _store_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    warehouse = Warehouse(spark, new_work_dir(spark, "gold"))
+    warehouse.ensure_namespace("gold", "Business-ready marts")
+    warehouse.publish_and_verify(mart, "gold", name)
+    return warehouse.read("gold", name)
+
+
+def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient: visits, treatments, treatment cost and billed/paid/pending; stored."""
+    return _store_mart(spark, MART_PATIENT_SUMMARY, _patient_summary_plan(spark, folder))
+
+
+def doctor_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per doctor: visits by outcome, treatments and treatment revenue; stored."""
+    return _store_mart(spark, MART_DOCTOR_PERFORMANCE, _doctor_performance_plan(spark, folder))
+
+
 def appointment_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Appointment counts by date, status label and department."""
+    """Appointment counts by date, status label and department; stored."""
     s = Layers(spark, folder).silver
-    return marts.appointment_dashboard(s["appointments"], s["doctors"])
+    return _store_mart(spark, MART_APPOINTMENT_DASHBOARD,
+                       marts.appointment_dashboard(s["appointments"], s["doctors"]))
 
 
 def treatment_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Treatment counts and cost statistics per treatment type."""
-    return marts.treatment_analysis(Layers(spark, folder).silver["treatments"])
+    """Treatment counts and cost statistics per treatment type; stored."""
+    return _store_mart(spark, MART_TREATMENT_ANALYSIS,
+                       marts.treatment_analysis(Layers(spark, folder).silver["treatments"]))
 
 
 def hospital_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Billed, paid and pending amounts by bill date, status and method."""
-    return marts.hospital_revenue(Layers(spark, folder).silver["billing"])
+    """Billed, paid and pending amounts by bill date, status and method; stored."""
+    return _store_mart(spark, MART_HOSPITAL_REVENUE, _hospital_revenue_plan(spark, folder))
 
 
 # -- analyses on the marts -------------------------------------------------------
@@ -169,22 +194,22 @@ def doctor_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Billed, paid and pending amounts per calendar month."""
-    return analytics.monthly_revenue(hospital_revenue(spark, folder))
+    return analytics.monthly_revenue(_hospital_revenue_plan(spark, folder))
 
 
 def insurer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Patients and amounts per insurance provider."""
-    return analytics.insurer_revenue(patient_summary(spark, folder))
+    return analytics.insurer_revenue(_patient_summary_plan(spark, folder))
 
 
 def outstanding_balance_top(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 patients with the largest pending amounts."""
-    return analytics.outstanding_balance_top(patient_summary(spark, folder), 100)
+    return analytics.outstanding_balance_top(_patient_summary_plan(spark, folder), 100)
 
 
 def top_doctors_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten doctors with the highest treatment revenue."""
-    return analytics.top_doctors_by_revenue(doctor_performance(spark, folder), 10)
+    return analytics.top_doctors_by_revenue(_doctor_performance_plan(spark, folder), 10)
 
 
 def unbilled_treatments(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +388,7 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
 def publish_and_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Store the patient mart, read it back and compare the counts."""
     wh = _warehouse(spark, "publish")
-    built, stored = wh.publish_and_verify(patient_summary(spark, folder), "gold", MART_PATIENT_SUMMARY)
+    built, stored = wh.publish_and_verify(_patient_summary_plan(spark, folder), "gold", MART_PATIENT_SUMMARY)
     return spark.createDataFrame([(MART_PATIENT_SUMMARY, built, stored)],
                                  "table_name string, built_rows bigint, stored_rows bigint")
 

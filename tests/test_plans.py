@@ -30,14 +30,21 @@ def test_building_marts_and_reports_runs_no_job(spark, medium):
 
 
 def test_no_python_in_plans(spark, medium):
-    for job in (jobs.patient_summary, jobs.doctor_performance, jobs.appointment_dashboard,
-                jobs.hospital_revenue, jobs.dataset_reconciliation, jobs.run_history):
-        plan = job(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    layers = Layers(spark, medium)
+    s = layers.silver
+    audit = spark.read.parquet(f"{medium}/audit_log.parquet")
+    plans = list(layers.gold.values()) + [
+        analytics.branch_revenue(s["billing"], s["treatments"], s["appointments"], s["doctors"]),
+        jobs.dataset_reconciliation(spark, medium), reports.run_history(audit)]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, medium):
-    plan = jobs.hospital_revenue(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    billing = Layers(spark, medium).silver["billing"]
+    plan = marts.hospital_revenue(billing)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<bill_id:string,patient_id:string" in plan or "FileScan parquet" in plan
     kpis = reports.latest_run_kpis(spark.read.parquet(f"{medium}/audit_log.parquet"))
     assert "TakeOrderedAndProject" in kpis._jdf.queryExecution().executedPlan().toString() or \

@@ -67,3 +67,16 @@ FROM silver_appointments GROUP BY appointment_date"""
 DISTINCT_PATIENTS_PER_DOCTOR_SQL = SILVER_CTES + """
 SELECT doctor_id, CAST(count(DISTINCT patient_id) AS DOUBLE) AS distinct_patients
 FROM silver_appointments GROUP BY doctor_id"""
+
+# Nearest-rank quantiles: the value at rank ceil(q x rows). The sketch returns
+# exactly this value while a group has fewer rows than QUANTILE_ACCURACY, and a
+# value within rows / QUANTILE_ACCURACY ranks of it beyond that.
+TREATMENT_COST_QUANTILES_SQL = SILVER_CTES + """,
+ranked AS (SELECT treatment_type, cost,
+                  row_number() OVER (PARTITION BY treatment_type ORDER BY cost) AS r,
+                  count(*) OVER (PARTITION BY treatment_type) AS n
+           FROM silver_treatments)
+SELECT treatment_type, CAST(max(n) AS BIGINT) AS rows,
+  max(CASE WHEN r = CAST(ceil(0.5 * n) AS BIGINT) THEN cost END) AS median_cost,
+  max(CASE WHEN r = CAST(ceil(0.9 * n) AS BIGINT) THEN cost END) AS p90_cost
+FROM ranked GROUP BY treatment_type"""

@@ -121,8 +121,8 @@ def appointment_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- marts ---------------------------------------------------------------------------
-# Each mart job builds the mart lazily, stores it as its Gold table (verifying
-# the stored row count) and returns the stored rows.
+# Each mart job builds the mart lazily, stores it as its Gold table and returns
+# the stored rows.
 
 def _patient_summary_plan(spark: SparkSession, folder: str) -> DataFrame:
     s = Layers(spark, folder).silver
@@ -139,9 +139,13 @@ def _hospital_revenue_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Write the mart once (rows and schema replaced) and return the stored table.
+
+    Count verification is the refresh's job (:func:`refresh.gold_refresh`).
+    """
     warehouse = Warehouse(spark, new_work_dir(spark, "gold"))
     warehouse.ensure_namespace("gold", "Business-ready marts")
-    warehouse.publish_and_verify(mart, "gold", name)
+    warehouse.overwrite_replace_schema(mart, "gold", name)
     return warehouse.read("gold", name)
 
 

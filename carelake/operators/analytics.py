@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions import matches_label
 from carelake.operators.attribution import TREATMENT_ATTRIBUTION_ROWS
 from carelake.operators.cleansing import SILVER_CTES
+from carelake.operators.frames import union_all
 from carelake.operators.marts import (
     APPOINTMENT_DASHBOARD_SQL,
     CANCELLED,
@@ -166,10 +167,7 @@ def orphan_references(patients: DataFrame, doctors: DataFrame, appointments: Dat
         _orphans("treatments.appointment_id", treatments, "appointment_id", appointments, "appointment_id"),
         _orphans("billing.treatment_id", billing, "treatment_id", treatments, "treatment_id"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def mart_reconciliation(patient_summary: DataFrame, doctor_performance: DataFrame,
@@ -194,10 +192,7 @@ def mart_reconciliation(patient_summary: DataFrame, doctor_performance: DataFram
         total(hospital_revenue, "total_billed_amount", "revenue_mart", "mart"),
         total(billing, "amount", "revenue_mart", "source"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("check_name").agg(
+    return union_all(parts).groupBy("check_name").agg(
         F.max(F.when(F.col("side") == "mart", F.col("v"))).alias("mart_total"),
         F.max(F.when(F.col("side") == "source", F.col("v"))).alias("source_total"))
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.frames import union_all
 from carelake.functions import is_missing_key
 from carelake.operators.cleansing import LANDING_COLUMNS
 
@@ -66,16 +67,9 @@ def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str]
                     F.col("clean_rows").cast("bigint").alias("clean_rows")))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: columns, rows, distinct rows, repeated rows and NULL cells."""
-    return _union([profile_counts(df, name).select(
+    return union_all([profile_counts(df, name).select(
         "table_name", "column_count", "row_count", "distinct_rows", "duplicate_rows", "null_cells")
         for name, df in tables.items()])
 
@@ -96,7 +90,7 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                             F.col("row_count").cast("bigint").alias("row_count"))
                    for i, f in enumerate(df.schema.fields)]
         frames.append(counts.select(F.inline(F.array(*entries))))
-    return _union(frames)
+    return union_all(frames)
 
 
 def missing_key_count(df: DataFrame, key: str = "patient_id",
@@ -121,7 +115,7 @@ def cleansing_attrition(tables: Mapping[str, DataFrame],
             F.col("duplicate_rows").alias("removed_repeats"),
             (F.col("distinct_rows") - F.col("clean_rows")).alias("removed_missing_key"),
             F.col("clean_rows").alias("silver_rows")))
-    return _union(frames)
+    return union_all(frames)
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import any_failure, dq_percent
+from carelake.operators.frames import union_all
 from carelake.sources.datasets import MART_NAMES
 
 
@@ -193,10 +194,7 @@ def mart_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                 .select(F.lit(name).alias("gold_table"), F.lit(i).alias("i"), "row_count")
               for i, (name, df) in enumerate(marts.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.orderBy("i").select("gold_table", "row_count")
+    return union_all(frames).orderBy("i").select("gold_table", "row_count")
 
 
 def with_rank(df: DataFrame, order: list[F.Column], n: int) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.frames import union_all
 from carelake.operators import audit, cleansing, profiling
 from carelake.operators.analytics import MART_SIZES_SQL
 from carelake.operators.cleansing import (
@@ -46,13 +47,6 @@ log = logging.getLogger(__name__)
 BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
                   datasets: tuple[Dataset, ...] = DATASETS, fmt: str = "parquet") -> DataFrame:
     """Store each landing dataset unchanged as a Bronze table, in order.
@@ -67,7 +61,7 @@ def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse
         df = read_landing(spark, landing_folder, ds, fmt)
         log.info("bronze %s schema:\n%s", ds.name, profiling.describe_schema(df))
         warehouse.overwrite_keep_schema(df, BRONZE, ds.name)
-    return _union([profiling.profile_counts(warehouse.read(BRONZE, ds.name), ds.name)
+    return union_all([profiling.profile_counts(warehouse.read(BRONZE, ds.name), ds.name)
                    .select("table_name", "row_count", "duplicate_rows", "null_cells")
                    for ds in datasets])
 
@@ -89,7 +83,7 @@ def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASET
         frames.append(audit.merge_one_row_frames(ds.name, [b, s]).select(
             "table_name", F.col("bronze_rows").cast("bigint"), F.col("silver_rows").cast("bigint"),
             (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint").alias("removed_rows")))
-    return _union(frames)
+    return union_all(frames)
 
 
 def gold_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> DataFrame:
@@ -135,7 +129,7 @@ def audit_figures(spark: SparkSession, landing_folder: str, warehouse: Warehouse
         except AnalysisException as err:
             plans.append((ds, audit.failure_row(spark, ds, f"{ds.name} audit failed: {err}", landing)))
     try:
-        rows = _union([p for _, p in plans]).collect()
+        rows = union_all([p for _, p in plans]).collect()
     except Exception as err:
         log.warning("combined audit failed, auditing datasets one by one: %s", err)
         rows = []
@@ -187,7 +181,7 @@ def stored_tables(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS
             frames.append(warehouse.read(layer, name).agg(
                 F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-    return _union(frames)
+    return union_all(frames)
 
 
 def register_layers(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> list[str]:
@@ -216,7 +210,7 @@ def mart_counts(warehouse: Warehouse, tolerant: bool = True) -> DataFrame:
             frames.append(warehouse.read(GOLD, name).agg(
                 F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
                 F.lit(name).alias("gold_table"), "row_count"))
-    return _union(frames)
+    return union_all(frames)
 
 
 # -- equivalent SQL ---------------------------------------------------------------

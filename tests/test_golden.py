@@ -157,3 +157,28 @@ def test_header_only_csv(spark, tmp_path):
     assert df.count() == 0
     r = audit.dataset_metrics("patients", df).first()
     assert r["data_quality_percentage"] == 0.0 and r["landing_record_count"] == 0
+
+
+def test_rows_of_a_named_run_and_history_order(history):
+    got = [(r["run_id"], r["table_name"]) for r in reports.run_rows(history, "r1").collect()]
+    assert got == [("r1", "appointments"), ("r1", "patients")]
+    order = [(r["run_id"], r["table_name"]) for r in reports.audit_history(history).collect()]
+    assert order == [("r3", "appointments"), ("r3", "patients"), ("r2", "appointments"),
+                     ("r2", "patients"), ("r1", "appointments"), ("r1", "patients")]
+
+
+def test_failure_rate_counts_each_run_once(history):
+    doubled = history.unionByName(history.where("run_id = 'r1'"))
+    got = {r["table_name"]: r for r in reports.dataset_failure_rate(doubled).collect()}
+    appointments = got["appointments"]
+    assert (appointments["runs"], appointments["failed_runs"]) == (3, 2)
+    assert round(appointments["failure_rate"], 6) == round(2 / 3, 6)
+    assert round(appointments["avg_dq_pct"], 6) == round((90.0 + 0.0 + 55.0) / 3, 6)
+    assert got["patients"]["failed_runs"] == 1
+
+
+def test_quality_changes_between_runs(history):
+    got = {(r["table_name"], r["run_id"]): r for r in reports.dataset_quality_changes(history).collect()}
+    assert got[("patients", "r1")]["previous_quality_percentage"] is None
+    assert got[("patients", "r2")]["quality_change"] == -100.0
+    assert got[("patients", "r3")]["quality_change"] == 90.0

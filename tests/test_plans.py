@@ -72,3 +72,11 @@ def test_mart_laws(spark, odd):
     dp = marts.doctor_performance(s["doctors"], s["appointments"], s["treatments"])
     assert dp.where((F.col("completed_appointments") + F.col("cancelled_appointments"))
                     > F.col("total_appointments")).count() == 0
+
+
+def test_reconciliation_laws(spark, odd):
+    for r in jobs.dataset_reconciliation(spark, odd).collect():
+        assert r["bronze_record_count"] == r["silver_record_count"] + r["rejected_record_count"]
+        assert r["rejected_record_count"] >= r["duplicate_record_count"]
+        assert r["valid_record_count"] == r["silver_record_count"]
+        assert (r["pipeline_status"] == "FAILED") == (r["error_message"] is not None)

@@ -96,3 +96,13 @@ def test_layers_are_queryable_with_sql(spark, small, scratch):
     n = spark.sql("SELECT count(*) AS n FROM gold.gold_patient_summary").first()["n"]
     assert n == spark.sql("SELECT count(*) AS n FROM silver.patients").first()["n"]
     assert "gold" in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_missing_mart_counts_zero_and_does_not_fail(spark, small, scratch):
+    wh = Warehouse(spark, scratch)
+    refresh.bronze_ingest(spark, small, wh)
+    refresh.silver_refresh(wh)
+    rows = {r["table_name"]: r for r in refresh.audit_figures(spark, small, wh)}
+    assert all(r["gold_record_count"] == 0 for r in rows.values())
+    assert rows["patients"]["pipeline_status"] == "SUCCESS"
+    assert rows["patients"]["silver_record_count"] > 0

@@ -23,19 +23,24 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 class Memo(dict):
-    """A dictionary that fills itself from a function and starts anew when full.
+    """A dictionary that fills itself from a function and forgets what was not used lately.
 
-    Natural text repeats its words, so most lookups are plain dictionary reads.
-    The bound keeps a long-lived worker's memory constant.
+    Natural text repeats its words, so most lookups are plain dictionary reads. At
+    ``limit`` entries a new generation begins; an entry of the last one is taken over
+    when it is used again. At most two generations are held, so that the memory of a
+    long-lived worker stays constant.
     """
 
-    def __init__(self, make, limit: int = 400_000):
+    def __init__(self, make, limit: int = 300_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.last = make, limit, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.last.get(key)
+        if value is None:
+            value = self.make(key)
         if len(self) >= self.limit:
+            self.last = self.copy()
             self.clear()
         self[key] = value
         return value

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import read_table
+from carelake.llm.tables import computed_once, read_table
 from carelake.llm.words import plain_words
 
 WINDOW = 10
@@ -177,7 +177,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
 
     found = [matcher(block) for block in _blocks(benchmark, item, item_text)]
     if len(found) == 1:
-        return docs.withColumn(name, found[0])
+        return docs.withColumn(name, computed_once(found[0]))
     names = [f"_{name}{i}" for i in range(len(found))]
     every = docs.withColumns(dict(zip(names, found)))
     spans = F.sort_array(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))

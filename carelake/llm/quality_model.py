@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.quality_rules import SPACE
-from carelake.llm.tables import read_table, stored
+from carelake.llm.tables import computed_once, read_table, stored
 
 FEATURES = ["words", "word_length", "distinct_words", "distinct_lines", "capitals", "symbols", "marks", "digits"]
 
@@ -137,7 +137,7 @@ def score_documents(docs: DataFrame, model: RuleEnsemble, text: str = "text", na
     """``docs`` with the model's score of each text; an existing column ``name`` is replaced."""
     source = docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col(f"_row.{text}").alias("_text"))
     kept = [F.col("_row")[column].alias(column) for column in docs.columns if column != name]
-    return text_statistics(source, "_text").select(*kept, model.score().alias(name))
+    return text_statistics(source, "_text").select(*kept, computed_once(model.score()).alias(name))
 
 
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import read_table
+from carelake.llm.tables import computed_once, read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -52,6 +52,11 @@ def _rule_conditions() -> dict[str, Column]:
     }
 
 
+def _joined_hashes(hashes: Column, step: int) -> Column:
+    """Each hash combined with the one ``step`` places later."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+
+
 def _repeated_words(windows: Column) -> Column:
     """Words covered by window starts (ascending positions), each word once."""
     covered = F.transform(windows, lambda start, i: F.least(
@@ -77,8 +82,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
          "n_capitals": F.regexp_count(content, F.lit(r"\p{Lu}")).cast("bigint"),
          "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
          "_hashes": F.transform("_words", lambda word: F.xxhash64(word))},
-        *[{"_hashes": F.transform("_hashes", lambda h, i, step=step: F.xxhash64(h, F.get("_hashes", i + step)))}
-          for step in (1, 2, 4)],
+        *[{"_hashes": _joined_hashes(F.col("_hashes"), step)} for step in (1, 2, 4)],
         {"_windows": F.slice("_hashes", 1, F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0)))},
         {"_sorted": F.when(
             F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -99,7 +103,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     bits = [F.when(failed, F.lit(1 << RULE_BITS[rule])).otherwise(F.lit(0))
             for rule, failed in _rule_conditions().items()]
     return measure(docs, text).withColumn(
-        "failures", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("int"))
+        "failures", computed_once(reduce(lambda a, b: a.bitwiseOR(b), bits)).cast("int"))
 
 
 def policy_mask(policy: str) -> int:

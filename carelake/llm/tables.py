@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import new_work_dir
@@ -37,3 +37,13 @@ def narrow_join(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner")
     if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         narrow = F.broadcast(narrow)
     return wide.join(narrow, on, how)
+
+
+def computed_once(column: Column) -> Column:
+    """``column``, kept by the optimizer from being copied into filters above it.
+
+    A filter on a costly expression is otherwise moved below the projection, and every
+    mention of an intermediate column in it is replaced by that column's own expression.
+    Filters don't pass a row number.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)

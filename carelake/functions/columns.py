@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # An ISO calendar date: four-digit year, one- or two-digit month and day,
 # optionally followed by a space or 'T' and anything at all.
-ISO_DATE_PATTERN = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
+ISO_DATE_PATTERN = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?\z"
 
 
 def _col(c: Column | str) -> Column:

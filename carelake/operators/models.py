@@ -40,8 +40,18 @@ def _positive_probability() -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def appointment_features(appointments: DataFrame) -> DataFrame:
-    """Labelled appointments with their features (status is not a feature)."""
+# Free-text visit reasons are told apart by hash, so that the model's size stays fixed.
+REASON_BUCKETS = 64
+
+
+def appointment_features(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Labelled appointments with their features (status is not a feature).
+
+    A doctor counts by specialization and branch; doctors are reduced to one row per
+    id first, so the join never multiplies appointments.
+    """
+    roster = doctors.groupBy("doctor_id").agg(F.min(F.lower("specialization")).alias("specialization"),
+                                              F.min(F.lower("hospital_branch")).alias("branch"))
     status = F.lower(F.trim(F.col("status")))
     label = (F.when(status.isin(*KEPT_LABELS), F.lit(0.0))
              .when(status.isin(*MISSED_LABELS), F.lit(1.0)))
@@ -52,20 +62,22 @@ def appointment_features(appointments: DataFrame) -> DataFrame:
             .withColumn("hour", F.when(hour == "", F.lit("none")).otherwise(hour.cast("int").cast("string")))
             .withColumn("weekday", F.dayofweek("appointment_date").cast("string"))
             .withColumn("month", F.month("appointment_date").cast("string"))
-            .withColumn("reason", F.lower(F.col("reason_for_visit"))))
+            .withColumn("reason", F.pmod(F.xxhash64(F.lower("reason_for_visit")), F.lit(REASON_BUCKETS)).cast("string"))
+            .join(roster, "doctor_id", "left")
+            .withColumns({c: F.coalesce(c, F.lit("none")) for c in ("specialization", "branch")}))
 
 
-def cancellation_risk_model(appointments: DataFrame) -> DataFrame:
+def cancellation_risk_model(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Risk that an appointment of 2025 is cancelled or missed, in [0, 1].
 
     Trained on labelled Silver appointments dated before 2025 (hour of day,
-    weekday, month, doctor and reason as features); every labelled 2025 row
+    weekday, month, specialization, branch and reason as features); every labelled 2025 row
     is scored, repeats included.
     """
-    rows = appointment_features(appointments)
+    rows = appointment_features(appointments, doctors)
     train = rows.where(F.col("appointment_date") < F.lit(TRAIN_BEFORE).cast("date"))
     score = rows.where(F.year("appointment_date") == SCORE_YEAR)
-    model = _classifier(["hour", "weekday", "month", "doctor_id", "reason"], []).fit(train)
+    model = _classifier(["hour", "weekday", "month", "specialization", "branch", "reason"], []).fit(train)
     scored = model.transform(score)
     return scored.select("appointment_id", "appointment_date",
                          _positive_probability().alias("risk"))
@@ -90,8 +102,7 @@ def bill_features(billing: DataFrame, treatments: DataFrame) -> DataFrame:
             .withColumn("method", F.lower(F.col("payment_method")))
             .withColumn("refund", (amount < 0).cast("double"))
             .withColumn("log_amount", F.log1p(F.abs(amount)))
-            .withColumn("instalment_band", F.least(F.coalesce(F.col("instalments"), F.lit(1)), F.lit(5))
-                        .cast("string"))
+            .withColumn("log_instalments", F.log(F.coalesce(F.col("instalments"), F.lit(1)).cast("double")))
             .withColumn("treatment_type", F.coalesce(F.lower(F.col("treatment_type")), F.lit("none"))))
 
 
@@ -104,7 +115,7 @@ def payment_risk_model(billing: DataFrame, treatments: DataFrame) -> DataFrame:
     rows = bill_features(billing, treatments)
     train = rows.where(F.col("bill_date") < F.lit(TRAIN_BEFORE).cast("date"))
     score = rows.where(F.year("bill_date") == SCORE_YEAR)
-    model = _classifier(["method", "instalment_band", "treatment_type"], ["refund", "log_amount"]).fit(train)
+    model = _classifier(["method", "treatment_type"], ["refund", "log_amount", "log_instalments"]).fit(train)
     scored = model.transform(score)
     return scored.select("bill_id", "bill_date", _positive_probability().alias("paid_probability"))
 
@@ -123,27 +134,25 @@ def monthly_branch_revenue(billing: DataFrame, treatments: DataFrame, appointmen
 
 
 def revenue_forecast(billing: DataFrame, treatments: DataFrame, appointments: DataFrame,
-                     doctors: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
+                     doctors: DataFrame, horizon: int = 3) -> DataFrame:
     """Billed revenue forecast per branch for the ``horizon`` months after the data.
 
-    For each department, a least-squares line through its last
-    ``history_months`` monthly totals (months without bills count as 0) is
-    extended forward; forecasts are floored at 0. The sums that define each
-    line are aggregated in Spark, so any number of branches and months fit.
+    For each department, a least-squares line through its monthly totals, from
+    its first month to the last month of the data (months without bills count
+    as 0), is extended forward; forecasts are floored at 0. The sums that define
+    each line are aggregated in Spark, so any number of branches and months fit.
     """
     monthly = monthly_branch_revenue(billing, treatments, appointments, doctors)
     last_month = monthly.agg(F.max("month")).scalar()
-    recent = (monthly.withColumn("last_month", last_month)
-              .withColumn("t", F.months_between(F.col("month"), F.col("last_month")).cast("int"))
-              .where(F.col("t") > -history_months))
-    fit = recent.groupBy("department", "last_month").agg(
-        F.sum("billed").alias("sy"), F.sum(F.col("t") * F.col("billed")).alias("sty"))
-    n = float(history_months)
-    ts = [float(-k) for k in range(history_months)]
-    st, stt = sum(ts), sum(t * t for t in ts)
-    denominator = n * stt - st * st
-    slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(denominator)
-    intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(n)
+    past = (monthly.withColumn("last_month", last_month)
+            .withColumn("t", F.months_between(F.col("month"), F.col("last_month"))))
+    fit = past.groupBy("department", "last_month").agg(
+        F.sum("billed").alias("sy"), F.sum(F.col("t") * F.col("billed")).alias("sty"),
+        (1 - F.min("t")).alias("n"))
+    n = F.col("n")
+    st, stt = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sty") - st * F.col("sy")) / F.nullif(n * stt - st * st, F.lit(0.0))).otherwise(0.0)
+    intercept = (F.col("sy") - slope * st) / n
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     return (fit.select("department", "last_month", slope.alias("slope"), intercept.alias("intercept"), steps)
             .select("department",

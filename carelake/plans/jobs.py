@@ -238,8 +238,11 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each of the five marts."""
-    return reports.mart_row_counts(Layers(spark, folder).gold)
+    """Row count of each of the five stored marts; fails when one is missing."""
+    wh = _warehouse(spark, "mart-sizes")
+    for name, mart in Layers(spark, folder).gold.items():
+        wh.overwrite_replace_schema(mart, "gold", name)
+    return refresh.mart_counts(wh, tolerant=False)
 
 
 # -- profiling ---------------------------------------------------------------------
@@ -247,12 +250,12 @@ def mart_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing table: columns, rows, distinct and repeated rows, NULL cells.
 
-    Logs each table's schema and five sample rows, as a profile should show.
+    Prints each table's schema and five sample rows, as a profile should show.
     """
     bronze = Layers(spark, folder).bronze
     for name, df in bronze.items():
-        log.info("%s schema:\n%s", name, profiling.describe_schema(df))
-        log.info("%s sample rows: %s", name, profiling.preview(df, 5).collect())
+        print(f"{name}\n{profiling.describe_schema(df)}")
+        profiling.preview(df, 5).show(truncate=40)
     return profiling.table_profile(bronze)
 
 
@@ -420,7 +423,12 @@ def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def _landing_file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landing table as a stream of its files, whether it is one file or a folder of them."""
     schema = read_table(spark, folder, name).schema
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(table).isDirectory():
+        return streaming.read_landing_stream(spark, f"{folder}/{name}.parquet", schema)
     return streaming.read_landing_stream(spark, folder, schema, glob=f"{name}.parquet")
 
 
@@ -480,7 +488,8 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellation risk of 2025 appointments, learned from earlier years."""
-    return models.cancellation_risk_model(Layers(spark, folder).silver["appointments"])
+    s = Layers(spark, folder).silver
+    return models.cancellation_risk_model(s["appointments"], s["doctors"])
 
 
 def payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,17 +6,16 @@ reads and writes them directly and nothing depends on a session-local
 catalog: a table written by one session is seen by the next. The tables can
 also be registered in the session catalog as ``<layer>.<name>`` for SQL.
 
-Overwrites are not atomic in plain Parquet: a stopped overwrite leaves the
-folder incomplete until the next write replaces it. Every job in this
-package rewrites whole tables from their inputs, so rerunning a stopped job
-from the start always converges to the same tables. A transactional format
-can be plugged in through ``fmt`` where readers must never see a partial
-table.
+An overwrite is written beside the table and takes its place only when it is
+complete, so a write that fails leaves the old rows readable. The table it
+replaces is kept under ``_replaced`` next to it, to be expired like other
+backups. A transactional format passed as ``fmt`` does its own overwrites.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark import StorageLevel
@@ -59,6 +58,27 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the Parquet table at ``path``; until that is done the old table stays.
+
+    The old table is moved to ``_replaced/<name>-<id>`` in the same parent folder.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    run = f"{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{parent}/_staged/{run}")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    table, old = hadoop_path(path), hadoop_path(f"{parent}/_replaced/{run}")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(table):
+        files.mkdirs(old.getParent())
+        if not files.rename(table, old):
+            raise OSError(f"{path} could not be moved aside")
+    if not files.rename(hadoop_path(f"{parent}/_staged/{run}"), table):
+        raise OSError(f"{path} could not be put in place; its rows are in {parent}/_staged/{run}")
+    spark.catalog.refreshByPath(path)
+
+
 class Warehouse:
     """Bronze, Silver, Gold and monitoring tables under one root folder."""
 
@@ -103,9 +123,11 @@ class Warehouse:
 
     def _write(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
         path = self.path(layer, name)
-        df.write.format(self.fmt).mode(mode).save(path)
         if self.fmt == "parquet" and mode == "overwrite":
+            replace_table(df, path)
             remember_schema(path, df.schema)
+        else:
+            df.write.format(self.fmt).mode(mode).save(path)
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace all rows, refusing a write whose columns differ from the stored ones.
@@ -126,10 +148,13 @@ class Warehouse:
         """Append rows, creating the table on first use; stored rows are kept.
 
         Rows are shaped to the stored schema first, so an append never
-        changes the table's columns.
+        changes the table's columns. Columns that the table lacks are refused.
         """
         stored = self.stored_schema(layer, name)
         if stored is not None:
+            unknown = [c for c in df.columns if c not in stored.names]
+            if unknown:
+                raise SchemaMismatchError(f"{layer}.{name} has no columns {unknown}")
             df = conform_to_schema(df, stored)
         self._write(df, layer, name, "append")
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from carelake.functions import any_failure, dq_percent, matches_label
 from carelake.operators.attribution import appointment_department
+from carelake.sources.storage import replace_table
 from carelake.operators.cleansing import (
     fill_null_defaults,
     require_keys,
@@ -69,7 +70,7 @@ def ingest_stream_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str
 
 def _rewrite(path: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_table(batch, path)
     return write
 
 

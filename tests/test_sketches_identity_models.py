@@ -94,10 +94,10 @@ def test_identity_chain_needs_several_steps(spark):
 def test_models_rank_held_out_year(spark, data_root):
     folder = f"{data_root}/sf0.1"
     s = Layers(spark, folder).silver
-    scored = models.cancellation_risk_model(s["appointments"])
+    scored = models.cancellation_risk_model(s["appointments"], s["doctors"])
     assert scored.count() >= 5000
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
-    labels = models.appointment_features(s["appointments"]).where(F.year("appointment_date") == 2025)
+    labels = models.appointment_features(s["appointments"], s["doctors"]).where(F.year("appointment_date") == 2025)
     truth = labels.groupBy("appointment_id").agg(F.max("label").alias("label"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(
         scored.join(truth, "appointment_id"))

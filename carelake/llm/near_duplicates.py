@@ -100,9 +100,10 @@ class Sketcher:
         spare = 1 + math.ceil(empty + 3 * math.sqrt(empty))
         return apart + 1 + spare, spare
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of a set and the band of each."""
         if not len(hashes):
-            return np.empty(0, np.uint64)
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
         own = int(np.searchsorted(self.bounds, len(hashes), "right")) - 1
         # The low half of a hash is the bit that a shingle flips. The exclusive or of
         # scrambled bit numbers depends on the flipped bits alone: even flips cancel.
@@ -116,7 +117,12 @@ class Sketcher:
             key = _mixed((flipped[cuts[1:]] ^ flipped[cuts[:-1]]) + part * _ODD)
             filled = cuts[1:] > cuts[:-1]
             keys.append(key if n - filled.sum() > spare else key[filled])
-        return np.concatenate(keys)
+        bands = np.arange(own + 1 - len(keys), own + 1)
+        return np.concatenate(keys), np.repeat(bands, [len(k) for k in keys])
+
+
+# A document takes part in a band as the node id * BANDS + band.
+BANDS = 512
 
 
 def _sorted_runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,6 +146,9 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 def candidate_links(docs: DataFrame, id_column: str, text: str, size: int, percent: int) -> DataFrame:
     """(src, dst) between documents that share a key, as stars around the smallest id.
 
+    Both are nodes, id * ``BANDS`` + size band, so that chains of shared passages don't
+    run on from short documents to long ones.
+
     Keys travel in packed arrays, one for each batch of documents and range of keys.
     A batch sends one id per key, so a key of very many documents stays small.
     """
@@ -149,8 +158,9 @@ def candidate_links(docs: DataFrame, id_column: str, text: str, size: int, perce
         shingles, sketch = Shingles(size), Sketcher(percent)
         for batch in batches:
             found = [sketch(shingles(t)) for t in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in found])
-            keys, ids, links = _stars(np.concatenate([np.empty(0, np.uint64), *found]), ids)
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
+            ids = ids * BANDS + np.concatenate([np.empty(0, np.int64), *(bands for _, bands in found)])
+            keys, ids, links = _stars(np.concatenate([np.empty(0, np.uint64), *(k for k, _ in found)]), ids)
             cuts = np.searchsorted(keys, (np.arange(1, ranges) * (2.0 ** 64 / ranges)).astype(np.uint64))
             shares = np.array_split(links, ranges)
             yield pa.RecordBatch.from_pydict({
@@ -234,12 +244,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     similarity of at least ``percent`` / 100; ``component`` is the smallest id
     reachable over links. Documents without words link with nothing. Rows without an id
     are left out, and rows that share an id count as one document that links wherever
-    one of its rows does. Ids are integers.
+    one of its rows does. Ids are integers below 2 ** 54.
     """
     ids = F.col(id_column).cast("bigint").alias("id")
     links = stored(candidate_links(docs, id_column, text, size, percent), "candidate-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    clusters = stored(connected_components(ends, links), "clusters").withColumnRenamed("label", "cluster")
+    clusters = stored(connected_components(ends, links).select(
+        F.shiftright("id", int(math.log2(BANDS))).alias("id"), F.col("label").alias("cluster")), "clusters")
     texts = narrow_join(docs.select(ids, F.col(text).alias("text")), clusters, "id")
     copies = stored(texts.select("id", "cluster", F.md5("text").alias("copy"),
                                  F.octet_length("text").cast("bigint").alias("bytes")), "copies")
@@ -250,9 +261,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
               .select("cluster", F.ceil(F.col("bytes") / (BLOCK_SHINGLES * 6)).alias("blocks")))
     chosen = stored(single.select("cluster", F.col("first").alias("id")).distinct().join(blocks, "cluster"), "compared")
     similar = _compared(narrow_join(docs.select(ids, F.col(text).alias("text")), chosen, "id"), size, percent)
-    equal = (copies.join(single.select("copy", "first"), "copy").where(F.col("id") != F.col("first"))
+    equal = (copies.join(single.select("cluster", "copy", "first"), ["cluster", "copy"])
+             .where(F.col("id") != F.col("first"))
              .select(F.col("id").alias("src"), F.col("first").alias("dst")))
-    return connected_components(ends, stored(similar.union(equal), "links")).withColumnRenamed("label", "component")
+    return (connected_components(clusters.select("id").distinct(), stored(similar.union(equal), "links"))
+            .withColumnRenamed("label", "component"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",

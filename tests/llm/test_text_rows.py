@@ -116,7 +116,7 @@ def test_small_sets_never_miss_a_key():
             one, other = pool[rng.random(len(pool)) > 0.08], pool[rng.random(len(pool)) > 0.08]
             both = len(np.intersect1d(one, other))
             if both and 100 * both >= percent * (len(one) + len(other) - both):
-                assert np.intersect1d(sketch(one), sketch(other)).size
+                assert np.intersect1d(sketch(one)[0], sketch(other)[0]).size
 
 
 def test_clusters_cut_into_blocks_keep_their_links(docs, monkeypatch):

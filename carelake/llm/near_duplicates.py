@@ -3,9 +3,9 @@
 A document is its set of hashed word shingles. The hash range is cut into parts
 and every part of a set is condensed into a parity sketch: each shingle flips one
 bit, so two sketches differ in at most as many bits as the sets differ in
-shingles. If two sets are similar enough, they differ in fewer shingles than there
-are parts, and at least one part agrees. Documents of one size band that share the
-sketch of a part are therefore the only ones that need a comparison.
+shingles. If two sets are similar enough, they differ in less than half as many shingles
+as there are parts, and most parts agree. Documents of one size band that share the
+sketches of enough parts with others are therefore the only ones that need a comparison.
 
 Candidates are never written out as pairs. Documents sharing a sketch are linked
 to the smallest id among them, which keeps them together in a cluster, and each
@@ -17,7 +17,6 @@ in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -85,44 +84,38 @@ class Sketcher:
     def __init__(self, percent: int):
         self.percent, self.bounds = percent, size_bands(1 << 40, percent)
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """Number of parts, and how many of them may be empty without consequence.
+    def __call__(self, hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """For each band of a set: the band, how many keys a similar set shares at least, and the keys.
 
-        Similar sets of the band differ in at most ``apart`` shingles. With one part
-        more they agree in a part, but it might be empty in both. Each spare part adds
-        one agreement, so a set with no more empty parts than spare ones also
-        shares a part that is filled.
+        Similar sets of a band differ in at most ``apart`` shingles and thus in as many parts.
+        With twice as many parts and one, they agree in more than half of them. Parts
+        that are empty in both agree too but say nothing, so they have no key and are
+        not counted, except in a set with so few filled parts that nothing would be left.
         """
-        apart = (100 - self.percent) * 2 * (self.bounds[band + 2] - 1) // (100 + self.percent)
-        if not apart:
-            return 1, 0
-        empty = (apart + 1) * math.exp(-self.bounds[band] / (apart + 1))
-        spare = 1 + math.ceil(empty + 3 * math.sqrt(empty))
-        return apart + 1 + spare, spare
-
-    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of a set and the band of each."""
         if not len(hashes):
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
+            return []
         own = int(np.searchsorted(self.bounds, len(hashes), "right")) - 1
         # The low half of a hash is the bit that a shingle flips. The exclusive or of
         # scrambled bit numbers depends on the flipped bits alone: even flips cancel.
         flipped = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(_mixed(hashes & _LOW))])
-        keys = []
+        found = []
         for band in range(max(0, own - 1), own + 1):
-            n, spare = self.parts(band)
+            apart = (100 - self.percent) * 2 * (self.bounds[band + 2] - 1) // (100 + self.percent)
+            n = 2 * apart + 1
             edges = (np.arange(1, n) * (2.0 ** 64 / n)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
             part = np.arange(n, dtype=np.uint64) + np.uint64((band + 1) << 40)
-            key = _mixed((flipped[cuts[1:]] ^ flipped[cuts[:-1]]) + part * _ODD)
+            keys = _mixed((flipped[cuts[1:]] ^ flipped[cuts[:-1]]) + part * _ODD)
             filled = cuts[1:] > cuts[:-1]
-            keys.append(key if n - filled.sum() > spare else key[filled])
-        bands = np.arange(own + 1 - len(keys), own + 1)
-        return np.concatenate(keys), np.repeat(bands, [len(k) for k in keys])
+            shared = int(filled.sum()) - apart
+            found.append((band, shared, keys[filled]) if shared > 0 else (band, 1, keys))
+        return found
 
 
 # A document takes part in a band as the node id * BANDS + band.
-BANDS = 512
+BAND_BITS = 9
+BANDS = 1 << BAND_BITS
+NO_NODE = -1  # would be the last band of a document, which no set is large enough for
 
 
 def _sorted_runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,40 +136,99 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys[hubs], ids[hubs], np.unique(links, axis=0) if len(links) else links
 
 
-def candidate_links(docs: DataFrame, id_column: str, text: str, size: int, percent: int) -> DataFrame:
-    """(src, dst) between documents that share a key, as stars around the smallest id.
+def _key_ranges(docs: DataFrame) -> int:
+    """Number of tasks' worth of keys; grows with the partitions set for the corpus."""
+    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Both are nodes, id * ``BANDS`` + size band, so that chains of shared passages don't
-    run on from short documents to long ones.
 
-    Keys travel in packed arrays, one for each batch of documents and range of keys.
-    A batch sends one id per key, so a key of very many documents stays small.
+def _range_edges(ranges: int) -> np.ndarray:
+    return (np.arange(1, ranges) * (2.0 ** 64 / ranges)).astype(np.uint64)
+
+
+def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, bands) of the documents of (id, text) that share enough keys with others to be similar to one.
+
+    A passage that many documents contain gives each of them a few shared keys. Similar
+    documents share many more, so that counting them leaves out most of the others.
+
+    Keys travel in packed arrays, one for each batch of documents and range of keys, cut to
+    32 bits: a chance match can only keep a document too many. A key that several documents of a
+    batch hold is counted there and sent once, without a document.
+    """
+    ranges = _key_ranges(docs)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, sketch, edges = Shingles(size), Sketcher(percent), _range_edges(ranges)
+        for batch in batches:
+            found = [(i * BANDS + band, needed, keys) for i, text in zip(*(c.to_pylist() for c in batch.columns))
+                     for band, needed, keys in sketch(shingles(text))]
+            sizes = [len(keys) for _, _, keys in found]
+            places = np.repeat(np.arange(len(found)), sizes)
+            nodes = np.array([node for node, _, _ in found], np.int64)
+            keys = np.concatenate([np.empty(0, np.uint64), *(keys for _, _, keys in found)])
+            several, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+            single = count[place] == 1
+            counted = np.stack([nodes, np.bincount(places[~single], minlength=len(found)),
+                                np.array([needed for _, needed, _ in found], np.int64)], axis=1)
+            several = several[count > 1]
+            keys = np.concatenate([keys[single], several])
+            nodes = np.concatenate([nodes[places[single]], np.full(len(several), NO_NODE)])
+            part = np.searchsorted(edges, keys, "right")
+            order = np.argsort(part, kind="stable")  # keys of a document stay together, which compresses well
+            cuts = np.searchsorted(part[order], np.arange(1, ranges))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(range(ranges), pa.int32()),
+                "keys": pa.array([x.tobytes() for x in np.split(keys[order].astype(np.uint32), cuts)], pa.binary()),
+                "nodes": pa.array([x.tobytes() for x in np.split(nodes[order], cuts)], pa.binary()),
+                "counted": pa.array([x.tobytes() for x in np.array_split(counted, ranges)], pa.binary())})
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, nodes, counted = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+                                for name, kind in (("keys", np.uint32), ("nodes", np.int64), ("counted", np.int64)))
+        _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+        found, shared = np.unique(nodes[(count[place] > 1) & (nodes != NO_NODE)], return_counts=True)
+        counted = counted.reshape(-1, 3)
+        return pa.table({"node": np.concatenate([counted[:, 0], found]), "shared": np.concatenate([counted[:, 1], shared]),
+                         "needed": pa.array([*counted[:, 2].tolist(), *[None] * len(found)], pa.int64())})
+
+    packed = docs.mapInArrow(pack, "part int, keys binary, nodes binary, counted binary")
+    counts = packed.groupBy("part").applyInArrow(meet, "node bigint, shared bigint, needed bigint")
+    return (counts.groupBy("node").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
+            .where(F.col("shared") >= F.col("needed"))
+            .groupBy(F.shiftright("node", BAND_BITS).alias("id"))
+            .agg(F.collect_set(F.pmod("node", F.lit(BANDS)).cast("int")).alias("bands")))
+
+
+def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) between documents of (id, text, bands) that share a key, as stars around the smallest id.
+
+    Both are nodes, id * ``BANDS`` + size band, so that chains of shared passages don't
+    run on from short documents to long ones. A batch sends one id per key, so a key of
+    very many documents stays small.
     """
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _key_ranges(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, sketch = Shingles(size), Sketcher(percent)
+        shingles, sketch, edges = Shingles(size), Sketcher(percent), _range_edges(ranges)
         for batch in batches:
-            found = [sketch(shingles(t)) for t in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
-            ids = ids * BANDS + np.concatenate([np.empty(0, np.int64), *(bands for _, bands in found)])
-            keys, ids, links = _stars(np.concatenate([np.empty(0, np.uint64), *(k for k, _ in found)]), ids)
-            cuts = np.searchsorted(keys, (np.arange(1, ranges) * (2.0 ** 64 / ranges)).astype(np.uint64))
-            shares = np.array_split(links, ranges)
+            found = [(i * BANDS + band, keys) for i, text, bands in zip(*(c.to_pylist() for c in batch.columns))
+                     for band, _, keys in sketch(shingles(text)) if band in bands]
+            nodes = np.repeat(np.array([node for node, _ in found], np.int64), [len(keys) for _, keys in found])
+            keys, nodes, links = _stars(np.concatenate([np.empty(0, np.uint64), *(keys for _, keys in found)]), nodes)
+            cuts = np.searchsorted(keys, edges)
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(range(ranges), pa.int32()),
                 "keys": pa.array([x.tobytes() for x in np.split(keys, cuts)], pa.binary()),
-                "ids": pa.array([x.tobytes() for x in np.split(ids, cuts)], pa.binary()),
-                "links": pa.array([x.tobytes() for x in shares], pa.binary())})
+                "nodes": pa.array([x.tobytes() for x in np.split(nodes, cuts)], pa.binary()),
+                "links": pa.array([x.tobytes() for x in np.array_split(links, ranges)], pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, ids, links = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-                            for name, kind in (("keys", np.uint64), ("ids", np.int64), ("links", np.int64)))
-        found = np.unique(np.concatenate([links.reshape(-1, 2), _stars(keys, ids)[2].reshape(-1, 2)]), axis=0)
+        keys, nodes, links = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+                              for name, kind in (("keys", np.uint64), ("nodes", np.int64), ("links", np.int64)))
+        found = np.unique(np.concatenate([links.reshape(-1, 2), _stars(keys, nodes)[2].reshape(-1, 2)]), axis=0)
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
 
-    rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint"), text)
-    packed = rows.mapInArrow(pack, "part int, keys binary, ids binary, links binary")
+    packed = docs.select("id", "text", "bands").mapInArrow(pack, "part int, keys binary, nodes binary, links binary")
     return packed.groupBy("part").applyInArrow(meet, "src bigint, dst bigint")
 
 
@@ -246,12 +298,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     are left out, and rows that share an id count as one document that links wherever
     one of its rows does. Ids are integers below 2 ** 54.
     """
-    ids = F.col(id_column).cast("bigint").alias("id")
-    links = stored(candidate_links(docs, id_column, text, size, percent), "candidate-links")
+    rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
+    partners = stored(documents_with_partners(rows, size, percent), "partners")
+    links = stored(candidate_links(narrow_join(rows, partners, "id"), size, percent), "candidate-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     clusters = stored(connected_components(ends, links).select(
-        F.shiftright("id", int(math.log2(BANDS))).alias("id"), F.col("label").alias("cluster")), "clusters")
-    texts = narrow_join(docs.select(ids, F.col(text).alias("text")), clusters, "id")
+        F.shiftright("id", BAND_BITS).alias("id"), F.col("label").alias("cluster")), "clusters")
+    texts = narrow_join(rows, clusters, "id")
     copies = stored(texts.select("id", "cluster", F.md5("text").alias("copy"),
                                  F.octet_length("text").cast("bigint").alias("bytes")), "copies")
     # Equal texts are compared once, under their smallest id.
@@ -260,7 +313,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
               .where(F.col("n") > 1)
               .select("cluster", F.ceil(F.col("bytes") / (BLOCK_SHINGLES * 6)).alias("blocks")))
     chosen = stored(single.select("cluster", F.col("first").alias("id")).distinct().join(blocks, "cluster"), "compared")
-    similar = _compared(narrow_join(docs.select(ids, F.col(text).alias("text")), chosen, "id"), size, percent)
+    similar = _compared(narrow_join(rows, chosen, "id"), size, percent)
     equal = (copies.join(single.select("cluster", "copy", "first"), ["cluster", "copy"])
              .where(F.col("id") != F.col("first"))
              .select(F.col("id").alias("src"), F.col("first").alias("dst")))

@@ -106,17 +106,20 @@ def test_near_duplicate_groups(docs, size, percent):
     assert [counts[i][0] for i in range(len(sets))] == [len(s) for s in sets]
 
 
-def test_small_sets_never_miss_a_key():
-    """Similar sets share a join key even where few shingles leave parts empty."""
+def test_similar_sets_share_as_many_keys_as_they_must():
+    """The number of shared keys holds for both sets, even where few shingles leave parts empty."""
     rng = np.random.default_rng(1)
     for percent in (50, 80, 90):
         sketch = near_duplicates.Sketcher(percent)
         for _ in range(3000):
-            pool = np.unique(rng.integers(0, 2 ** 63, rng.integers(2, 60)).astype(np.uint64))
+            pool = np.unique(rng.integers(0, 2 ** 63, rng.integers(2, rng.choice([8, 60, 600]))).astype(np.uint64))
             one, other = pool[rng.random(len(pool)) > 0.08], pool[rng.random(len(pool)) > 0.08]
             both = len(np.intersect1d(one, other))
             if both and 100 * both >= percent * (len(one) + len(other) - both):
-                assert np.intersect1d(sketch(one)[0], sketch(other)[0]).size
+                bands = {band: (needed, keys) for band, needed, keys in sketch(one)}
+                common = [(max(needed, bands[band][0]), np.intersect1d(keys, bands[band][1]).size)
+                          for band, needed, keys in sketch(other) if band in bands]
+                assert common and all(shared >= needed >= 1 for needed, shared in common)
 
 
 def test_clusters_cut_into_blocks_keep_their_links(docs, monkeypatch):

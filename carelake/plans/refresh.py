@@ -164,9 +164,10 @@ def full_refresh(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
                  fmt: str = "parquet") -> DataFrame:
     """Ingest, cleanse, build marts and audit, in order; returns the audit rows.
 
-    A failing stage raises before the audit runs.
+    The profile of each Bronze table is logged. A failing stage raises before the audit runs.
     """
-    bronze_ingest(spark, landing_folder, warehouse, fmt=fmt)
+    for row in bronze_ingest(spark, landing_folder, warehouse, fmt=fmt).collect():  # one row per dataset
+        log.info("bronze %s: %d rows, %d repeated, %d NULL cells", *row)
     silver_refresh(warehouse)
     gold_refresh(warehouse)
     return audit_run(spark, landing_folder, warehouse, run_id, run_timestamp, fmt=fmt)

@@ -46,19 +46,21 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for tables, stream checkpoints and lineage checkpoints.
 
     A cluster names a folder every executor can reach in
-    ``spark.checkpoint.dir``; that setting is always used when present. Only
-    when it is unset, as in a local test session, a fresh local folder is
-    created and used instead. Either way the folder is also made the
-    SparkContext checkpoint directory, so ``DataFrame.checkpoint`` writes
-    there.
+    ``spark.checkpoint.dir``, or sets one as the SparkContext's checkpoint
+    directory. Without either, a local session gets a fresh local folder, and any
+    other raises ValueError, as its executors would not see each other's files.
+    The folder is also made the SparkContext checkpoint directory, so
+    ``DataFrame.checkpoint`` writes there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir())
     if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="carelake-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from unittest.mock import MagicMock
 
 import pytest
 
 from carelake.plans import refresh
+from carelake.session import shared_root
 from carelake.sources.datasets import AUDIT_TABLE
 from carelake.sources.storage import SchemaMismatchError, Warehouse, conform_to_schema
 
@@ -60,9 +63,11 @@ def test_catalog_registration(spark, scratch):
     assert wh.sql("SELECT count(*) AS n FROM gold.numbers", {"gold": ["numbers"]}).first()["n"] == 3
 
 
-def test_refresh_twice_and_audit_twice(spark, small, scratch):
+def test_refresh_twice_and_audit_twice(spark, small, scratch, caplog):
     wh = Warehouse(spark, scratch)
-    first = refresh.full_refresh(spark, small, wh, "run-1", dt.datetime(2026, 1, 1, 6, 0))
+    with caplog.at_level(logging.INFO, refresh.__name__):
+        first = refresh.full_refresh(spark, small, wh, "run-1", dt.datetime(2026, 1, 1, 6, 0))
+    assert sum("NULL cells" in message for message in caplog.messages) == 5
     tables_once = sorted(tuple(r) for r in refresh.stored_tables(wh).collect())
     second = refresh.full_refresh(spark.newSession(), small, Warehouse(spark.newSession(), scratch),
                                   "run-2", dt.datetime(2026, 1, 2, 6, 0))
@@ -106,3 +111,15 @@ def test_missing_mart_counts_zero_and_does_not_fail(spark, small, scratch):
     assert all(r["gold_record_count"] == 0 for r in rows.values())
     assert rows["patients"]["pipeline_status"] == "SUCCESS"
     assert rows["patients"]["silver_record_count"] > 0
+
+
+def test_working_folder_outside_local_mode():
+    """Without a shared folder a cluster session is refused; one set on the context is used."""
+    spark = MagicMock()
+    context = spark.sparkContext
+    spark.conf.get.return_value = context.getConf().get.return_value = context.getCheckpointDir.return_value = None
+    context.master = "yarn"
+    with pytest.raises(ValueError):
+        shared_root(spark)
+    context.getCheckpointDir.return_value = "hdfs://store/work"
+    assert shared_root(spark) == "hdfs://store/work"

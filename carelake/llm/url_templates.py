@@ -1,10 +1,10 @@
 """URL verdicts from rules and, where no rule fits, from path templates learned per host.
 
 Pages that a rule decides serve as labelled examples. For every host the path segments
-form a tree. Segments that vary (numbers, or too many different values in one place)
-become ``*``, and so do branches whose share of blocked pages does not differ clearly
-from that of their parent. Each remaining template blocks its pages if the share of blocked
-examples, smoothed towards the overall share, is high.
+form a tree. Segments with digits become ``*``, and so do branches whose share of blocked
+pages does not differ clearly from that of their parent, however many there are. Each
+remaining template blocks its pages if the share of blocked examples, smoothed towards
+the overall share, is high.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from carelake.llm.tables import read_table, stored
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 DEPTH = 4             # segments told apart; all deeper ones belong to the template
-MAX_CHILDREN = 50     # different values in one place from which on a segment counts as variable
 CLEAR_DIFFERENCE = 3  # standard errors between a branch and its parent
 PRIOR_PAGES = 5       # weight of the overall share, in pages
 BLOCK_SHARE = 0.8
@@ -51,12 +50,12 @@ def _templates(shapes: DataFrame) -> DataFrame:
         branches = (current.where(segment.isNotNull() & (segment != "*"))
                     .groupBy("host", "template", segment.alias("segment")).agg(*counts))
         parents = branches.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
         share = F.col("all_blocked") / F.col("all_labelled")
         apart = F.abs(F.col("blocked") / F.col("labelled") - share)
         clear = apart > CLEAR_DIFFERENCE * F.sqrt(share * (1 - share) / F.col("labelled"))
         own = (branches.join(parents, ["host", "template"])
-               .where((F.col("children") <= MAX_CHILDREN) & (F.col("labelled") > 0)).where(clear)
+               .where(F.col("labelled") > 0).where(clear)
                .select("host", "template", "segment", F.lit(True).alias("own")))
         current = (current.withColumn("segment", segment).join(own, ["host", "template", "segment"], "left")
                    .withColumn("template", F.concat("template", F.when(F.col("segment").isNull(), "").when(

@@ -259,6 +259,14 @@ def test_learned_templates_block_what_looks_like_blocked_pages(spark):
     assert rest and all((v == "block") == path.startswith("/spam") for path, v in rest)
 
 
+def test_hosts_with_many_sections_keep_templates_apart(spark):
+    sections = ["de"] * 1000 + ["fr"] * 50 + ["en"] * 20 + [chr(97 + i % 26) * (3 + i // 26) for i in range(80)]
+    urls = [f"x://big.com/{s}/{i}" for i, s in enumerate(sections)] + [f"x://other.com/fr/{i}" for i in range(1000)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
+    rest = url_templates.judge_urls(pages, url_templates.RULES).where("rule IS NULL").select("verdict").collect()
+    assert len(rest) == 100 and {r["verdict"] for r in rest} == {"allow"}
+
+
 def test_preferences(spark):
     turns = [("a", True, 0, "user", "hi"), ("a", True, 1, "assistant", "yes"), ("a", False, 0, "user", "hi"),
              ("a", False, 1, "assistant", "no"), ("b", True, 0, None, None), ("c", False, 0, "user", "q"),

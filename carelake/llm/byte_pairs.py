@@ -50,6 +50,8 @@ class BytePairs:
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pieces = regex.compile(PIECES)
+        # A space inside a run of white space (Unicode's too) that no word begins with: words reach over it.
+        self.inner_space = regex.compile(r"\s (?![^\s<])")
         to_byte = {letter: chr(byte) for byte, letter in enumerate(byte_letters())}
         ids = {"".join(map(to_byte.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
         self.size = {i: len(token) for token, i in ids.items()}
@@ -143,10 +145,10 @@ class BytePairs:
         """Token ids of a text; strings of special tokens become those tokens."""
         if not text:
             return np.empty(0, np.uint32)
-        if "  " in text:  # runs of spaces are split by what follows them
+        if self.inner_space.search(text):
             return np.frombuffer(self._encode_chunk(text), np.uint32)
         first, *others = text.split(" ")
-        # A word never reaches over a single space, so texts are looked up space by space.
+        # Every space begins a word here, so texts are looked up space by space.
         return np.frombuffer(b"".join(map(self.chunk_ids.__getitem__, [first, *map(" ".__add__, others)])), np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -151,6 +151,16 @@ def test_encoding_and_decoding(docs, empty, tokenizers):
     assert byte_pairs.encode_texts(empty, vocabulary).count() == 0
 
 
+def test_encoding_of_mixed_white_space(tokenizers):
+    coder = byte_pairs.BytePairs(byte_pairs.vocabulary_text("byte_bpe_50k.json"))
+    assert coder.encode("a \u00a0 \u00a0 b").tolist() == [64, 11504, 275]
+    rng = random.Random(4)
+    parts = [" ", " ", " ", "\u00a0", "\n", "\t", "\u2003", "\u3000", "\x1c", "\x85", "a", "b7", ".", "<", "'s", "<|endoftext|>"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert coder.encode(text).tolist() == tokenizers["byte_bpe_50k.json"].encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_counts(docs, tokenizers):
     found = _by_id(token_counts.count_tokens(docs, byte_pairs.vocabulary_text("word_bpe_49k.json"), name="n_words"), "n_words")
     for i, text in enumerate(_texts()):

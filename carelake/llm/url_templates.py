@@ -1,14 +1,17 @@
 """URL verdicts from rules and, where no rule fits, from path templates learned per host.
 
 Pages that a rule decides serve as labelled examples. For every host the path segments
-form a tree. Segments with digits become ``*``, and so do branches whose share of blocked
-pages does not differ clearly from that of their parent, however many there are. Each
+form a tree. Branches whose share of blocked pages does not differ clearly from that of
+their parent become ``*``, however many there are and however deep they lie. Each
 remaining template blocks its pages if the share of blocked examples, smoothed towards
 the overall share, is high.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,6 @@ from carelake.llm.tables import read_table, stored
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-DEPTH = 4             # segments told apart; all deeper ones belong to the template
 CLEAR_DIFFERENCE = 3  # standard errors between a branch and its parent
 PRIOR_PAGES = 5       # weight of the overall share, in pages
 BLOCK_SHARE = 0.8
@@ -42,27 +44,33 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """``shapes`` (host, shape, pages, labelled, blocked) with the template of each shape."""
-    current = shapes.withColumn("template", F.lit("").cast("string"))
-    for level in range(DEPTH):
-        segment = F.get("shape", F.lit(level))
-        counts = [F.sum(name).alias(name) for name in ("labelled", "blocked")]
-        branches = (current.where(segment.isNotNull() & (segment != "*"))
-                    .groupBy("host", "template", segment.alias("segment")).agg(*counts))
-        parents = branches.groupBy("host", "template").agg(
-            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-        share = F.col("all_blocked") / F.col("all_labelled")
-        apart = F.abs(F.col("blocked") / F.col("labelled") - share)
-        clear = apart > CLEAR_DIFFERENCE * F.sqrt(share * (1 - share) / F.col("labelled"))
-        own = (branches.join(parents, ["host", "template"])
-               .where(F.col("labelled") > 0).where(clear)
-               .select("host", "template", "segment", F.lit(True).alias("own")))
-        current = (current.withColumn("segment", segment).join(own, ["host", "template", "segment"], "left")
-                   .withColumn("template", F.concat("template", F.when(F.col("segment").isNull(), "").when(
-                       F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")))
-                   .drop("segment", "own"))
-        current = stored(current, "url-templates")
-    return current
+    """``shapes`` (host, shape, labelled, blocked) with the template of each shape.
+
+    Goes down one segment at a time. Below a template whose examples all have the same
+    verdict, or that has none, no branch can differ, so its paths are finished at once.
+    """
+    current = shapes.withColumn("template", F.lit(""))
+    finished = []
+    for level in count():
+        current = current.withColumn("segment", F.get("shape", F.lit(level)))
+        branches = (current.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment")
+                    .agg(F.sum("labelled").alias("examples"), F.sum("blocked").alias("bad")))
+        mixed = (branches.groupBy("host", "template").agg(F.sum("examples").alias("all"), F.sum("bad").alias("all_bad"))
+                 .where((F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all")))
+                 .select("host", "template", (F.col("all_bad") / F.col("all")).alias("share")))
+        # Both sides of the comparison are multiplied by the number of examples, which can be 0.
+        apart = F.abs(F.col("bad") - F.col("share") * F.col("examples"))
+        clear = apart > CLEAR_DIFFERENCE * F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("examples"))
+        steps = branches.join(mixed, ["host", "template"]).select("host", "template", "segment", clear.alias("own"))
+        step = (F.when(F.col("own"), F.concat(F.lit("/"), F.replace("segment", F.lit("*"), F.lit("%2A"))))
+                .when(~F.col("own"), "/*").otherwise(F.repeat(F.lit("/*"), F.size("shape") - level)))
+        current = stored(current.join(steps, ["host", "template", "segment"], "left").select(
+            *shapes.columns, F.concat("template", step).alias("template"),
+            (F.col("own").isNotNull() & (F.size("shape") > level + 1)).alias("deeper")), "url-templates")
+        finished.append(current.where(~F.col("deeper")).drop("deeper"))
+        current = current.where("deeper").drop("deeper")
+        if current.isEmpty():
+            return reduce(DataFrame.union, finished)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
@@ -72,10 +80,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     near it, gets the verdict of the overall share of blocked examples.
     """
     host, path = split_url(F.col(url))
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH)
     shaped = (pages.withColumns({"host": host, "path": path})
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("_shape", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))))
+              .withColumn("_shape", F.filter(F.split("path", "/"), lambda s: s != "")))
     verdicts = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()],
                           F.lit(None).cast("string"))
     shapes = stored(shaped.groupBy("host", F.col("_shape").alias("shape")).agg(

@@ -277,6 +277,17 @@ def test_hosts_with_many_sections_keep_templates_apart(spark):
     assert len(rest) == 100 and {r["verdict"] for r in rest} == {"allow"}
 
 
+def test_templates_follow_deep_paths_and_segments_with_digits(spark):
+    urls = [f"x://{host}/{'bad' if i % 2 else 'good'}{digit}/{'old' if i % 8 < 6 else 'new'}/{i}"
+            for host, digit in (("deep.test/a/b/c/d/e", ""), ("digits.test", "24")) for i in range(400)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
+    rules = {f"{start}/{kind}{digit}/old": verdict for start, digit in (("deep.test/a/b/c/d/e", ""), ("digits.test", "24"))
+             for kind, verdict in (("bad", "block"), ("good", "allow"))}
+    rest = url_templates.judge_urls(pages, rules).where("rule IS NULL").select("path", "verdict", "template").collect()
+    assert len(rest) == 200 and all((r["verdict"] == "block") == ("/bad" in r["path"]) for r in rest)
+    assert {r["template"] for r in rest} == {"/*/*/*/*/*/bad/*/*", "/*/*/*/*/*/good/*/*", "/bad24/*/*", "/good24/*/*"}
+
+
 def test_preferences(spark):
     turns = [("a", True, 0, "user", "hi"), ("a", True, 1, "assistant", "yes"), ("a", False, 0, "user", "hi"),
              ("a", False, 1, "assistant", "no"), ("b", True, 0, None, None), ("c", False, 0, "user", "q"),

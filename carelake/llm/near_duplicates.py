@@ -323,10 +323,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                          size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those whose group holds a document of smaller id."""
-    groups = near_duplicate_groups(docs, id_column, text, size, percent)
-    later = stored(groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_column)), "duplicates")
-    return narrow_join(docs, later, id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group: one of smallest id, or without an id if none has one.
+
+    Rows are compared one by one, also those that share an id or have none. Their
+    numbers are stored first, as they could change when rows are read again.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = stored(near_duplicate_groups(rows, "_row", text, size, percent).withColumnRenamed("id", "_row"), "groups")
+    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("_row"))
+    first = (narrow_join(rows.select("_row", id_column), groups, "_row")
+             .groupBy("component").agg(F.min_by("_row", order).alias("_row")))
+    others = stored(groups.select("_row").join(first.select("_row"), "_row", "left_anti"), "duplicates")
+    return narrow_join(rows, others, "_row", "left_anti").select(docs.columns)
 
 
 def count_shingles(docs: DataFrame, text: str, size: int, name: str) -> DataFrame:

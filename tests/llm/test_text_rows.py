@@ -134,6 +134,13 @@ def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other, third = (" ".join(f"{start}{i}" for i in range(30)) for start in "abc")
+    rows = [(9, one), (7, one), (7, one), (None, one + " more"), (None, other), (None, other), (8, third)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(7, one), (None, other), (8, third)]
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     from tokenizers import Tokenizer

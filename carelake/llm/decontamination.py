@@ -11,7 +11,6 @@ matches as a whole. Missing texts have no words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import computed_once, read_table
-from carelake.llm.words import plain_words
+from carelake.llm.words import PLAIN_WORD, plain_words
 
 WINDOW = 10
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 # Words of benchmark items that one automaton may hold; larger benchmarks are
 # matched in several blocks, each against all documents.
@@ -210,7 +208,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", max
         rows = []
         for content, spans in zip(texts.to_pylist(), leaks.to_pylist()):
             if content is not None:
-                places = [m.span() for m in WORD.finditer(content)]
+                places = [m.span() for m in PLAIN_WORD.finditer(content)]
                 kept, at = [], 0
                 for span in spans:
                     kept.append(content[at:places[span["first"]][0]])
@@ -219,11 +217,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", max
             rows.append(content)
         return pa.array(rows, pa.string())
 
-    found = match_benchmark(docs, benchmark, text, window=window, name="_leaks")
-    kept = found.where(100 * matched_words(F.col("_leaks")["spans"]) <= max_percent * F.col("_leaks")["n_words"])
-    marked = kept.withColumn("_cuts", F.filter(F.col("_leaks")["spans"], lambda s: s["after"] - s["first"] > max_words))
-    shorter = cut(F.when(F.size("_cuts") > 0, F.col(text)), F.col("_cuts"))  # only texts to be cut leave the JVM
-    return marked.withColumn(text, F.coalesce(shorter, F.col(text))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = match_benchmark(rows, benchmark, window=window)
+    kept = found.where(100 * matched_words(F.col("leaks")["spans"]) <= max_percent * F.col("leaks")["n_words"])
+    marked = kept.withColumn("cuts", F.filter(F.col("leaks")["spans"], lambda s: s["after"] - s["first"] > max_words))
+    shorter = cut(F.when(F.size("cuts") > 0, F.col("text")), F.col("cuts"))  # only texts to be cut leave the JVM
+    return marked.withColumn("text", F.coalesce(shorter, F.col("text"))).select(
+        *[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ more, so a table of 256 bytes decides exactly which characters make a word.
 
 from __future__ import annotations
 
+import re
+from sys import getsizeof
+
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 LOWERED = bytes.maketrans(UPPER, LOWER)
 _NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -22,25 +25,35 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_ALPHANUMERIC).split()
 
 
+# One word of ``plain_words``, in a text as it is written.
+PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
 class Memo(dict):
     """A dictionary that fills itself from a function and forgets what was not used lately.
 
     Natural text repeats its words, so most lookups are plain dictionary reads. At
-    ``limit`` entries a new generation begins; an entry of the last one is taken over
-    when it is used again. At most two generations are held, so that the memory of a
-    long-lived worker stays constant.
+    ``limit`` bytes a new generation begins; an entry of the last one is taken over
+    when it is used again. At most two generations are held and very long entries are
+    not kept, so that the memory of a long-lived worker stays constant.
     """
 
-    def __init__(self, make, limit: int = 300_000):
+    ENTRY_BYTES = 100  # what a dictionary needs for an entry besides key and value
+
+    def __init__(self, make, limit: int = 40 << 20):
         super().__init__()
-        self.make, self.limit, self.last = make, limit, {}
+        self.make, self.limit, self.used, self.last = make, limit, 0, {}
 
     def __missing__(self, key):
         value = self.last.get(key)
         if value is None:
             value = self.make(key)
-        if len(self) >= self.limit:
-            self.last = self.copy()
+        size = getsizeof(key) + getsizeof(value) + self.ENTRY_BYTES
+        if size > self.limit // 1000:
+            return value
+        self.used += size
+        if self.used > self.limit:
+            self.last, self.used = self.copy(), size
             self.clear()
         self[key] = value
         return value

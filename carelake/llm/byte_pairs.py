@@ -16,6 +16,7 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,16 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class BytePairs:
-    """Encoder and decoder of one byte-level vocabulary file (its JSON text)."""
+def _tokens(content: dict) -> tuple[dict[str, int], dict[str, int]]:
+    """Ids of the tokens of a vocabulary file, one letter for each byte, and ids of its special tokens."""
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    to_byte = {letter: chr(byte) for byte, letter in enumerate(byte_letters())}
+    return {"".join(map(to_byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items()
+            if token not in special}, special
+
+
+class BytePairEncoder:
+    """Encoder for one byte-level vocabulary file (its JSON text)."""
 
     def __init__(self, vocabulary: str):
         import ahocorasick
@@ -46,19 +55,19 @@ class BytePairs:
 
         content = json.loads(vocabulary)
         model = content["model"]
-        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        ids, special = _tokens(content)
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pieces = regex.compile(PIECES)
         # A space inside a run of white space (Unicode's too) that no word begins with: words reach over it.
         self.inner_space = regex.compile(r"\s (?![^\s<])")
         to_byte = {letter: chr(byte) for byte, letter in enumerate(byte_letters())}
-        ids = {"".join(map(to_byte.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
         self.size = {i: len(token) for token, i in ids.items()}
         self.longest = ahocorasick.Automaton()
         for token, i in ids.items():
             self.longest.add_word(token, i)
         self.longest.make_automaton()
+        self.reach = max(map(len, ids))
         self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None)
                         for t, i in ids.items()}
         self.rank: dict[tuple[int, int], int] = {}
@@ -70,16 +79,10 @@ class BytePairs:
             self.rank[pair] = rank
             self.halves.setdefault(ids[left + right], (*pair, rank))
 
-        pieces = {i: token.encode("latin-1") for token, i in ids.items()}
-        pieces |= {i: token.encode() for token, i in special.items()}
-        table = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self.buffer = np.frombuffer(b"".join(table), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in table])])
-
         # Vocabulary entries that merging reaches, so that their text is that one token.
         self.whole = {token: array("I", [i]).tobytes() for token, i in ids.items() if len(token) == 1 or i in self.halves
                       and self._compatible(self.halves[i][:2]) is False}
-        self.compatible = Memo(self._compatible, 2_000_000)
+        self.compatible = Memo(self._compatible)
         self.piece_ids = Memo(self._encode_piece)
         self.chunk_ids = Memo(self._encode_chunk)
 
@@ -119,7 +122,8 @@ class BytePairs:
         size, shorter, compatible = self.size, self.shorter, self.compatible
         closed: set[int] = set()
         done: list[int] = []
-        place, token = 0, next(matches(letters))[1]
+        reach = self.reach  # the automaton copies what it searches, so it gets no more than a token can need
+        place, token = 0, next(matches(letters[:reach]))[1]
         while True:
             if token is None:  # nothing fits here: go back one token and shorten it
                 closed.add(place)
@@ -130,7 +134,7 @@ class BytePairs:
                 place += size[token]
                 if place == end:
                     return array("I", done).tobytes()
-                token = next(matches(letters, place))[1]
+                token = next(matches(letters[place:place + reach]))[1]
                 continue
             token = shorter[token]
 
@@ -151,6 +155,18 @@ class BytePairs:
         # Every space begins a word here, so texts are looked up space by space.
         return np.frombuffer(b"".join(map(self.chunk_ids.__getitem__, [first, *map(" ".__add__, others)])), np.uint32)
 
+
+class TokenTexts:
+    """Decoder for one byte-level vocabulary file (its JSON text)."""
+
+    def __init__(self, vocabulary: str):
+        ids, special = _tokens(json.loads(vocabulary))
+        pieces = {i: token.encode("latin-1") for token, i in ids.items()}
+        pieces |= {i: token.encode() for token, i in special.items()}
+        table = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.buffer = np.frombuffer(b"".join(table), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in table])])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
         starts = self.offsets[ids]
@@ -160,6 +176,18 @@ class BytePairs:
         return self.buffer[place].tobytes().decode("utf-8", "replace")
 
 
+@lru_cache(2)
+def byte_pair_encoder(vocabulary: str) -> BytePairEncoder:
+    """The encoder of this worker process, which runs many tasks and so keeps the caches filled."""
+    return BytePairEncoder(vocabulary)
+
+
+@lru_cache(2)
+def token_texts(vocabulary: str) -> TokenTexts:
+    """The decoder of this worker process."""
+    return TokenTexts(vocabulary)
+
+
 def vocabulary_text(name: str, folder: str | None = None) -> str:
     """Content of a vocabulary file in ``folder``, which is TOKENIZER_DIR by default."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -172,7 +200,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = BytePairs(shared.value)
+        coder = byte_pair_encoder(shared.value)
         for batch in batches:
             found = [coder.encode(t.as_py()) for t in batch]
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
@@ -188,7 +216,7 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = BytePairs(shared.value)
+        coder = token_texts(shared.value)
         for batch in batches:
             yield pa.array([coder.decode(one.values.to_numpy() if one.is_valid else np.empty(0, np.int32))
                             for one in batch], pa.string())

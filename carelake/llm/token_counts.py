@@ -9,8 +9,8 @@ for every merge.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -26,11 +26,19 @@ PIECES = r"'(?:[sdmt]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
 class WordSplitter:
-    """Cuts white-space separated chunks of text into the words of a vocabulary with word ends."""
+    """Cuts chunks of text without ASCII white space into the words of a vocabulary with word ends.
 
-    def __init__(self, special: list[str]):
+    Words have one letter for each byte, as in the vocabulary file. Plain ASCII chunks are
+    split here; all others by the tokenizers library, which knows the Unicode version that
+    it was made for.
+    """
+
+    def __init__(self, vocabulary: str):
         import regex
+        from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        special = [t["content"] for t in json.loads(vocabulary)["added_tokens"]]
         self.special = frozenset(special)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pieces = regex.compile(PIECES)
@@ -38,12 +46,12 @@ class WordSplitter:
     def __call__(self, chunk: bytes) -> list[str]:
         """Lower-case words; special tokens in the text stay as they are."""
         text = chunk.decode()
-        if text.isascii() and "<|" not in text:
+        if text.isascii() and text.isprintable() and "<|" not in text:
             return self.pieces.findall(text.lower())
         parts = self.split_special.split(text) if self.split_special else [text]
-        return [word for part in parts for word in (
-            [part] if part in self.special else self.pieces.findall(
-                "".join(map(str.lower, unicodedata.normalize("NFC", part)))))]
+        return [word for part in parts if part for word in (
+            [part] if part in self.special else [letters for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(
+                self.tokenizer.normalizer.normalize_str(part))])]
 
 
 class MergeCounter:
@@ -53,23 +61,19 @@ class MergeCounter:
         content = json.loads(vocabulary)
         model = content["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"] or ""
-        special = [t["content"] for t in content["added_tokens"]]
-        self.inner = [ids[letter] for letter in byte_letters()]
-        self.final = [ids[letter + end] for letter in byte_letters()]
+        self.inner = {letter: ids[letter] for letter in byte_letters()}
+        self.final = {letter: ids[letter + end] for letter in byte_letters()}
         self.merges = {(ids[left] << 32) + ids[right]: (rank, ids[left + right])
                        for rank, (left, right) in enumerate(model["merges"])}
-        self.words = WordSplitter(special)
+        self.words = WordSplitter(vocabulary)
         self.word_counts = Memo(self._count_word)
-        self.word_counts.update(dict.fromkeys(special, 1))
-        self.special = frozenset(special)
         self.chunk_counts = Memo(lambda chunk: sum(map(self.word_counts.__getitem__, self.words(chunk))))
 
     def _count_word(self, word: str) -> int:
-        if word in self.special:
+        if word in self.words.special:
             return 1
-        content = word.encode()
-        symbols = [self.inner[byte] for byte in content]
-        symbols[-1] = self.final[content[-1]]
+        symbols = [self.inner[letter] for letter in word]
+        symbols[-1] = self.final[word[-1]]
         left = count = len(symbols)
         merges = self.merges
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
@@ -107,13 +111,19 @@ class MergeCounter:
         return sum(map(self.chunk_counts.__getitem__, (text or "").encode().split()))
 
 
+@lru_cache(2)
+def merge_counter(vocabulary: str) -> MergeCounter:
+    """The counter of this worker process, which runs many tasks and so keeps the caches filled."""
+    return MergeCounter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """``docs`` with the token count of each text; an existing column ``name`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = MergeCounter(shared.value)
+        counter = merge_counter(shared.value)
         for batch in batches:
             yield pa.array([counter.count(one.as_py()) for one in batch], pa.int64())
 

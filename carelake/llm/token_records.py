@@ -17,6 +17,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from carelake.llm.byte_pairs import byte_letters, vocabulary_text
+from carelake.llm.byte_pairs import vocabulary_text
 from carelake.llm.tables import read_table, stored
 from carelake.llm.token_counts import WordSplitter
 from carelake.llm.words import Memo
@@ -66,27 +67,36 @@ class WordTokens:
     """
 
     def __init__(self, vocabulary: str, kind: str):
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_str(vocabulary).model
-        self.letters = dict(enumerate(byte_letters()))
         self.kind = kind
         self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
-        self.words = WordSplitter(list(self.special))
+        self.words = WordSplitter(vocabulary)
+        self.model = self.words.tokenizer.model
         self.word_ids = Memo(self._encode_word)
         self.chunk_ids = Memo(lambda chunk: b"".join(map(self.word_ids.__getitem__, self.words(chunk))))
 
     def _encode_word(self, word: str) -> bytes:
         if word in self.special:
             return array(self.kind, [self.special[word]]).tobytes()
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return array(self.kind, [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return array(self.kind, [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids as packed unsigned integers."""
         return b"".join(map(self.chunk_ids.__getitem__, (text or "").encode().split()))
 
 
+@lru_cache(2)
+def word_tokens(vocabulary: str, kind: str) -> WordTokens:
+    """The encoder of this worker process, which runs many tasks and so keeps the caches filled."""
+    return WordTokens(vocabulary, kind)
+
+
+def _file_system(folder: str):
+    """pyarrow's file system and path of a folder; what Hadoop calls s3a is s3 to pyarrow."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri("s3" + folder.removeprefix("s3a") if folder.startswith("s3a:") else folder)
+
+
 def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, id_column: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Write the token ids of each text, in order of ``id_column``, and return the index.
@@ -102,11 +112,9 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, id
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        tokens, end, width = WordTokens(shared.value, kind), array(kind, [end_id]).tobytes(), array(kind).itemsize
+        tokens, end, width = word_tokens(shared.value, kind), array(kind, [end_id]).tobytes(), array(kind).itemsize
         part, at, start = TaskContext.get().partitionId(), 0, 0
-        system, path = FileSystem.from_uri(folder)
+        system, path = _file_system(folder)
         system.create_dir(path, recursive=True)
         name = f"{part:06d}-{uuid.uuid4().hex}.records"
         with system.open_output_stream(f"{path}/{name}") as file:
@@ -143,9 +151,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     fields = index.schema.names
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        system, path = FileSystem.from_uri(folder)
+        system, path = _file_system(folder)
         for batch in batches:
             ids = []
             places = zip(*(batch.column(fields.index(c)).to_pylist() for c in ("file", "offset", "size", "width")))

@@ -2,9 +2,11 @@
 
 Records are ordered by a hash of their text and of their id. A sample in which a
 record's chance grows with its size gives quantiles that cut this order into many ranges
-of about the same number of bytes. Ranges that turn out too full are cut again. The
-exact sizes of the ranges then place every record in the order's running total, and the
-shard follows from that position.
+of about the same number of bytes. A cut moves to the border between two texts, so that
+equal texts stay together. Ranges that turn out too full are cut again, and only a text
+whose copies fill several ranges by themselves is split. The exact sizes of the ranges
+then place every record in the order's running total, and the shard follows from that
+position.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from carelake.llm.tables import read_table, stored
 
 RANGES_PER_SHARD = 64
+ROWS_PER_RANGE = 1_000_000  # a range is sorted in one task; more rows make more ranges
 DRAWS_PER_RANGE = 32
+OWN_BITS = 31               # of a key, for the record; the bits above are its text's
 
 
 def _with_range(rows: DataFrame, splitters: list[int]) -> DataFrame:
@@ -41,29 +45,38 @@ def _draw(rows: DataFrame, bytes_per_draw: float) -> list[int]:
     return sorted(key for key, n in drawn.toLocalIterator() for _ in range(min(n, DRAWS_PER_RANGE)))
 
 
+def _text_borders(keys: list[int]) -> set[int]:
+    """The keys at which the texts of ``keys`` begin and end."""
+    return {(key >> OWN_BITS) + after << OWN_BITS for key in keys for after in (0, 1) if (key >> OWN_BITS) + after < 1 << 32}
+
+
 def find_splitters(rows: DataFrame, ranges: int, rounds: int = 8) -> list[int]:
     """Keys that cut (key, size) rows into at least ``ranges`` ranges of similar size.
 
     The sample holds about ``DRAWS_PER_RANGE`` keys per range, whatever the number of
-    rows. Ranges of more than twice the mean are sampled again and cut further.
+    rows. Ranges of more than twice the mean are sampled again and cut further: between
+    texts while there are several, then between copies of one text.
     """
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     if not total:
         return []
     target = total / ranges
-    splitters = sorted(set(_draw(rows, target / DRAWS_PER_RANGE)[DRAWS_PER_RANGE::DRAWS_PER_RANGE]))
+    splitters = sorted(_text_borders(_draw(rows, target / DRAWS_PER_RANGE)[DRAWS_PER_RANGE::DRAWS_PER_RANGE]))
     for _ in range(rounds):
         placed = _with_range(rows, splitters)
-        full = [r[0] for r in placed.groupBy("range").agg(F.sum("size").alias("size"), F.min("key").alias("low"),
-                                                          F.max("key").alias("high"))
-                .where((F.col("size") > 2 * target) & (F.col("low") < F.col("high"))).select("range").toLocalIterator()]
-        if not full:
+        filled = placed.groupBy("range").agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"))
+        too_full = filled.where((F.col("size") > 2 * target) & (F.col("low") < F.col("high")))
+        one_text = {r["range"]: r["low"] >> OWN_BITS == r["high"] >> OWN_BITS for r in too_full.toLocalIterator()}
+        if not one_text:
             break
-        more = _draw(placed.where(F.col("range").isin(full)), target / DRAWS_PER_RANGE / 2)
+        more = _draw(placed.where(F.col("range").isin([*one_text])), target / DRAWS_PER_RANGE / 2)
         by_range: dict[int, list[int]] = {}
         for key in more:
             by_range.setdefault(bisect.bisect_right(splitters, key), []).append(key)
-        splitters = sorted({*splitters, *(k for keys in by_range.values() for k in keys[DRAWS_PER_RANGE::DRAWS_PER_RANGE])})
+        for place, keys in by_range.items():
+            chosen = keys[DRAWS_PER_RANGE::DRAWS_PER_RANGE]
+            splitters += chosen if one_text[place] else _text_borders(chosen)
+        splitters = sorted(set(splitters))
     return splitters
 
 
@@ -72,7 +85,7 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text:
 
     ``size`` is the text's UTF-8 length plus 1. Shards differ in size by less than one range
     or one record, whichever is larger. Equal texts stay in one shard unless they fill
-    more than a range. ``slot`` numbers the rows of a shard from 0 without gaps. Missing
+    more than two ranges. ``slot`` numbers the rows of a shard from 0 without gaps. Missing
     texts count as empty, and repeated rows are separate records.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -80,8 +93,9 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text:
     own = F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 31))
     rows = stored(docs.select(
         F.col(id_column), (F.octet_length(content) + 1).cast("bigint").alias("size"), crc.alias("text_crc32"),
-        (F.shiftleft(F.pmod(crc, F.lit(1 << 32)), 31) + own).alias("key")), "shard-records")
-    placed = _with_range(rows, find_splitters(rows, shards * RANGES_PER_SHARD))
+        (F.shiftleft(F.pmod(crc, F.lit(1 << 32)), OWN_BITS) + own).alias("key")), "shard-records")
+    ranges = max(shards * RANGES_PER_SHARD, rows.count() // ROWS_PER_RANGE)
+    placed = _with_range(rows, find_splitters(rows, ranges))
 
     # One row per range: bytes and rows in the ranges before it.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

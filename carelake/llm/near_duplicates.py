@@ -328,13 +328,14 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     Rows are compared one by one, also those that share an id or have none. Their
     numbers are stored first, as they could change when rows are read again.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = stored(near_duplicate_groups(rows, "_row", text, size, percent).withColumnRenamed("id", "_row"), "groups")
-    order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("_row"))
-    first = (narrow_join(rows.select("_row", id_column), groups, "_row")
-             .groupBy("component").agg(F.min_by("_row", order).alias("_row")))
-    others = stored(groups.select("_row").join(first.select("_row"), "_row", "left_anti"), "duplicates")
-    return narrow_join(rows, others, "_row", "left_anti").select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = stored(numbered, "numbered-rows").withColumns({"id": F.col("row")[id_column], "text": F.col("row")[text]})
+    groups = stored(near_duplicate_groups(rows, "number", "text", size, percent).withColumnRenamed("id", "number"), "groups")
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("number"))
+    first = (narrow_join(rows.select("number", "id"), groups, "number")
+             .groupBy("component").agg(F.min_by("number", order).alias("number")))
+    others = stored(groups.select("number").join(first.select("number"), "number", "left_anti"), "duplicates")
+    return narrow_join(rows, others, "number", "left_anti").select("row.*")
 
 
 def count_shingles(docs: DataFrame, text: str, size: int, name: str) -> DataFrame:

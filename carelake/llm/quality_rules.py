@@ -72,7 +72,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     hashes of 1, 2 and 4 words; only texts with a repeated window are sorted to find
     where the repeats lie.
     """
-    content = F.coalesce(F.col(text), F.lit(""))
+    content = F.col("_text")
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     steps = [
         {"_words": F.array_remove(F.split(content, SPACE), ""), "_lines": lines},
@@ -94,8 +94,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             lambda w: w["i"]))},
         {"n_repeat_words": F.coalesce(_repeated_words(F.col("_starts")), F.lit(0).cast("bigint"))},
     ]
-    measured = reduce(lambda df, columns: df.withColumns(columns), steps, docs)
-    return measured.drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_starts")
+    source = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    measured = reduce(lambda df, columns: df.withColumns(columns), steps, source)
+    return measured.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in MEASURES], *MEASURES)
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:

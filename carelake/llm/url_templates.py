@@ -23,6 +23,8 @@ CLEAR_DIFFERENCE = 3  # standard errors between a branch and its parent
 PRIOR_PAGES = 5       # weight of the overall share, in pages
 BLOCK_SHARE = 0.8
 
+JUDGED = ["host", "path", "rule", "template", "verdict"]
+
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,28 +76,28 @@ def _templates(shapes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
-    """``pages`` with host, path, rule, template and verdict; columns of those names are replaced.
+    """``pages`` with the columns of ``JUDGED``; columns of those names are replaced.
 
     A missing URL has an empty host and path and, like every page without examples
     near it, gets the verdict of the overall share of blocked examples.
     """
     host, path = split_url(F.col(url))
-    shaped = (pages.withColumns({"host": host, "path": path})
+    shaped = (pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("_shape", F.filter(F.split("path", "/"), lambda s: s != "")))
+              .withColumn("shape", F.filter(F.split("path", "/"), lambda s: s != "")))
     verdicts = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()],
                           F.lit(None).cast("string"))
-    shapes = stored(shaped.groupBy("host", F.col("_shape").alias("shape")).agg(
+    shapes = stored(shaped.groupBy("host", "shape").agg(
         F.count("rule").alias("labelled"), F.count(F.when(verdicts == "block", 1)).alias("blocked")), "url-shapes")
     templates = _templates(shapes)
     labelled, blocked = shapes.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
     prior = (blocked + 1) / (labelled + 2)
     purity = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
-    judged = templates.groupBy("host", "template").agg((purity >= BLOCK_SHARE).alias("_bad"))
-    known = templates.select("host", F.col("shape").alias("_shape"), "template").join(judged, ["host", "template"])
-    return (shaped.drop("template", "verdict").join(known, ["host", "_shape"], "left")
-            .withColumn("verdict", F.coalesce(verdicts, F.when(F.col("_bad"), "block").otherwise("allow")))
-            .drop("_shape", "_bad"))
+    judged = templates.groupBy("host", "template").agg((purity >= BLOCK_SHARE).alias("bad"))
+    known = templates.select("host", "shape", "template").join(judged, ["host", "template"])
+    return (shaped.join(known, ["host", "shape"], "left")
+            .withColumn("verdict", F.coalesce(verdicts, F.when(F.col("bad"), "block").otherwise("allow")))
+            .select(*[F.col("row")[c].alias(c) for c in pages.columns if c not in JUDGED], *JUDGED))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -159,7 +160,7 @@ def test_encoding_and_decoding(docs, empty, tokenizers):
 
 
 def test_encoding_of_mixed_white_space(tokenizers):
-    coder = byte_pairs.BytePairs(byte_pairs.vocabulary_text("byte_bpe_50k.json"))
+    coder = byte_pairs.BytePairEncoder(byte_pairs.vocabulary_text("byte_bpe_50k.json"))
     assert coder.encode("a \u00a0 \u00a0 b").tolist() == [64, 11504, 275]
     rng = random.Random(4)
     parts = [" ", " ", " ", "\u00a0", "\n", "\t", "\u2003", "\u3000", "\x1c", "\x85", "a", "b7", ".", "<", "'s", "<|endoftext|>"]
@@ -168,6 +169,30 @@ def test_encoding_of_mixed_white_space(tokenizers):
         assert coder.encode(text).tolist() == tokenizers["byte_bpe_50k.json"].encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_words_take_linear_time(tokenizers):
+    coder = byte_pairs.BytePairEncoder(byte_pairs.vocabulary_text("byte_bpe_50k.json"))
+    word = "".join(random.Random(6).choices("abcdeghilnorstuy", k=200_000))
+    times = []
+    for n in (50_000, 200_000):
+        begin = time.process_time()
+        ids = coder.encode(word[:n])
+        times.append(time.process_time() - begin)
+    assert ids.tolist() == tokenizers["byte_bpe_50k.json"].encode(word, add_special_tokens=False).ids
+    assert times[1] < 8 * times[0]
+
+
+def test_new_letters_and_control_characters(tokenizers):
+    vocabulary = byte_pairs.vocabulary_text("word_bpe_49k.json")
+    counter, coder = token_counts.MergeCounter(vocabulary), token_records.WordTokens(vocabulary, "H")
+    rng = random.Random(9)
+    parts = ["\U00010D5B", "\u0301", "\u0345", "Σ", "ς", "İ", "a", "Z", "7", "'LL", "\x00", "\x7f", "\u2028", " ", "\x1c", "<|", "|>", "<|endoftext|>"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(10)))
+        ids = tokenizers["word_bpe_49k.json"].encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(coder.encode(text), np.uint16).tolist() == ids, repr(text)
+        assert counter.count(text) == len(ids), repr(text)
+
+
 def test_token_counts(docs, tokenizers):
     found = _by_id(token_counts.count_tokens(docs, byte_pairs.vocabulary_text("word_bpe_49k.json"), name="n_words"), "n_words")
     for i, text in enumerate(_texts()):
@@ -236,6 +261,32 @@ def test_decontamination(spark, docs, monkeypatch, block):
     assert texts[7] == _texts()[7]
 
 
+def test_cut_texts_with_capitals(spark):
+    """Words in capitals and extra columns named like those used inside leave the cuts in place."""
+    passage = " ".join(f"w{i}" for i in range(20))
+    text = f"The USA has A big house. {passage.upper()} And SO on, for MANY more words than the passage has, which is why this ONE stays here."
+    docs = spark.createDataFrame([(1, text, "x", "y", "z")], "doc_id bigint, text string, _leaks string, cuts string, row string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    row = decontamination.decontaminate(docs, benchmark).first()
+    assert row["text"] == text.replace(passage.upper(), "") and tuple(row)[2:] == ("x", "y", "z")
+
+
+def test_equal_texts_share_a_shard(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 1500).alias("text"))
+    for n in (8, 32):
+        split = shards.assign_shards(rows, n).groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1")
+        assert split.count() == 0
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    names = ["_row", "_words", "_text", "_shape", "_bad", "shape", "bad", "row", "number", "id"]
+    rows = spark.createDataFrame([(1, "a b c", "http://a.org/x", *names)],
+                                 ", ".join(["doc_id bigint", "text string", "url string", *(f"{n} string" for n in names)]))
+    for done in (quality_rules.measure(rows), near_duplicates.drop_near_duplicates(rows),
+                 url_templates.judge_urls(rows, url_templates.RULES)):
+        assert list(done.select(names).first()) == names
+
+
 def test_shards(docs, empty):
     rows = shards.assign_shards(docs, 3).collect()
     sizes = {i: len((text or "").encode()) + 1 for i, text in enumerate(_texts())}

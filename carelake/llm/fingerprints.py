@@ -146,7 +146,7 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         found = [np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*links)] or [np.empty(0, np.int64)] * 2
         return pa.table({"src": found[0], "dst": found[1]})
 
-    tasks = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = _dealt(prints, radius).withColumn("task", F.pmod(F.xxhash64("bucket"), F.lit(tasks)))
     return dealt.groupBy("task").applyInArrow(compare, "src bigint, dst bigint").distinct()
 

@@ -28,9 +28,9 @@ PIECES = r"'(?:[sdmt]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 class WordSplitter:
     """Cuts chunks of text without ASCII white space into the words of a vocabulary with word ends.
 
-    Words have one letter for each byte, as in the vocabulary file. Plain ASCII chunks are
-    split here; all others by the tokenizers library, which knows the Unicode version that
-    it was made for.
+    Words have one letter for each byte, as in the vocabulary file. Chunks of Latin letters,
+    which all versions of Unicode treat alike, are split here; all others by the tokenizers
+    library, which knows the version that it was made for.
     """
 
     def __init__(self, vocabulary: str):
@@ -42,12 +42,16 @@ class WordSplitter:
         self.special = frozenset(special)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pieces = regex.compile(PIECES)
+        self.letters = dict(enumerate(byte_letters()))
 
     def __call__(self, chunk: bytes) -> list[str]:
         """Lower-case words; special tokens in the text stay as they are."""
         text = chunk.decode()
-        if text.isascii() and text.isprintable() and "<|" not in text:
-            return self.pieces.findall(text.lower())
+        if text.isprintable() and "<|" not in text:
+            if text.isascii():
+                return self.pieces.findall(text.lower())
+            if max(text) < "\u0300":  # before the first combining mark
+                return [word.encode().decode("latin-1").translate(self.letters) for word in self.pieces.findall(text.lower())]
         parts = self.split_special.split(text) if self.split_special else [text]
         return [word for part in parts if part for word in (
             [part] if part in self.special else [letters for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(

@@ -71,8 +71,8 @@ class WordTokens:
         self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
         self.words = WordSplitter(vocabulary)
         self.model = self.words.tokenizer.model
-        self.word_ids = Memo(self._encode_word)
-        self.chunk_ids = Memo(lambda chunk: b"".join(map(self.word_ids.__getitem__, self.words(chunk))))
+        self.word_ids = Memo(self._encode_word, 100_000)
+        self.chunk_ids = Memo(lambda chunk: b"".join(map(self.word_ids.__getitem__, self.words(chunk))), 400_000)
 
     def _encode_word(self, word: str) -> bytes:
         if word in self.special:

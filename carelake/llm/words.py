@@ -7,7 +7,9 @@ more, so a table of 256 bytes decides exactly which characters make a word.
 from __future__ import annotations
 
 import re
-from sys import getsizeof
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 LOWERED = bytes.maketrans(UPPER, LOWER)
@@ -29,31 +31,35 @@ def plain_words(text: str | None) -> list[bytes]:
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
+def in_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in smaller arrays, so that a worker holds the results of a few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, max(len(batch), 1), rows))
+
+
 class Memo(dict):
     """A dictionary that fills itself from a function and forgets what was not used lately.
 
     Natural text repeats its words, so most lookups are plain dictionary reads. At
-    ``limit`` bytes a new generation begins; an entry of the last one is taken over
-    when it is used again. At most two generations are held and very long entries are
-    not kept, so that the memory of a long-lived worker stays constant.
+    ``limit`` entries a new generation begins; an entry of the last one is taken over
+    when it is used again. At most two generations are held and long keys are not
+    kept, so that the memory of a long-lived worker stays constant.
     """
 
-    ENTRY_BYTES = 100  # what a dictionary needs for an entry besides key and value
+    LONGEST_KEY = 100
 
-    def __init__(self, make, limit: int = 40 << 20):
+    def __init__(self, make, limit: int = 200_000):
         super().__init__()
-        self.make, self.limit, self.used, self.last = make, limit, 0, {}
+        self.make, self.limit, self.last = make, limit, {}
 
     def __missing__(self, key):
         value = self.last.get(key)
         if value is None:
             value = self.make(key)
-        size = getsizeof(key) + getsizeof(value) + self.ENTRY_BYTES
-        if size > self.limit // 1000:
+        if len(key) > self.LONGEST_KEY:
             return value
-        self.used += size
-        if self.used > self.limit:
-            self.last, self.used = self.copy(), size
+        if len(self) >= self.limit:
+            self.last = self.copy()
             self.clear()
         self[key] = value
         return value

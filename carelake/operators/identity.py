@@ -1,7 +1,7 @@
 """Patient registrations that belong to the same person.
 
-Two registrations link when their e-mails match (case-insensitively, not
-'unknown'), or when their phone digits match and their last names match
+Two registrations link when their e-mails match (case-insensitively, neither blank
+nor 'unknown'), or when their phone digits match and their last names match
 (case-insensitively, not 'Unknown'). People are the connected groups of
 patient ids under these links, across any number of steps.
 
@@ -42,7 +42,7 @@ def identity_links(patients: DataFrame) -> DataFrame:
     phone = F.regexp_replace(F.coalesce(F.col("contact_number"), F.lit("")), r"[^0-9]", "")
     surname = F.lower(F.col("last_name"))
     rows = patients.select("patient_id", "email", "contact_number", "last_name")
-    by_email = _star_edges(rows, email, F.col("email").isNotNull() & (email != F.lit("unknown")))
+    by_email = _star_edges(rows, email, F.col("email").isNotNull() & ~email.isin("", "unknown"))
     by_phone = _star_edges(
         rows, F.concat_ws("\u0001", phone, surname),
         (phone != F.lit("")) & F.col("last_name").isNotNull() & (F.col("last_name") != F.lit("Unknown")))
@@ -127,7 +127,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
 PATIENT_IDENTITY_CLUSTERS_SQL = SILVER_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + r""",
 keyed AS (
   SELECT patient_id, 'e' || lower(email) AS k FROM silver_patients
-  WHERE email IS NOT NULL AND lower(email) <> 'unknown'
+  WHERE email IS NOT NULL AND lower(email) NOT IN ('', 'unknown')
   UNION ALL
   SELECT patient_id, 'p' || regexp_replace(coalesce(contact_number, ''), '[^0-9]', '', 'g')
          || chr(1) || lower(last_name) FROM silver_patients

@@ -168,20 +168,18 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
 
 
 def mart_grain_counts(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Row count of each mart from its grain alone, as one-row frames.
+    """Row count of each grouped mart from its grain alone, as one-row frames.
 
-    A mart has exactly one row per unit of its grain: per Silver patient row,
-    per Silver doctor row, or per distinct group key. Counting the grain
-    gives the mart's row count without computing any measure (no fact
-    joins, no distinct counts), which is what reconciliation needs.
+    A grouped mart has one row per distinct key. Counting the keys gives its row count
+    without computing any measure (no fact joins, no distinct counts), which is what
+    reconciliation needs. The patient and doctor marts are left out: they have one row
+    for each Silver row.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("gold_record_count"))
 
     s = silver
     return {
-        MART_PATIENT_SUMMARY: rows(s["patients"]),
-        MART_DOCTOR_PERFORMANCE: rows(s["doctors"]),
         MART_APPOINTMENT_DASHBOARD: rows(appointment_department(s["appointments"], s["doctors"])
                                          .select("appointment_date", "status", "department").distinct()),
         MART_TREATMENT_ANALYSIS: rows(s["treatments"].select("treatment_type").distinct()),

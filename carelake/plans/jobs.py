@@ -36,7 +36,7 @@ from carelake.sources.datasets import (
     MART_TREATMENT_ANALYSIS,
 )
 from carelake.sources.landing import read_table
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import Warehouse, stored_path
 
 log = logging.getLogger(__name__)
 
@@ -392,6 +392,26 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.audit_run(spark, folder, wh)
 
 
+# Billed money per payment method, as each layer holds it.
+PAYMENT_METHODS_BY_LAYER = """
+SELECT payment_method, coalesce(bronze_amount, 0D) AS bronze_amount, silver_amount, coalesce(gold_amount, 0D) AS gold_amount
+FROM (SELECT payment_method, sum(coalesce(amount, 0D)) AS silver_amount FROM {silver.billing} GROUP BY payment_method)
+LEFT JOIN (SELECT coalesce(trim(payment_method), 'Unknown') AS payment_method, sum(coalesce(amount, 0D)) AS bronze_amount
+           FROM {bronze.billing} GROUP BY 1) USING (payment_method)
+LEFT JOIN (SELECT payment_method, sum(total_billed_amount) AS gold_amount
+           FROM {gold.gold_hospital_revenue} GROUP BY payment_method) USING (payment_method)
+"""
+
+
+def layer_sql(spark: SparkSession, folder: str, statement: str = PAYMENT_METHODS_BY_LAYER) -> DataFrame:
+    """Refresh the layers, then answer an SQL query over them."""
+    wh = _warehouse(spark, "layer-sql")
+    refresh.bronze_ingest(spark, folder, wh)
+    refresh.silver_refresh(wh)
+    refresh.gold_refresh(wh)
+    return wh.sql(statement)
+
+
 def publish_and_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Store the patient mart, read it back and compare the counts."""
     wh = _warehouse(spark, "publish")
@@ -445,7 +465,7 @@ def appointment_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     doctors = Layers(spark, folder).silver["doctors"]
     streaming.maintain(streaming.appointment_dashboard_updates(
         _landing_file_stream(spark, folder, "appointments"), doctors), out, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.parquet(stored_path(spark, out))
 
 
 def hospital_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +473,7 @@ def hospital_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "revenue-stream")
     streaming.maintain(streaming.hospital_revenue_updates(
         _landing_file_stream(spark, folder, "billing")), out, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.parquet(stored_path(spark, out))
 
 
 def audit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,7 +481,7 @@ def audit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "audit-stream")
     streaming.maintain(streaming.run_status_updates(
         _landing_file_stream(spark, folder, "audit_log")), out, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.parquet(stored_path(spark, out))
 
 
 # -- sketches, identity and models ---------------------------------------------------------

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,10 @@ from carelake.sources.datasets import (
     Dataset,
 )
 from carelake.sources.landing import read_landing
-from carelake.sources.storage import Warehouse
+from carelake.sources.storage import BRONZE, GOLD, MONITORING, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
 
-BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
-
 
 def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
                   datasets: tuple[Dataset, ...] = DATASETS, fmt: str = "parquet") -> DataFrame:
@@ -105,41 +104,61 @@ def _utc(ts: dt.datetime) -> dt.datetime:
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts
 
 
+def _audit_stages(spark: SparkSession, landing_folder: str, warehouse: Warehouse, ds: Dataset,
+                  fmt: str) -> Iterator[tuple[str, DataFrame]]:
+    """The layers of a dataset with their figures, each looked up when its turn comes."""
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(name))
+
+    yield "landing", count(read_landing(spark, landing_folder, ds, fmt), "landing_rows")
+    yield BRONZE, audit.bronze_figures(ds, warehouse.read(BRONZE, ds.name))
+    yield SILVER, count(warehouse.read(SILVER, ds.name), "silver_rows")
+    yield GOLD, warehouse.row_count_or_zero(GOLD, ds.mart).select(F.col("gold_record_count").alias("gold_rows"))
+
+
 def audit_figures(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
                   datasets: tuple[Dataset, ...] = DATASETS, fmt: str = "parquet") -> list:
     """Reconciliation rows for every dataset, gathered in one job.
 
-    A dataset whose tables cannot be analysed gets a ``FAILED`` row with the
-    error text (and its landing count when the landing data is readable);
-    if the combined job fails at run time, the datasets are re-evaluated one
-    by one so a single bad table cannot hide the others.
+    The figures of a dataset are gathered layer by layer. At the first landing, Bronze or
+    Silver table that is missing or fails to be read, the dataset gets a ``FAILED`` row that
+    keeps the figures gathered until then; a mart that can't be read counts 0. If a table
+    fails only while its rows are read, the job is repeated in steps of one table, so
+    that it cannot hide the others.
     """
-    plans: list[tuple[Dataset, DataFrame]] = []
+    frames: list[tuple[str, str, DataFrame]] = []
+    failures: dict[str, str] = {}
     for ds in datasets:
+        layer = "landing"
         try:
-            landing = read_landing(spark, landing_folder, ds, fmt)
-        except AnalysisException as err:
-            landing = None
-            plans.append((ds, audit.failure_row(spark, ds, f"landing data unreadable: {err}")))
-            continue
-        try:
-            plans.append((ds, audit.dataset_metrics(
-                ds, warehouse.read(BRONZE, ds.name), silver=warehouse.read(SILVER, ds.name),
-                gold_count=warehouse.row_count_or_zero(GOLD, ds.mart), landing=landing)))
+            for layer, frame in _audit_stages(spark, landing_folder, warehouse, ds, fmt):
+                frames.append((ds.name, layer, frame))
         except AnalysisException as err:
-            plans.append((ds, audit.failure_row(spark, ds, f"{ds.name} audit failed: {err}", landing)))
+            done = [at for name, at, _ in frames if name == ds.name]
+            failures[ds.name] = f"{ds.name}: no readable table after {done[-1] if done else 'the start'}: {err}"
+    figures: dict[str, dict[str, int]] = {ds.name: {} for ds in datasets}
     try:
-        rows = union_all([p for _, p in plans]).collect()
+        shaped = [frame.select(F.lit(name).alias("table_name"), *[
+            (F.col(c) if c in frame.columns else F.lit(None)).cast("bigint").alias(c) for c in audit.FIGURES])
+            for name, _, frame in frames]
+        for row in union_all(shaped).collect() if shaped else []:  # one row per table
+            figures[row["table_name"]] |= {c: row[c] for c in audit.FIGURES if row[c] is not None}
     except Exception as err:
-        log.warning("combined audit failed, auditing datasets one by one: %s", err)
-        rows = []
-        for ds, plan in plans:
+        log.warning("combined audit failed, reading tables one by one: %s", err)
+        stopped = set()
+        for name, layer, frame in frames:
+            if name in stopped:
+                continue
             try:
-                rows.extend(plan.collect())
+                figures[name] |= frame.first().asDict()
             except Exception as one_err:
-                rows.extend(audit.failure_row(spark, ds, f"{ds.name} audit failed: {one_err}").collect())
-    order = {ds.name: i for i, ds in enumerate(datasets)}
-    return sorted(rows, key=lambda r: order[r["table_name"]])
+                log.warning("%s: %s table cannot be read: %s", name, layer, one_err)
+                if layer != GOLD:
+                    stopped.add(name)
+                    failures[name] = f"{name}: the {layer} table could not be read: {one_err}"
+    schema = ", ".join(["table_name string", *(f"{c} bigint" for c in audit.FIGURES), "failure string"])
+    rows = [(ds.name, *[figures[ds.name].get(c) for c in audit.FIGURES], failures.get(ds.name)) for ds in datasets]
+    return audit.reconciled(spark.createDataFrame(rows, schema).coalesce(1)).collect()
 
 
 def audit_run(spark: SparkSession, landing_folder: str, warehouse: Warehouse,

@@ -24,7 +24,7 @@ class Dataset:
     date_columns: tuple[str, ...] | None = None
     #: Further date patterns tried, in order, for text that is not an ISO date.
     date_formats: tuple[str, ...] = ()
-    #: Optional declared schema for text landing files (CSV); None infers.
+    #: Columns of text landing files (CSV), in order; None infers them.
     schema: T.StructType | None = field(default=None, compare=False)
 
     @property
@@ -47,11 +47,22 @@ MART_NAMES = (
     MART_HOSPITAL_REVENUE,
 )
 
-PATIENTS = Dataset("patients", mart=MART_PATIENT_SUMMARY)
-DOCTORS = Dataset("doctors", mart=MART_DOCTOR_PERFORMANCE)
-APPOINTMENTS = Dataset("appointments", required_keys=("patient_id",), mart=MART_APPOINTMENT_DASHBOARD)
-TREATMENTS = Dataset("treatments", mart=MART_TREATMENT_ANALYSIS)
-BILLING = Dataset("billing", mart=MART_HOSPITAL_REVENUE)
+
+def _columns(names: str, **numbers: T.DataType) -> T.StructType:
+    """Text columns, but for those with a number type of their own."""
+    return T.StructType([T.StructField(n, numbers.get(n, T.StringType())) for n in names.split()])
+
+
+PATIENTS = Dataset("patients", mart=MART_PATIENT_SUMMARY, schema=_columns(
+    "patient_id first_name last_name gender date_of_birth contact_number email address registration_date insurance_provider"))
+DOCTORS = Dataset("doctors", mart=MART_DOCTOR_PERFORMANCE, schema=_columns(
+    "doctor_id first_name last_name specialization hospital_branch years_experience email", years_experience=T.IntegerType()))
+APPOINTMENTS = Dataset("appointments", required_keys=("patient_id",), mart=MART_APPOINTMENT_DASHBOARD, schema=_columns(
+    "appointment_id patient_id doctor_id appointment_date appointment_time reason_for_visit status"))
+TREATMENTS = Dataset("treatments", mart=MART_TREATMENT_ANALYSIS, schema=_columns(
+    "treatment_id appointment_id patient_id doctor_id treatment_type description cost treatment_date", cost=T.DoubleType()))
+BILLING = Dataset("billing", mart=MART_HOSPITAL_REVENUE, schema=_columns(
+    "bill_id patient_id appointment_id treatment_id bill_date amount payment_method payment_status", amount=T.DoubleType()))
 
 # Datasets in load order.
 DATASETS = (PATIENTS, DOCTORS, APPOINTMENTS, TREATMENTS, BILLING)

@@ -2,76 +2,32 @@
 
 from __future__ import annotations
 
-import os
-import threading
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from carelake.sources.datasets import DATASETS, Dataset
-
-# Inferring a Parquet schema runs a small Spark job that reads file footers.
-# For files on the local file system the inferred schema is remembered,
-# keyed by path, size and modification time, so re-reading an unchanged
-# table skips that job; a changed file is always inferred again. Paths on
-# other file systems are always inferred.
-_SCHEMAS: dict[tuple, T.StructType] = {}
-_SCHEMAS_LOCK = threading.Lock()
-
-
-def _local_fingerprint(path: str) -> tuple | None:
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path.removeprefix("file:")
-    if not os.path.exists(local):
-        return None
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return (local, st.st_size, st.st_mtime_ns)
-    entries = []
-    for root, _, files in os.walk(local):
-        for name in files:
-            st = os.stat(os.path.join(root, name))
-            entries.append((name, st.st_size, st.st_mtime_ns))
-    return (local, tuple(sorted(entries)))
-
-
-def remember_schema(path: str, schema: T.StructType) -> None:
-    """Record the schema of Parquet files just written at a local ``path``."""
-    key = _local_fingerprint(path)
-    if key is not None:
-        nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-        with _SCHEMAS_LOCK:
-            _SCHEMAS[key] = nullable
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """``spark.read.parquet(path)``, inferring the schema once per unchanged local file."""
-    key = _local_fingerprint(path)
-    with _SCHEMAS_LOCK:
-        schema = _SCHEMAS.get(key) if key is not None else None
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    if key is not None:
-        with _SCHEMAS_LOCK:
-            _SCHEMAS[key] = df.schema
-    return df
+from carelake.sources.datasets import DATASET_BY_NAME, DATASETS, Dataset
+
+# Values between double quotes, which are doubled inside a value. All other characters, spaces
+# at either end and backslashes included, belong to the value.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header line. Types are inferred unless a schema is given.
+    """CSV with a header line; an empty field is NULL, a lone space is kept.
 
-    Inference is lossy (an id such as 007 becomes 7); pass a schema to keep
-    text as text. Empty fields are NULL, a lone space is kept.
+    With a schema, a column has its declared type whatever its values look like, and text if
+    it isn't declared. The header says which columns there are. A row that doesn't fit is
+    refused when it is read. Without a schema, types are inferred, which is lossy: an id such
+    as 007 becomes 7.
     """
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_FORMAT)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    declared = {f.name: f.dataType for f in schema.fields}
+    columns = [T.StructField(f.name, declared.get(f.name, f.dataType)) for f in reader.csv(path).schema.fields]
+    return reader.schema(T.StructType(columns)).options(enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 def landing_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -83,13 +39,10 @@ def landing_path(folder: str, name: str, fmt: str = "parquet") -> str:
 def read_landing(spark: SparkSession, folder: str, dataset: Dataset | str,
                  fmt: str = "parquet") -> DataFrame:
     """Read one landing dataset, ``<folder>/<name>.<fmt>``, as it is."""
-    ds_name = dataset if isinstance(dataset, str) else dataset.name
-    path = landing_path(folder, ds_name, fmt)
+    ds = DATASET_BY_NAME[dataset] if isinstance(dataset, str) else dataset
+    path = landing_path(folder, ds.name, fmt)
     if fmt == "csv":
-        schema = dataset.schema if isinstance(dataset, Dataset) else None
-        return read_csv(spark, path, schema)
-    if fmt == "parquet":
-        return read_parquet(spark, path)
+        return read_csv(spark, path, ds.schema)
     return spark.read.format(fmt).load(path)
 
 
@@ -128,4 +81,4 @@ def read_all_landing(spark: SparkSession, folder: str, fmt: str = "parquet") ->
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any Parquet table ``<folder>/<name>.parquet`` (for example the audit log)."""
-    return read_parquet(spark, landing_path(folder, name))
+    return spark.read.parquet(landing_path(folder, name))

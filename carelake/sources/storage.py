@@ -6,16 +6,17 @@ reads and writes them directly and nothing depends on a session-local
 catalog: a table written by one session is seen by the next. The tables can
 also be registered in the session catalog as ``<layer>.<name>`` for SQL.
 
-An overwrite is written beside the table and takes its place only when it is
-complete, so a write that fails leaves the old rows readable. The table it
-replaces is kept under ``_replaced`` next to it, to be expired like other
-backups. A transactional format passed as ``fmt`` does its own overwrites.
+A Parquet table has two slots, the folders ``a`` and ``b``. An overwrite writes the slot that
+is not in use and ends with an empty file that numbers the write. Readers take the slot
+with the highest number, so that file is the one step in which the table changes: a write
+that fails before it leaves the old rows in place, on object stores as well. The slot written
+before stays for those still reading it, until the next overwrite. A transactional format
+passed as ``fmt`` does its own overwrites.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark import StorageLevel
@@ -23,10 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.sources.landing import read_parquet, remember_schema
-
 log = logging.getLogger(__name__)
 
+# Column of a stored table that identifies the source row behind each of its rows.
+ROW_KEY = "_row_key"
+
+
+LAYERS = BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
+
 
 class SchemaMismatchError(ValueError):
     """A write would change a stored table's columns (names, types or order)."""
@@ -37,7 +42,7 @@ class PublishError(RuntimeError):
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name != ROW_KEY]
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -58,25 +63,45 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the Parquet table at ``path``; until that is done the old table stays.
+WRITE_NUMBER = "_write-"
 
-    The old table is moved to ``_replaced/<name>-<id>`` in the same parent folder.
-    """
+
+def _newest_slot(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """The slot that holds the table at ``path``, if there is one, and the number of its write."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/[ab]/{WRITE_NUMBER}*")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    found = [file.getPath() for file in files]
+    number, slot = max(((int(f.getName().removeprefix(WRITE_NUMBER)), f.getParent().getName()) for f in found), default=(0, None))
+    return slot, number
+
+
+def stored_path(spark: SparkSession, path: str) -> str:
+    """The folder with the current files of the Parquet table at ``path``; raises if there is none."""
+    slot, _ = _newest_slot(spark, path)
+    if slot is None:
+        raise AnalysisException(f"there is no stored table {path}")
+    return f"{path}/{slot}"
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the Parquet table at ``path``; until that is done the old rows stay."""
     spark = df.sparkSession
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    run = f"{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{parent}/_staged/{run}")
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    table, old = hadoop_path(path), hadoop_path(f"{parent}/_replaced/{run}")
-    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(table):
-        files.mkdirs(old.getParent())
-        if not files.rename(table, old):
-            raise OSError(f"{path} could not be moved aside")
-    if not files.rename(hadoop_path(f"{parent}/_staged/{run}"), table):
-        raise OSError(f"{path} could not be put in place; its rows are in {parent}/_staged/{run}")
-    spark.catalog.refreshByPath(path)
+    current, number = _newest_slot(spark, path)
+    target = f"{path}/{'b' if current == 'a' else 'a'}"
+    df.write.mode("overwrite").parquet(target)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{WRITE_NUMBER}{number + 1}")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
+    spark.catalog.refreshByPath(target)
+
+
+class LayerTables:
+    """The stored tables of one layer as attributes, for SQL that names them ``{layer.table}``."""
+
+    def __init__(self, warehouse: Warehouse, layer: str):
+        self._warehouse, self._layer = warehouse, layer
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self._warehouse.read(self._layer, name)
 
 
 class Warehouse:
@@ -92,16 +117,23 @@ class Warehouse:
 
     # -- reading ---------------------------------------------------------------
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The stored table; raises if it does not exist."""
-        if self.fmt == "parquet":
-            return read_parquet(self.spark, self.path(layer, name))
-        return self.spark.read.format(self.fmt).load(self.path(layer, name))
+    def files(self, layer: str, name: str) -> str:
+        """The folder with the table's current files; raises if the table does not exist."""
+        path = self.path(layer, name)
+        return stored_path(self.spark, path) if self.fmt == "parquet" else path
+
+    def read(self, layer: str, name: str, with_row_keys: bool = False) -> DataFrame:
+        """The stored table; raises if it does not exist.
+
+        Keys of source rows, which some tables carry for updates, are left out unless asked for.
+        """
+        df = self.spark.read.format(self.fmt).load(self.files(layer, name))
+        return df if with_row_keys else df.drop(ROW_KEY)
 
     def stored_schema(self, layer: str, name: str) -> T.StructType | None:
         """The stored table's schema, or None when there is no readable table."""
         try:
-            return self.read(layer, name).schema
+            return self.read(layer, name, with_row_keys=True).schema
         except AnalysisException:
             return None
 
@@ -123,11 +155,10 @@ class Warehouse:
 
     def _write(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
         path = self.path(layer, name)
-        if self.fmt == "parquet" and mode == "overwrite":
+        if self.fmt == "parquet" and (mode == "overwrite" or not self.exists(layer, name)):
             replace_table(df, path)
-            remember_schema(path, df.schema)
         else:
-            df.write.format(self.fmt).mode(mode).save(path)
+            df.write.format(self.fmt).mode(mode).save(self.files(layer, name) if mode == "append" and self.fmt == "parquet" else path)
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace all rows, refusing a write whose columns differ from the stored ones.
@@ -185,16 +216,21 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{db_comment}")
 
     def register(self, layer: str, name: str, comment: str | None = None) -> str:
-        """Expose a stored table to SQL as ``<layer>.<name>``; returns that name."""
+        """Expose a stored table to other tools as ``<layer>.<name>`` of the session's catalog; returns that name.
+
+        The catalog names the table's current files, so register it again after an overwrite.
+        """
         self.ensure_namespace(layer, comment)
         qualified = f"`{layer}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{self.path(layer, name)}'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING {self.fmt} LOCATION '{self.files(layer, name)}'")
         return f"{layer}.{name}"
 
-    def sql(self, statement: str, tables: dict[str, list[str]]) -> DataFrame:
-        """Run SQL over stored tables, registering ``{layer: [names]}`` first."""
-        for layer, names in tables.items():
-            for name in names:
-                self.register(layer, name)
-        return self.spark.sql(statement)
+    def sql(self, statement: str) -> DataFrame:
+        """Run one SQL query over this warehouse's tables, written as ``{layer.table}``.
+
+        For example ``SELECT count(*) FROM {silver.billing}``. Only the tables named are looked
+        up, in this warehouse alone; other braces have to be doubled. A statement that is not
+        valid, or that names a missing table, raises.
+        """
+        return self.spark.sql(statement, **{layer: LayerTables(self, layer) for layer in LAYERS})

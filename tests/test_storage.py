@@ -57,10 +57,16 @@ def test_publish_and_verify(spark, scratch):
     assert wh.publish_and_verify(spark.range(7), "gold", "n") == (7, 7)
 
 
-def test_catalog_registration(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.overwrite_replace_schema(spark.range(3), "gold", "numbers")
-    assert wh.sql("SELECT count(*) AS n FROM gold.numbers", {"gold": ["numbers"]}).first()["n"] == 3
+def test_sql_reads_the_tables_of_its_own_warehouse(spark, scratch):
+    one, other = Warehouse(spark, f"{scratch}/one"), Warehouse(spark, f"{scratch}/other")
+    one.overwrite_replace_schema(spark.range(3), "gold", "numbers")
+    other.overwrite_replace_schema(spark.range(5), "gold", "numbers")
+    statement = "SELECT count(*) AS n, '{{}}' AS braces FROM {gold.numbers} a JOIN {gold.numbers} b USING (id)"
+    counts = [wh.sql(statement) for wh in (one, other, one)]
+    assert [tuple(df.first()) for df in counts] == [(3, "{}"), (5, "{}"), (3, "{}")]
+    for wrong in ("SELECT * FROM {gold.absent}", "SELECT nothing FROM {gold.numbers}", "SELEKT 1"):
+        with pytest.raises(Exception):
+            one.sql(wrong)
 
 
 def test_refresh_twice_and_audit_twice(spark, small, scratch, caplog):

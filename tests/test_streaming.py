@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from carelake.operators import cleansing, marts, reports
+from carelake.sources.storage import stored_path
 from carelake.streaming import queries as streaming
 from tests.compare import _norm
 
@@ -57,7 +58,7 @@ def test_dashboard_stream_matches_batch_with_repeats_across_batches(spark, odd,
     stream = streaming.read_landing_stream(spark, landing, appointments.schema, files_per_batch=2)
     streaming.maintain(streaming.appointment_dashboard_updates(stream, doctors), out, ckpt)
     batch = marts.appointment_dashboard(cleansing.cleanse(appointments, "appointments"), doctors)
-    _assert_same(spark.read.parquet(out).select(*batch.columns), batch)
+    _assert_same(spark.read.parquet(stored_path(spark, out)).select(*batch.columns), batch)
 
 
 def test_revenue_stream_resumes_after_stop(spark, odd, tmp_path):
@@ -72,7 +73,7 @@ def test_revenue_stream_resumes_after_stop(spark, odd, tmp_path):
         stream = streaming.read_landing_stream(spark, landing, billing.schema, files_per_batch=1)
         streaming.maintain(streaming.hospital_revenue_updates(stream), out, ckpt)
     batch = marts.hospital_revenue(cleansing.cleanse(billing, "billing"))
-    got = spark.read.parquet(out).select(*batch.columns)
+    got = spark.read.parquet(stored_path(spark, out)).select(*batch.columns)
     _assert_same(got, batch)
     assert got.where(F.abs(F.col("total_paid_amount") + F.col("total_pending_amount")
                            - F.col("total_billed_amount")) > 1e-6).count() == 0
@@ -99,4 +100,4 @@ def test_run_status_stream(spark, odd, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = streaming.read_landing_stream(spark, landing, audit.schema, files_per_batch=1)
     streaming.maintain(streaming.run_status_updates(stream), out, ckpt)
-    _assert_same(spark.read.parquet(out), reports.run_rollup(audit))
+    _assert_same(spark.read.parquet(stored_path(spark, out)), reports.run_rollup(audit))

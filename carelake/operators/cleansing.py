@@ -109,9 +109,18 @@ def standardize_date_columns(df: DataFrame, columns: Sequence[str] | None = None
     return df.withColumns({c: parse_iso_date(F.col(c), formats) for c in cols})
 
 
-def cleanse(df: DataFrame, dataset: Dataset | str) -> DataFrame:
+def source_row_key(df: DataFrame) -> Column:
+    """128 bits that tell rows of ``df`` apart; NULL and '' differ, and -0.0 equals 0.0."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(i), missing, *df.columns)), 16, "0") for i in range(2)]
+    return F.unhex(F.concat(*halves))
+
+
+def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -> DataFrame:
     """The full Silver chain for one dataset, as one lazy plan.
 
+    With ``row_key``, a column of that name identifies the source row of each Silver row.
+
     Equivalent to applying steps 1-5 in order, but the four row-level steps
     are fused into one filter and one projection built from a single look at
     the schema: the key filter tests the raw key with the same trim the
@@ -138,6 +147,8 @@ def cleanse(df: DataFrame, dataset: Dataset | str) -> DataFrame:
         if f.name in dates:
             c = parse_iso_date(c, ds.date_formats)
         columns.append(c.alias(f.name))
+    if row_key is not None:
+        columns.append(source_row_key(df).alias(row_key))
     filtered = deduped.where(present) if present is not None else deduped
     return filtered.select(*columns)
 
@@ -184,7 +195,7 @@ LANDING_COLUMNS = {
                 ("payment_method", "text"), ("payment_status", "text")],
 }
 
-def _sql_date(expr: str) -> str:
+def sql_date(expr: str) -> str:
     return (f"TRY_CAST(NULLIF(regexp_extract(trim({expr}, ' '), '{ISO_DATE_PATTERN}', 1), '') "
             "AS DATE)")
 
@@ -198,7 +209,7 @@ def silver_sql(table: str, required: tuple[str, ...] = ()) -> str:
     for c, k in cols:
         if k == "text":
             filled = f"coalesce({c}, 'Unknown')"
-            final.append(f"{_sql_date(filled)} AS {c}" if "date" in c.lower() else f"{filled} AS {c}")
+            final.append(f"{sql_date(filled)} AS {c}" if "date" in c.lower() else f"{filled} AS {c}")
         else:
             final.append(f"coalesce({c}, 0) AS {c}")
     return (f"SELECT {', '.join(final)} FROM (SELECT {trimmed} FROM "
@@ -227,6 +238,6 @@ FILL_NULL_DEFAULTS_SQL = "SELECT " + ", ".join(
     f"coalesce({c}, 'Unknown') AS {c}" if k == "text" else f"coalesce({c}, 0) AS {c}"
     for c, k in LANDING_COLUMNS["treatments"]) + " FROM treatments"
 STANDARDIZE_DATE_COLUMNS_SQL = "SELECT " + ", ".join(
-    f"{_sql_date(c)} AS {c}" if "date" in c else c
+    f"{sql_date(c)} AS {c}" if "date" in c else c
     for c, _ in LANDING_COLUMNS["billing"]) + " FROM billing"
 DEDUPE_AFTER_TRIM_SQL = "SELECT DISTINCT * FROM (" + SILVER_APPOINTMENTS_SQL + ")"

@@ -26,11 +26,10 @@ from carelake.operators.attribution import (
 from carelake.operators.cleansing import SILVER_CTES
 from carelake.operators.reach import (
     appointment_pairs,
-    bill_sums_by,
     distinct_id_counts,
     paid_amount,
     pending_amount,
-    treatment_reach,
+    treatment_totals,
     visit_counts,
 )
 from carelake.sources.datasets import (
@@ -59,22 +58,16 @@ def patient_summary(patients: DataFrame, appointments: DataFrame,
     amounts from the bills of those treatments. Paid + pending = billed.
 
     Appointments are grouped once per (appointment, patient), serving both
-    the visit counts and the treatment path; treatment and bill totals come
-    from one aggregation over the (treatment, patient) pairs.
+    the visit counts and the treatment path; treatment and bill totals are summed
+    up per appointment before they meet its patients.
     """
     pairs = appointment_pairs(appointments, "patient_id",
                               {"completed_appointments": matches_label("status", COMPLETED)})
     visits = visit_counts(pairs, "patient_id", ["completed_appointments"], "total_appointments")
-    reach = treatment_reach(treatments, appointments, "patient_id", pairs)
-    bills = bill_sums_by(billing, ["treatment_id"])
-    rows = F.col("rows")
-    money = (reach.join(bills, "treatment_id", "left")
-             .groupBy("patient_id")
-             .agg(F.count("treatment_id").alias("total_treatments"),
-                  F.sum("cost").alias("total_treatment_cost"),
-                  F.sum(rows * F.col("billed")).alias("total_billed_amount"),
-                  F.sum(rows * F.col("paid")).alias("total_paid_amount"),
-                  F.sum(rows * F.col("pending")).alias("total_pending_amount")))
+    money = treatment_totals(treatments, pairs, "patient_id", billing).select(
+        "patient_id", F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_cost"),
+        F.col("billed").alias("total_billed_amount"), F.col("paid").alias("total_paid_amount"),
+        F.col("pending").alias("total_pending_amount"))
     measures = ["total_appointments", "completed_appointments", "total_treatments",
                 "total_treatment_cost", "total_billed_amount", "total_paid_amount",
                 "total_pending_amount"]
@@ -98,10 +91,8 @@ def doctor_performance(doctors: DataFrame, appointments: DataFrame,
              "cancelled_appointments": matches_label("status", CANCELLED)}
     pairs = appointment_pairs(appointments, "doctor_id", flags)
     visits = visit_counts(pairs, "doctor_id", list(flags), "total_appointments")
-    treated = (treatment_reach(treatments, appointments, "doctor_id", pairs)
-               .groupBy("doctor_id")
-               .agg(F.count("treatment_id").alias("total_treatments"),
-                    F.sum("cost").alias("total_treatment_revenue")))
+    treated = treatment_totals(treatments, pairs, "doctor_id").select(
+        "doctor_id", F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_revenue"))
     measures = ["total_appointments", "completed_appointments", "cancelled_appointments",
                 "total_treatments", "total_treatment_revenue"]
     return (doctors.select("doctor_id",

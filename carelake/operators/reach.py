@@ -86,24 +86,35 @@ def visit_counts(pairs: DataFrame, key: str, flags: list[str], total_name: str)
         *[F.count_if(present & F.coalesce(F.col(f), F.lit(False))).alias(f) for f in flags])
 
 
-def treatment_reach(treatments: DataFrame, appointments: DataFrame, key: str,
-                    pairs: DataFrame | None = None) -> DataFrame:
-    """(treatment_id, ``key``) pairs of the treatment attribution, collapsed.
-
-    ``rows`` is how many attribution rows carry the pair and ``cost`` the sum
-    of their costs. Treatments whose appointment is unknown reach no key and
-    are left out (they would only form the NULL group). ``pairs`` may pass
-    in an already computed :func:`appointment_pairs` for ``key``.
+def treatment_totals(treatments: DataFrame, pairs: DataFrame, key: str, billing: DataFrame | None = None) -> DataFrame:
+    """Per ``key``: treatments, their cost, and billed, paid and pending amounts with ``billing``.
+
+    ``pairs`` are the :func:`appointment_pairs` of ``key``; treatments whose appointment is
+    unknown reach no key. Costs, bills and numbers of treatments are summed up per appointment
+    before appointments meet their keys. So an appointment id shared by very many rows, as the
+    default for missing ids is, joins one row per key. Only a treatment that lies under several
+    appointments could be counted twice for a key; just these are followed one by one.
     """
     per_treatment = treatments.groupBy("treatment_id", "appointment_id").agg(
         F.count(F.lit(1)).alias("t_rows"),
-        F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("t_cost"))
-    per_appointment = (pairs if pairs is not None else appointment_pairs(appointments, key)).select(
-        "appointment_id", key, "a_rows")
-    return (per_treatment.join(per_appointment, "appointment_id")
-            .groupBy("treatment_id", key)
-            .agg(F.sum(F.col("t_rows") * F.col("a_rows")).alias("rows"),
-                 F.sum(F.col("t_cost") * F.col("a_rows")).alias("cost")))
+        F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost"))
+    spread = treatments.groupBy("treatment_id").agg(
+        (F.min("appointment_id") != F.max("appointment_id")).alias("several"))
+    known = per_treatment.join(spread, "treatment_id")
+    amounts = []
+    if billing is not None:
+        known = known.join(bill_sums_by(billing, ["treatment_id"]), "treatment_id", "left")
+        amounts = ["billed", "paid", "pending"]
+    per_appointment = known.groupBy("appointment_id").agg(
+        F.count_if(~F.col("several")).alias("treatments"), F.sum("cost").alias("cost"),
+        *[F.sum(F.col("t_rows") * F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in amounts])
+    sums = (per_appointment.join(pairs.select("appointment_id", key, "a_rows"), "appointment_id").groupBy(key)
+            .agg(F.sum("treatments").alias("treatments"),
+                 *[F.sum(F.col("a_rows") * F.col(c)).alias(c) for c in ["cost", *amounts]]))
+    repeated = (known.where("several").select("treatment_id", "appointment_id").join(pairs.select("appointment_id", key), "appointment_id")
+                .select(key, "treatment_id").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("repeated")))
+    return (sums.join(repeated, key, "left")
+            .withColumn("treatments", F.col("treatments") + F.coalesce("repeated", F.lit(0))).drop("repeated"))
 
 
 def treatment_branch_reach(treatments: DataFrame, appointments: DataFrame,
@@ -111,17 +122,17 @@ def treatment_branch_reach(treatments: DataFrame, appointments: DataFrame,
     """(treatment_id, department) pairs through appointment and doctor, collapsed.
 
     Missing links give a NULL department, kept as its own pair, so every
-    Silver treatment reaches at least one row.
+    Silver treatment reaches at least one row. Appointments are reduced to their
+    departments, of which there are few, before treatments join them.
     """
+    one = F.lit(1).cast("bigint")
     per_treatment = treatments.groupBy("treatment_id", "appointment_id").agg(
         F.count(F.lit(1)).alias("t_rows"))
-    per_appointment = appointments.groupBy("appointment_id", "doctor_id").agg(
-        F.count(F.lit(1)).alias("a_rows"))
     per_doctor = doctors.groupBy("doctor_id", F.col("hospital_branch").alias("department")).agg(
         F.count(F.lit(1)).alias("d_rows"))
-    one = F.lit(1).cast("bigint")
+    per_appointment = (appointments.groupBy("appointment_id", "doctor_id").agg(F.count(F.lit(1)).alias("a_rows"))
+                       .join(per_doctor, "doctor_id", "left").groupBy("appointment_id", "department")
+                       .agg(F.sum(F.col("a_rows") * F.coalesce(F.col("d_rows"), one)).alias("a_rows")))
     return (per_treatment.join(per_appointment, "appointment_id", "left")
-            .join(per_doctor, "doctor_id", "left")
             .groupBy("treatment_id", "department")
-            .agg(F.sum(F.col("t_rows") * F.coalesce(F.col("a_rows"), one)
-                       * F.coalesce(F.col("d_rows"), one)).alias("rows")))
+            .agg(F.sum(F.col("t_rows") * F.coalesce(F.col("a_rows"), one)).alias("rows")))

@@ -8,6 +8,7 @@ run their writes first and return what they read back).
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,11 @@ from carelake.operators import (
     attribution,
     audit,
     cleansing,
+    corrections,
     identity,
     marts,
     models,
+    patients,
     profiling,
     reports,
     sketches,
@@ -403,6 +406,14 @@ LEFT JOIN (SELECT payment_method, sum(total_billed_amount) AS gold_amount
 """
 
 
+# The same figures from the landing table alone, since marts and Silver rows follow from it.
+PAYMENT_METHODS_SQL = cleansing.SILVER_CTES + """
+SELECT s.payment_method, b.amount AS bronze_amount, s.amount AS silver_amount, s.amount AS gold_amount
+FROM (SELECT payment_method, sum(amount) AS amount FROM silver_billing GROUP BY payment_method) s
+JOIN (SELECT coalesce(trim(payment_method, ' '), 'Unknown') AS payment_method, sum(coalesce(amount, 0)) AS amount
+      FROM billing GROUP BY 1) b USING (payment_method)"""
+
+
 def layer_sql(spark: SparkSession, folder: str, statement: str = PAYMENT_METHODS_BY_LAYER) -> DataFrame:
     """Refresh the layers, then answer an SQL query over them."""
     wh = _warehouse(spark, "layer-sql")
@@ -506,6 +517,28 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.patient_identity_clusters(Layers(spark, folder).silver["patients"])
 
 
+def master_patient_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person with the latest known details."""
+    s = Layers(spark, folder).silver
+    return patients.master_patient_index(s["patients"], s["appointments"])
+
+
+def patient_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive visits of each patient."""
+    return patients.patient_visit_gaps(Layers(spark, folder).silver["appointments"])
+
+
+def research_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """De-identified treatments. Without a secret a new one is drawn, and codes match in this extract only."""
+    s = Layers(spark, folder).silver
+    return patients.research_extract(s["patients"], s["appointments"], s["treatments"], secret or secrets.token_hex(32))
+
+
+def source_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Faulty links and dates of the landing tables."""
+    return corrections.source_corrections(Layers(spark, folder).bronze)
+
+
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellation risk of 2025 appointments, learned from earlier years."""
     s = Layers(spark, folder).silver

@@ -41,7 +41,7 @@ from carelake.sources.datasets import (
     Dataset,
 )
 from carelake.sources.landing import read_landing
-from carelake.sources.storage import BRONZE, GOLD, MONITORING, SILVER, Warehouse
+from carelake.sources.storage import BRONZE, GOLD, MONITORING, ROW_KEY, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASET
     """
     warehouse.ensure_namespace(SILVER, "Cleansed tables")
     for ds in datasets:
-        warehouse.overwrite_keep_schema(cleansing.cleanse(warehouse.read(BRONZE, ds.name), ds),
+        warehouse.overwrite_keep_schema(cleansing.cleanse(warehouse.read(BRONZE, ds.name), ds, ROW_KEY),
                                         SILVER, ds.name)
     frames = []
     for ds in datasets:

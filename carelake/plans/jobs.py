@@ -21,10 +21,12 @@ from carelake.operators import (
     identity,
     marts,
     models,
+    pathways,
     patients,
     profiling,
     reports,
     sketches,
+    star,
 )
 from carelake.plans import refresh
 from carelake.plans.layers import Layers
@@ -528,6 +530,21 @@ def patient_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return patients.patient_visit_gaps(Layers(spark, folder).silver["appointments"])
 
 
+def care_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of treatments that at least 2% of treated patients follow."""
+    s = Layers(spark, folder).silver
+    return pathways.care_pathways(s["appointments"], s["treatments"])
+
+
+def star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the layers, publish the billing star; its facts as stored."""
+    wh = _warehouse(spark, "star-schema")
+    refresh.bronze_ingest(spark, folder, wh)
+    refresh.silver_refresh(wh)
+    refresh.star_refresh(wh)
+    return wh.read("gold", star.FACT_BILLING)
+
+
 def research_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """De-identified treatments. Without a secret a new one is drawn, and codes match in this extract only."""
     s = Layers(spark, folder).silver

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import union_all
-from carelake.operators import audit, cleansing, profiling
+from carelake.operators import audit, cleansing, profiling, star
 from carelake.operators.analytics import MART_SIZES_SQL
 from carelake.operators.cleansing import (
     LANDING_COLUMNS,
@@ -41,7 +41,7 @@ from carelake.sources.datasets import (
     Dataset,
 )
 from carelake.sources.landing import read_landing
-from carelake.sources.storage import BRONZE, GOLD, MONITORING, ROW_KEY, SILVER, Warehouse
+from carelake.sources.storage import BRONZE, GOLD, MONITORING, ROW_KEY, SILVER, PublishError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -192,6 +192,50 @@ def full_refresh(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
     return audit_run(spark, landing_folder, warehouse, run_id, run_timestamp, fmt=fmt)
 
 
+def guarded_refresh(spark: SparkSession, landing_folder: str, warehouse: Warehouse, min_share: float = 0.5,
+                    run_id: str | None = None, run_timestamp: dt.datetime | None = None, fmt: str = "parquet") -> DataFrame:
+    """A full refresh, unless a dataset of the delivery has lost much of its data.
+
+    A delivery is refused if any dataset has fewer rows than ``min_share`` of those stored in its
+    Bronze table. All datasets are counted before a table is replaced, so a refusal leaves every
+    layer as it was. Returns one row per dataset: table_name, delivered_rows, stored_rows (in
+    Bronze afterwards), too_few (whether it caused a refusal) and published.
+    """
+    counts = union_all([read_landing(spark, landing_folder, ds, fmt).agg(F.count(F.lit(1)).alias("delivered")).select(
+        F.lit(ds.name).alias("table_name"), "delivered") for ds in DATASETS])
+    delivered = {r["table_name"]: r["delivered"] for r in counts.collect()}  # one row per dataset
+
+    def stored() -> dict[str, int]:
+        rows = union_all([warehouse.row_count_or_zero(BRONZE, ds.name) for ds in DATASETS]).collect()
+        return {r["table_name"]: r["gold_record_count"] for r in rows}
+
+    before = stored()
+    too_few = [name for name, rows in delivered.items() if rows < min_share * before[name]]
+    if too_few:
+        log.warning("delivery %s refused, too few rows of %s", landing_folder, ", ".join(too_few))
+    else:
+        full_refresh(spark, landing_folder, warehouse, run_id, run_timestamp, fmt)
+    after = before if too_few else stored()
+    return spark.createDataFrame([(ds.name, delivered[ds.name], after[ds.name], ds.name in too_few, not too_few) for ds in DATASETS],
+                                 "table_name string, delivered_rows bigint, stored_rows bigint, too_few boolean, published boolean")
+
+
+def star_refresh(warehouse: Warehouse) -> None:
+    """Publish the dimensions and facts of billing from the Silver tables, and check that they fit.
+
+    Raises :class:`PublishError` if a dimension has an id twice or a fact has no dimension row.
+    """
+    for name, table in star.star_schema({ds.name: warehouse.read(SILVER, ds.name) for ds in DATASETS}).items():
+        warehouse.publish_and_verify(table, GOLD, name)
+    facts = warehouse.read(GOLD, star.FACT_BILLING)
+    for name, key in ((star.DIM_PATIENT, "patient_id"), (star.DIM_DOCTOR, "doctor_id")):
+        ids = warehouse.read(GOLD, name).select(key)
+        if not ids.groupBy(key).count().where("count > 1").isEmpty():
+            raise PublishError(f"{name} has an id more than once")
+        if not facts.select(key).distinct().join(ids, key, "left_anti").isEmpty():
+            raise PublishError(f"{star.FACT_BILLING} has a {key} that {name} lacks")
+
+
 def stored_tables(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> DataFrame:
     """(layer, table_name, row_count) of every Bronze, Silver and Gold table."""
     frames = []

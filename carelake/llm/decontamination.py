@@ -12,13 +12,15 @@ matches as a whole. Missing texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import computed_once, read_table
+from carelake.llm.tables import computed_once, read_table, stored
 from carelake.llm.words import PLAIN_WORD, plain_words
 
 WINDOW = 10
@@ -173,22 +175,27 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
 
         return find(F.col(text))
 
-    found = [matcher(block) for block in _blocks(benchmark, item, item_text)]
-    if len(found) == 1:
-        return docs.withColumn(name, computed_once(found[0]))
-    names = [f"_{name}{i}" for i in range(len(found))]
-    every = docs.withColumns(dict(zip(names, found)))
-    spans = F.sort_array(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))
-    merged = F.aggregate(spans, F.expr("array(struct(-1L as first, -1L as after))"), lambda done, span: F.when(
+    blocks = _blocks(benchmark, item, item_text)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.withColumn(name, computed_once(matcher(first)))
+    # A large benchmark: one block at a time is in memory, and its matches are stored without the texts.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered-documents")
+    texts = rows.select("number", F.col("row")[text].alias(text))
+    found = [stored(texts.select("number", matcher(block).alias("found")).select("number", "found.*"), "benchmark-matches")
+             for block in chain([first, second], blocks)]
+    every = reduce(DataFrame.union, found).groupBy("number").agg(
+        F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    merged = F.aggregate("spans", F.expr("array(struct(-1L as first, -1L as after))"), lambda done, span: F.when(
         span["first"] <= F.element_at(done, -1)["after"],
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
             F.element_at(done, -1)["first"].alias("first"),
             F.greatest(F.element_at(done, -1)["after"], span["after"]).alias("after")))))
         .otherwise(F.concat(done, F.array(span))))
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names]))))
-    return every.withColumn(name, F.struct(
-        F.col(names[0])["n_words"].alias("n_words"), F.filter(merged, lambda s: s["first"] >= 0).alias("spans"),
-        items.alias("items"))).drop(*names)
+    leaks = every.select("number", F.struct("n_words", F.filter(merged, lambda s: s["first"] >= 0).alias("spans"), "items").alias("leaks"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != name]
+    return rows.join(leaks, "number").select(*kept, F.col("leaks").alias(name))
 
 
 def matched_words(spans: F.Column) -> F.Column:

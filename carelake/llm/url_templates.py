@@ -62,7 +62,8 @@ def _templates(shapes: DataFrame) -> DataFrame:
                  .select("host", "template", (F.col("all_bad") / F.col("all")).alias("share")))
         # Both sides of the comparison are multiplied by the number of examples, which can be 0.
         apart = F.abs(F.col("bad") - F.col("share") * F.col("examples"))
-        clear = apart > CLEAR_DIFFERENCE * F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("examples"))
+        # One page more or less is never clear, however rare blocked pages are.
+        clear = apart - 1 > CLEAR_DIFFERENCE * F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("examples"))
         steps = branches.join(mixed, ["host", "template"]).select("host", "template", "segment", clear.alias("own"))
         step = (F.when(F.col("own"), F.concat(F.lit("/"), F.replace("segment", F.lit("*"), F.lit("%2A"))))
                 .when(~F.col("own"), "/*").otherwise(F.repeat(F.lit("/*"), F.size("shape") - level)))

@@ -335,6 +335,14 @@ def test_hosts_with_many_sections_keep_templates_apart(spark):
     assert len(rest) == 100 and {r["verdict"] for r in rest} == {"allow"}
 
 
+def test_single_blocked_pages_get_no_template(spark):
+    """Numbered pages of which few are blocked share one template."""
+    urls = [f"x://shop.test/item/{i}" for i in range(740)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
+    rules = {"shop.test/item/": "allow"} | {f"shop.test/item/{i}": "block" for i in range(700, 740)}
+    assert url_templates.judge_urls(pages, rules).select("template").distinct().count() == 1
+
+
 def test_templates_follow_deep_paths_and_segments_with_digits(spark):
     urls = [f"x://{host}/{'bad' if i % 2 else 'good'}{digit}/{'old' if i % 8 < 6 else 'new'}/{i}"
             for host, digit in (("deep.test/a/b/c/d/e", ""), ("digits.test", "24")) for i in range(400)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from carelake.operators.cleansing import (
     SILVER_PATIENTS_SQL,
     SILVER_TREATMENTS_SQL,
 )
+from carelake.operators.erasure import mark_erased
 from carelake.operators.marts import build_marts
 from carelake.sources.datasets import (
     AUDIT_SCHEMA,
@@ -40,12 +41,19 @@ from carelake.sources.datasets import (
     MART_NAMES,
     Dataset,
 )
-from carelake.sources.landing import read_landing
-from carelake.sources.storage import BRONZE, GOLD, MONITORING, ROW_KEY, SILVER, PublishError, Warehouse
+from carelake.sources.landing import LazyTables, read_landing
+from carelake.sources.storage import BRONZE, ERASED_TABLE, GOLD, MONITORING, ROW_KEY, SILVER, PublishError, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def without_erased(warehouse: Warehouse, landing: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """Landing tables without the rows of patients that were erased from the warehouse."""
+    if not warehouse.exists(MONITORING, ERASED_TABLE):
+        return landing
+    return {name: rows for name, (rows, _) in mark_erased(landing, warehouse.read(MONITORING, ERASED_TABLE)).items()}
+
+
 def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse,
                   datasets: tuple[Dataset, ...] = DATASETS, fmt: str = "parquet") -> DataFrame:
     """Store each landing dataset unchanged as a Bronze table, in order.
@@ -56,8 +64,9 @@ def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse
     stored rows by one grouped scan per table.
     """
     warehouse.ensure_namespace(BRONZE, "Landing extracts stored unchanged")
+    landing = without_erased(warehouse, LazyTables([ds.name for ds in datasets], lambda name: read_landing(spark, landing_folder, name, fmt)))
     for ds in datasets:
-        df = read_landing(spark, landing_folder, ds, fmt)
+        df = landing[ds.name]
         log.info("bronze %s schema:\n%s", ds.name, profiling.describe_schema(df))
         warehouse.overwrite_keep_schema(df, BRONZE, ds.name)
     return union_all([profiling.profile_counts(warehouse.read(BRONZE, ds.name), ds.name)

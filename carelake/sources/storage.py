@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 # Column of a stored table that identifies the source row behind each of its rows.
 ROW_KEY = "_row_key"
+# Table of digests of erased patient ids.
+ERASED_TABLE = "erased_patients"
 
 
 LAYERS = BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
@@ -175,6 +177,13 @@ class Warehouse:
         """Replace rows and columns together."""
         self._write(df, layer, name, "overwrite")
 
+    def drop_older_version(self, layer: str, name: str) -> None:
+        """Overwrite the slot that is not in use with an empty table, so that only current rows are left."""
+        current = self.files(layer, name)
+        if self.fmt == "parquet":
+            other = f"{self.path(layer, name)}/{'b' if current.endswith('/a') else 'a'}"
+            self.read(layer, name).limit(0).write.mode("overwrite").parquet(other)
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows, creating the table on first use; stored rows are kept.
 

@@ -16,7 +16,6 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import read_table
-from carelake.llm.words import Memo, in_slices
+from carelake.llm.words import Memo, in_slices, kept
 
 # Words as the byte-level vocabulary was made for: contractions, then letters, numbers
 # or other symbols with the space before them, then white space.
 PIECES = r"'(?:[sdmt]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-CACHED = 80_000  # entries of each of an encoder's caches
-
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabulary files."""
@@ -84,9 +81,9 @@ class BytePairEncoder:
         # Vocabulary entries that merging reaches, so that their text is that one token.
         self.whole = {token: array("I", [i]).tobytes() for token, i in ids.items() if len(token) == 1 or i in self.halves
                       and self._compatible(self.halves[i][:2]) is False}
-        self.compatible = Memo(self._compatible, CACHED)
-        self.piece_ids = Memo(self._encode_piece, CACHED)
-        self.chunk_ids = Memo(self._encode_chunk, CACHED)
+        self.compatible = Memo(self._compatible, 250_000)
+        self.piece_ids = Memo(self._encode_piece, 80_000)
+        self.chunk_ids = Memo(self._encode_chunk, 250_000)
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
         """Symbols at one border of a token as merging builds it, each with the rank that ends it."""
@@ -178,18 +175,6 @@ class TokenTexts:
         return self.buffer[place].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(2)
-def byte_pair_encoder(vocabulary: str) -> BytePairEncoder:
-    """The encoder of this worker process, which runs many tasks and so keeps the caches filled."""
-    return BytePairEncoder(vocabulary)
-
-
-@lru_cache(2)
-def token_texts(vocabulary: str) -> TokenTexts:
-    """The decoder of this worker process."""
-    return TokenTexts(vocabulary)
-
-
 def vocabulary_text(name: str, folder: str | None = None) -> str:
     """Content of a vocabulary file in ``folder``, which is TOKENIZER_DIR by default."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -202,7 +187,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = byte_pair_encoder(shared.value)
+        coder = kept(BytePairEncoder, shared.value)
         for batch in in_slices(batches):
             found = [coder.encode(t.as_py()) for t in batch]
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
@@ -218,7 +203,7 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = token_texts(shared.value)
+        coder = kept(TokenTexts, shared.value)
         for batch in in_slices(batches):
             yield pa.array([coder.decode(one.values.to_numpy() if one.is_valid else np.empty(0, np.int32))
                             for one in batch], pa.string())

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import narrow_join, read_table, stored
-from carelake.llm.words import Memo, spaced_words
+from carelake.llm.words import Memo, kept, spaced_words
 from carelake.operators.identity import connected_components
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -158,7 +158,7 @@ def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFra
     ranges = _key_ranges(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, sketch, edges = Shingles(size), Sketcher(percent), _range_edges(ranges)
+        shingles, sketch, edges = kept(Shingles, size), Sketcher(percent), _range_edges(ranges)
         for batch in batches:
             found = [(i * BANDS + band, needed, keys) for i, text in zip(*(c.to_pylist() for c in batch.columns))
                      for band, needed, keys in sketch(shingles(text))]
@@ -209,7 +209,7 @@ def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
     ranges = _key_ranges(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, sketch, edges = Shingles(size), Sketcher(percent), _range_edges(ranges)
+        shingles, sketch, edges = kept(Shingles, size), Sketcher(percent), _range_edges(ranges)
         for batch in batches:
             found = [(i * BANDS + band, keys) for i, text, bands in zip(*(c.to_pylist() for c in batch.columns))
                      for band, _, keys in sketch(shingles(text)) if band in bands]
@@ -274,7 +274,7 @@ def _compared(members: DataFrame, size: int, percent: int) -> DataFrame:
     A cluster of several blocks is compared two blocks at a time, all pairs of blocks.
     """
     def compare(table: pa.Table) -> pa.Table:
-        shingles = Shingles(size)
+        shingles = kept(Shingles, size)
         ids = table.column("id").to_numpy()
         sets = [shingles(t) for t in table.column("text").to_pylist()]
         heads = ids[linked_groups(sets, percent)]
@@ -342,7 +342,7 @@ def count_shingles(docs: DataFrame, text: str, size: int, name: str) -> DataFram
     """``docs`` with the number of distinct shingles of each text."""
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shingles = Shingles(size)
+        shingles = kept(Shingles, size)
         for batch in batches:
             yield pa.array([len(shingles(t)) for t in batch.to_pylist()], pa.int64())
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.byte_pairs import byte_letters, vocabulary_text
 from carelake.llm.tables import read_table
-from carelake.llm.words import Memo
+from carelake.llm.words import Memo, kept
 
 # Words as lower-case vocabularies with word ends were made for; white space is dropped.
 PIECES = r"'(?:[sdmt]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -115,19 +114,13 @@ class MergeCounter:
         return sum(map(self.chunk_counts.__getitem__, (text or "").encode().split()))
 
 
-@lru_cache(2)
-def merge_counter(vocabulary: str) -> MergeCounter:
-    """The counter of this worker process, which runs many tasks and so keeps the caches filled."""
-    return MergeCounter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """``docs`` with the token count of each text; an existing column ``name`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = merge_counter(shared.value)
+        counter = kept(MergeCounter, shared.value)
         for batch in batches:
             yield pa.array([counter.count(one.as_py()) for one in batch], pa.int64())
 

@@ -17,7 +17,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from carelake.llm.byte_pairs import vocabulary_text
 from carelake.llm.tables import read_table, stored
 from carelake.llm.token_counts import WordSplitter
-from carelake.llm.words import Memo
+from carelake.llm.words import Memo, kept
 from carelake.session import new_work_dir
 
 HEADER_BYTES, CHECKSUM_BYTES = 12, 4
@@ -84,12 +83,6 @@ class WordTokens:
         return b"".join(map(self.chunk_ids.__getitem__, (text or "").encode().split()))
 
 
-@lru_cache(2)
-def word_tokens(vocabulary: str, kind: str) -> WordTokens:
-    """The encoder of this worker process, which runs many tasks and so keeps the caches filled."""
-    return WordTokens(vocabulary, kind)
-
-
 def _file_system(folder: str):
     """pyarrow's file system and path of a folder; what Hadoop calls s3a is s3 to pyarrow."""
     from pyarrow.fs import FileSystem
@@ -112,7 +105,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, id
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end, width = word_tokens(shared.value, kind), array(kind, [end_id]).tobytes(), array(kind).itemsize
+        tokens, end, width = kept(WordTokens, shared.value, kind), array(kind, [end_id]).tobytes(), array(kind).itemsize
         part, at, start = TaskContext.get().partitionId(), 0, 0
         system, path = _file_system(folder)
         system.create_dir(path, recursive=True)

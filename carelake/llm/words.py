@@ -37,6 +37,21 @@ def in_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array
         yield from (batch.slice(start, rows) for start in range(0, max(len(batch), 1), rows))
 
 
+_KEPT: dict = {}
+
+
+def kept(make, *arguments):
+    """``make(*arguments)``, made once in a worker process, which runs many tasks and so keeps its caches filled.
+
+    What one operator made is let go when the worker runs another, which needs the memory itself.
+    """
+    if any(other.__module__ != make.__module__ for other, _ in _KEPT):
+        _KEPT.clear()
+    if (make, arguments) not in _KEPT:
+        _KEPT[make, arguments] = make(*arguments)
+    return _KEPT[make, arguments]
+
+
 class Memo(dict):
     """A dictionary that fills itself from a function and forgets what was not used lately.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import narrow_join, read_table, stored
-from carelake.llm.words import Memo, kept, spaced_words
+from carelake.llm.words import Memo, in_slices, kept, spaced_words
 from carelake.operators.identity import connected_components
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -136,6 +136,10 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys[hubs], ids[hubs], np.unique(links, axis=0) if len(links) else links
 
 
+# Documents whose keys a task holds and sorts at a time.
+PACKED_DOCUMENTS = 2_500
+
+
 def _key_ranges(docs: DataFrame) -> int:
     """Number of tasks' worth of keys; grows with the partitions set for the corpus."""
     return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -159,7 +163,7 @@ def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, sketch, edges = kept(Shingles, size), Sketcher(percent), _range_edges(ranges)
-        for batch in batches:
+        for batch in in_slices(batches, PACKED_DOCUMENTS):
             found = [(i * BANDS + band, needed, keys) for i, text in zip(*(c.to_pylist() for c in batch.columns))
                      for band, needed, keys in sketch(shingles(text))]
             sizes = [len(keys) for _, _, keys in found]
@@ -210,7 +214,7 @@ def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, sketch, edges = kept(Shingles, size), Sketcher(percent), _range_edges(ranges)
-        for batch in batches:
+        for batch in in_slices(batches, PACKED_DOCUMENTS):
             found = [(i * BANDS + band, keys) for i, text, bands in zip(*(c.to_pylist() for c in batch.columns))
                      for band, _, keys in sketch(shingles(text)) if band in bands]
             nodes = np.repeat(np.array([node for node, _ in found], np.int64), [len(keys) for _, keys in found])

@@ -9,8 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pyarrow as pa
-
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 LOWERED = bytes.maketrans(UPPER, LOWER)
 _NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -31,8 +29,8 @@ def plain_words(text: str | None) -> list[bytes]:
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
-def in_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
-    """The rows of ``batches`` in smaller arrays, so that a worker holds the results of a few texts at a time."""
+def in_slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """The rows of Arrow arrays or record batches in smaller ones, so that a worker holds the results of a few texts at a time."""
     for batch in batches:
         yield from (batch.slice(start, rows) for start in range(0, max(len(batch), 1), rows))
 

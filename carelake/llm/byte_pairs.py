@@ -142,7 +142,10 @@ class BytePairEncoder:
             return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special
                             else b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(part)))
                             for part in self.split_special.split(chunk))
-        return b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(chunk)))
+        pieces = self.pieces.findall(chunk)
+        if len(pieces) == 1:  # the chunk's own entry holds its ids already
+            return self._encode_piece(chunk)
+        return b"".join(map(self.piece_ids.__getitem__, pieces))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; strings of special tokens become those tokens."""
@@ -181,6 +184,12 @@ def vocabulary_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def _id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    """Token ids of several texts as one Arrow array of lists."""
+    offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text, as an array column; a missing text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -189,10 +198,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = kept(BytePairEncoder, shared.value)
         for batch in in_slices(batches):
-            found = [coder.encode(t.as_py()) for t in batch]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            values = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            yield _id_lists([coder.encode(t.as_py()) for t in batch])
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -211,11 +217,30 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "
     return docs.withColumn(text, decode(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """``docs`` with a column ``coded``: the token ids of each text, and the text decoded from them.
+
+    Same values as ``encode_texts`` and ``decode_ids``, but one Python worker does both, so
+    that ids aren't sent back to it and an executor runs half as many workers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, texts = kept(BytePairEncoder, shared.value), kept(TokenTexts, shared.value)
+        for batch in in_slices(batches):
+            found = [encoder.encode(t.as_py()) for t in batch]
+            yield pa.StructArray.from_arrays(
+                [_id_lists(found), pa.array([texts.decode(ids) for ids in found], pa.string())], ["ids", "decoded"])
+
+    return docs.withColumn("coded", code(F.col(text)))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its token count and digests of its ids and of the decoded text."""
     vocabulary = vocabulary_text("byte_bpe_50k.json")
-    coded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return decode_ids(coded.drop("text"), vocabulary).select(
+    coded = encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.cleansing import SILVER_CTES
+from carelake.operators.frames import join_per_key
 from carelake.session import shared_root
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 def _star_edges(nodes: DataFrame, key: F.Column, keep: F.Column) -> DataFrame:
     keyed = nodes.where(keep).select("patient_id", key.alias("k"))
     hubs = keyed.groupBy("k").agg(F.min("patient_id").alias("hub"))
-    return (keyed.join(hubs, "k")
+    return (join_per_key(keyed, hubs, ["k"])
             .where(F.col("patient_id") != F.col("hub"))
             .select(F.col("patient_id").alias("src"), F.col("hub").alias("dst")))
 
@@ -62,7 +63,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     local_min = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = edges.select(F.col("u").alias("w"), F.col("v").alias("u"))
-    return (larger.join(local_min, "u")
+    return (join_per_key(larger, local_min, ["u"])
             .select(F.col("w").alias("u"), F.col("m").alias("v"))
             .where(F.col("u") != F.col("v")).distinct())
 
@@ -70,7 +71,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    members = (edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    members = (join_per_key(edges, smallest, ["u"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
                .unionByName(smallest.select("u", F.col("m").alias("v"))))
     return members.where(F.col("u") != F.col("v")).distinct()
 
@@ -114,7 +115,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     edges = identity_links(patients)
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
+    return (join_per_key(labels, sizes, ["label"])
             .select(F.col("id").alias("patient_id"), F.col("label").alias("cluster_id"),
                     F.col("cluster_size").cast("bigint")))
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.tables import narrow_join, read_table, stored
 from carelake.llm.words import Memo, in_slices, kept, spaced_words
+from carelake.operators.frames import join_per_key
 from carelake.operators.identity import connected_components
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -316,9 +317,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     blocks = (single.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
               .where(F.col("n") > 1)
               .select("cluster", F.ceil(F.col("bytes") / (BLOCK_SHINGLES * 6)).alias("blocks")))
-    chosen = stored(single.select("cluster", F.col("first").alias("id")).distinct().join(blocks, "cluster"), "compared")
+    chosen = stored(join_per_key(single.select("cluster", F.col("first").alias("id")).distinct(), blocks, ["cluster"]), "compared")
     similar = _compared(narrow_join(rows, chosen, "id"), size, percent)
-    equal = (copies.join(single.select("cluster", "copy", "first"), ["cluster", "copy"])
+    equal = (join_per_key(copies, single.select("cluster", "copy", "first"), ["cluster", "copy"])
              .where(F.col("id") != F.col("first"))
              .select(F.col("id").alias("src"), F.col("first").alias("dst")))
     return (connected_components(clusters.select("id").distinct(), stored(similar.union(equal), "links"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import read_table, stored
+from carelake.operators.frames import join_per_key
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -64,7 +65,7 @@ def _templates(shapes: DataFrame) -> DataFrame:
         apart = F.abs(F.col("bad") - F.col("share") * F.col("examples"))
         # One page more or less is never clear, however rare blocked pages are.
         clear = apart - 1 > CLEAR_DIFFERENCE * F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("examples"))
-        steps = branches.join(mixed, ["host", "template"]).select("host", "template", "segment", clear.alias("own"))
+        steps = join_per_key(branches, mixed, ["host", "template"]).select("host", "template", "segment", clear.alias("own"))
         step = (F.when(F.col("own"), F.concat(F.lit("/"), F.replace("segment", F.lit("*"), F.lit("%2A"))))
                 .when(~F.col("own"), "/*").otherwise(F.repeat(F.lit("/*"), F.size("shape") - level)))
         current = stored(current.join(steps, ["host", "template", "segment"], "left").select(
@@ -95,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     prior = (blocked + 1) / (labelled + 2)
     purity = (F.sum("blocked") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
     judged = templates.groupBy("host", "template").agg((purity >= BLOCK_SHARE).alias("bad"))
-    known = templates.select("host", "shape", "template").join(judged, ["host", "template"])
+    known = join_per_key(templates.select("host", "shape", "template"), judged, ["host", "template"])
     return (shaped.join(known, ["host", "shape"], "left")
             .withColumn("verdict", F.coalesce(verdicts, F.when(F.col("bad"), "block").otherwise("allow")))
             .select(*[F.col("row")[c].alias(c) for c in pages.columns if c not in JUDGED], *JUDGED))

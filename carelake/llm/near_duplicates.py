@@ -9,7 +9,9 @@ sketches of enough parts with others are therefore the only ones that need a com
 
 Candidates are never written out as pairs. Documents sharing a sketch are linked
 to the smallest id among them, which keeps them together in a cluster, and each
-cluster is then compared exactly. Comparing follows links from document to
+cluster is then compared exactly. Only the rarest sketches of a document link it: similar
+documents share one of those too, while passages found in very many documents would chain
+unrelated ones into clusters that grow with the corpus. Comparing follows links from document to
 document and drops those already reached, so a large group of copies takes a few
 passes. Clusters beyond a size bound are cut into blocks, every two of which meet
 in one task.
@@ -116,7 +118,7 @@ class Sketcher:
 # A document takes part in a band as the node id * BANDS + band.
 BAND_BITS = 9
 BANDS = 1 << BAND_BITS
-NO_NODE = -1  # would be the last band of a document, which no set is large enough for
+NO_BAND = BANDS - 1  # no set is large enough for it, so that nodes of this band can stand for other things
 
 
 def _sorted_runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,15 +152,21 @@ def _range_edges(ranges: int) -> np.ndarray:
     return (np.arange(1, ranges) * (2.0 ** 64 / ranges)).astype(np.uint64)
 
 
-def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, bands) of the documents of (id, text) that share enough keys with others to be similar to one.
+# The most frequent keys whose numbers of documents are known when documents are linked, and how many those are at least.
+COMMON_KEYS, COMMON = 500_000, 3
+
+
+def shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, shared) of the documents of (id, text) that share enough keys with others to be similar to one.
 
     A passage that many documents contain gives each of them a few shared keys. Similar
     documents share many more, so that counting them leaves out most of the others.
 
     Keys travel in packed arrays, one for each batch of documents and range of keys, cut to
     32 bits: a chance match can only keep a document too many. A key that several documents of a
-    batch hold is counted there and sent once, without a document.
+    batch hold is counted there and sent once, with their number in place of a document.
+
+    Rows of ``NO_BAND`` hold common keys instead, with the number of their documents.
     """
     ranges = _key_ranges(docs)
 
@@ -175,9 +183,8 @@ def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFra
             single = count[place] == 1
             counted = np.stack([nodes, np.bincount(places[~single], minlength=len(found)),
                                 np.array([needed for _, needed, _ in found], np.int64)], axis=1)
-            several = several[count > 1]
-            keys = np.concatenate([keys[single], several])
-            nodes = np.concatenate([nodes[places[single]], np.full(len(several), NO_NODE)])
+            keys = np.concatenate([keys[single], several[count > 1]])
+            nodes = np.concatenate([nodes[places[single]], NO_BAND - count[count > 1] * BANDS])
             part = np.searchsorted(edges, keys, "right")
             order = np.argsort(part, kind="stable")  # keys of a document stay together, which compresses well
             cuts = np.searchsorted(part[order], np.arange(1, ranges))
@@ -190,34 +197,60 @@ def documents_with_partners(docs: DataFrame, size: int, percent: int) -> DataFra
     def meet(table: pa.Table) -> pa.Table:
         keys, nodes, counted = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
                                 for name, kind in (("keys", np.uint32), ("nodes", np.int64), ("counted", np.int64)))
-        _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
-        found, shared = np.unique(nodes[(count[place] > 1) & (nodes != NO_NODE)], return_counts=True)
+        several = nodes & NO_BAND == NO_BAND
+        distinct, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+        found, shared = np.unique(nodes[(count[place] > 1) & ~several], return_counts=True)
+        held = np.bincount(place, np.where(several, -(nodes >> BAND_BITS), 1), len(distinct)).astype(np.int64)
+        common = np.flatnonzero(held >= COMMON)
+        common = common[np.argsort(-held[common], kind="stable")[:COMMON_KEYS // ranges]]
         counted = counted.reshape(-1, 3)
-        return pa.table({"node": np.concatenate([counted[:, 0], found]), "shared": np.concatenate([counted[:, 1], shared]),
-                         "needed": pa.array([*counted[:, 2].tolist(), *[None] * len(found)], pa.int64())})
+        return pa.table({"node": np.concatenate([counted[:, 0], found, distinct[common].astype(np.int64) * BANDS + NO_BAND]),
+                         "shared": np.concatenate([counted[:, 1], shared, held[common]]),
+                         "needed": pa.array([*counted[:, 2].tolist(), *[None] * (len(found) + len(common))], pa.int64())})
 
     packed = docs.mapInArrow(pack, "part int, keys binary, nodes binary, counted binary")
     counts = packed.groupBy("part").applyInArrow(meet, "node bigint, shared bigint, needed bigint")
     return (counts.groupBy("node").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
-            .where(F.col("shared") >= F.col("needed"))
-            .groupBy(F.shiftright("node", BAND_BITS).alias("id"))
-            .agg(F.collect_set(F.pmod("node", F.lit(BANDS)).cast("int")).alias("bands")))
+            .where((F.col("shared") >= F.col("needed")) | F.col("needed").isNull()).select("node", "shared"))
+
+
+class RarestKeys:
+    """The keys of a document that are enough to find all documents similar to it.
+
+    Two documents that share ``needed`` of their keys share one of those that are left when each
+    drops its last ``needed`` - 1 in an order common to all. Any order will do; with the most
+    frequent keys last, few unrelated documents meet.
+    """
+
+    def __init__(self, common: pa.Table):
+        self.keys, self.documents = (common.column(name).to_numpy() for name in ("key", "documents"))
+
+    def __call__(self, keys: np.ndarray, needed: int) -> np.ndarray:
+        documents = np.zeros(len(keys), np.int64)
+        if len(self.keys):
+            short = keys.astype(np.uint32)
+            place = np.minimum(np.searchsorted(self.keys, short), len(self.keys) - 1)
+            documents = np.where(self.keys[place] == short, self.documents[place], documents)
+        return keys[np.lexsort((keys, documents))[:len(keys) - needed + 1]]
 
 
-def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst) between documents of (id, text, bands) that share a key, as stars around the smallest id.
+def candidate_links(docs: DataFrame, common: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) between documents of (id, text, bands) that share a rare key, as stars around the smallest id.
 
     Both are nodes, id * ``BANDS`` + size band, so that chains of shared passages don't
     run on from short documents to long ones. A batch sends one id per key, so a key of
-    very many documents stays small.
+    very many documents stays small. ``common`` has at most ``COMMON_KEYS`` rows (key, documents),
+    which every worker holds.
     """
     ranges = _key_ranges(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(common.orderBy("key").toArrow())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, sketch, edges = kept(Shingles, size), Sketcher(percent), _range_edges(ranges)
+        rarest = RarestKeys(shared.value)
         for batch in in_slices(batches, PACKED_DOCUMENTS):
-            found = [(i * BANDS + band, keys) for i, text, bands in zip(*(c.to_pylist() for c in batch.columns))
-                     for band, _, keys in sketch(shingles(text)) if band in bands]
+            found = [(i * BANDS + band, rarest(keys, needed)) for i, text, bands in zip(*(c.to_pylist() for c in batch.columns))
+                     for band, needed, keys in sketch(shingles(text)) if band in bands]
             nodes = np.repeat(np.array([node for node, _ in found], np.int64), [len(keys) for _, keys in found])
             keys, nodes, links = _stars(np.concatenate([np.empty(0, np.uint64), *(keys for _, keys in found)]), nodes)
             cuts = np.searchsorted(keys, edges)
@@ -304,8 +337,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     one of its rows does. Ids are integers below 2 ** 54.
     """
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
-    partners = stored(documents_with_partners(rows, size, percent), "partners")
-    links = stored(candidate_links(narrow_join(rows, partners, "id"), size, percent), "candidate-links")
+    counted = stored(shared_keys(rows, size, percent), "shared-keys")
+    number, band = F.shiftright("node", BAND_BITS), F.pmod("node", F.lit(BANDS)).cast("int")
+    common = counted.where(band == NO_BAND).select(number.alias("key"), F.col("shared").alias("documents"))
+    partners = stored(counted.where(band != NO_BAND).groupBy(number.alias("id")).agg(F.collect_set(band).alias("bands")), "partners")
+    links = stored(candidate_links(narrow_join(rows, partners, "id"), common, size, percent), "candidate-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     clusters = stored(connected_components(ends, links).select(
         F.shiftright("id", BAND_BITS).alias("id"), F.col("label").alias("cluster")), "clusters")

@@ -130,6 +130,23 @@ def test_clusters_cut_into_blocks_keep_their_links(docs, monkeypatch):
     assert [found.get(i, i) for i in range(len(expected))] == expected
 
 
+def test_a_common_passage_does_not_join_clusters(spark, monkeypatch):
+    # Texts made up for the test: 20 pairs of copies that differ in a word, and a passage that all contain.
+    compared, clusters = near_duplicates._compared, []
+
+    def watched(members, size, percent):
+        clusters.extend(members.groupBy("cluster").count().collect())
+        return compared(members, size, percent)
+
+    monkeypatch.setattr(near_duplicates, "_compared", watched)
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [" ".join([*(f"w{k}x{i}" for i in range(160)), passage, end]) for k in range(20) for end in ("one", "two")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["id"]: r["component"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
+    assert max(r["count"] for r in clusters) <= 4  # two pairs may share a rare key by chance
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert near_duplicates.drop_near_duplicates(empty).count() == 0

@@ -109,11 +109,15 @@ def standardize_date_columns(df: DataFrame, columns: Sequence[str] | None = None
     return df.withColumns({c: parse_iso_date(F.col(c), formats) for c in cols})
 
 
-def source_row_key(df: DataFrame) -> Column:
-    """128 bits that tell rows of ``df`` apart; NULL and '' differ, and -0.0 equals 0.0."""
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit numbers that together tell rows of ``df`` apart; NULL and '' differ, and -0.0 equals 0.0."""
     missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(i), missing, *df.columns)), 16, "0") for i in range(2)]
-    return F.unhex(F.concat(*halves))
+    return [F.xxhash64(F.lit(i), missing, *df.columns) for i in range(2)]
+
+
+def source_row_key(df: DataFrame) -> Column:
+    """The :func:`row_hashes` of a row as one value of 128 bits."""
+    return F.unhex(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in row_hashes(df)]))
 
 
 def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Profiles of raw tables: rows, repeats, NULL cells and missing keys.
 
 All table-level figures come from ONE grouped scan per table: grouping by
-every column yields the distinct rows with their repeat counts, from which
-rows, distinct rows, duplicates, NULL cells and missing keys all follow. The
-grouping aggregates map-side before the shuffle, so heavily repeated rows
-collapse early, and NULLs group together (unlike ``count(DISTINCT ...)``,
-which would skip rows containing a NULL).
+128 bits of hash over every column yields the distinct rows with their repeat
+counts, from which rows, distinct rows, duplicates, NULL cells and missing keys
+all follow. Only hashes and these few figures are shuffled, never the rows
+themselves. The grouping aggregates map-side before the shuffle, so heavily
+repeated rows collapse early, and NULLs group together (unlike
+``count(DISTINCT ...)``, which would skip rows containing a NULL).
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.frames import union_all
 from carelake.functions import is_missing_key
-from carelake.operators.cleansing import LANDING_COLUMNS
-
-_ROWS = "__carelake_rows"
+from carelake.operators.cleansing import LANDING_COLUMNS, row_hashes
 
 
 def _quoted(name: str) -> str:
@@ -48,15 +47,17 @@ def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str]
     missing = F.lit(False)
     for k in keys:
         missing = missing | is_missing_key(F.col(k))
-    groups = df.groupBy(*[df[c] for c in df.columns]).agg(F.count(F.lit(1)).alias(_ROWS))
-    rows = F.col(_ROWS)
+    first, second = row_hashes(df)
+    groups = (df.select(first.alias("first"), second.alias("second"), _null_cells(df).alias("nulls"), missing.alias("missing"))
+              .groupBy("first", "second", "nulls", "missing").agg(F.count(F.lit(1)).alias("rows")))
+    rows = F.col("rows")
     zero = F.lit(0).cast("bigint")
     return (groups.agg(
                 F.coalesce(F.sum(rows), zero).alias("row_count"),
                 F.count(F.lit(1)).alias("distinct_rows"),
-                F.coalesce(F.sum(rows * _null_cells(df)), zero).alias("null_cells"),
-                F.coalesce(F.sum(F.when(missing, rows).otherwise(zero)), zero).alias("missing_key_rows"),
-                F.count_if(~missing).alias("clean_rows"))
+                F.coalesce(F.sum(rows * F.col("nulls")), zero).alias("null_cells"),
+                F.coalesce(F.sum(F.when(F.col("missing"), rows).otherwise(zero)), zero).alias("missing_key_rows"),
+                F.count_if(~F.col("missing")).alias("clean_rows"))
             .select(F.lit(table_name).alias("table_name"),
                     F.lit(len(df.columns)).cast("bigint").alias("column_count"),
                     F.col("row_count").cast("bigint").alias("row_count"),

@@ -77,3 +77,13 @@ def test_optional_date_formats(spark):
     df = spark.createDataFrame([("05/03/2024",), ("2024-1-2",), ("31/02/2024",), ("x",)], "bill_date string")
     got = [r[0] for r in cleansing.standardize_date_columns(df, formats=["dd/MM/yyyy"]).collect()]
     assert got == [dt.date(2024, 3, 5), dt.date(2024, 1, 2), None, None]
+
+
+def test_a_profile_shuffles_hashes_instead_of_rows(spark, capsys):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("", "a", 0.0), ("b", "c", float("nan")), ("b", "c", float("nan"))]
+    profile = profiling.profile_counts(spark.createDataFrame(rows, "name string, street string, paid double"), "rows", ["name"])
+    found = profile.first()
+    assert (found["row_count"], found["distinct_rows"], found["null_cells"], found["missing_key_rows"], found["clean_rows"]) == (6, 4, 3, 2, 2)
+    capsys.readouterr()
+    profile.explain()
+    assert not any("street" in line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)

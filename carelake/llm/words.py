@@ -6,6 +6,7 @@ more, so a table of 256 bytes decides exactly which characters make a word.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 
@@ -45,6 +46,7 @@ def kept(make, *arguments):
     """
     if any(other.__module__ != make.__module__ for other, _ in _KEPT):
         _KEPT.clear()
+        gc.collect()  # encoders refer to themselves through their caches
     if (make, arguments) not in _KEPT:
         _KEPT[make, arguments] = make(*arguments)
     return _KEPT[make, arguments]

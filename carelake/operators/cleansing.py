@@ -9,7 +9,8 @@ filter, so a missing key is dropped rather than turned into 'Unknown'.
 Only step 1 shuffles (a hash aggregate over all columns with a map-side
 combine, so even a row repeated a billion times collapses before the
 exchange); the other four steps are narrow projections and filters that fuse
-into the same code-generated stage.
+into the same code-generated stage. Where it is known which rows may have
+copies, only those are shuffled.
 """
 
 from __future__ import annotations
@@ -28,12 +29,23 @@ from carelake.sources.landing import LazyTables
 UNKNOWN = "Unknown"
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+def repeated_hashes(df: DataFrame) -> DataFrame:
+    """Hashes (column ``_hash``) that several rows of ``df`` share: those of all copies, and a few others by chance."""
+    return df.select(F.xxhash64(*df.columns).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash")
+
+
+def drop_exact_duplicates(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Step 1: keep one copy of rows equal in every column (NULL equals NULL).
 
-    Values compare as stored, so padding and case make rows different.
+    Values compare as stored, so padding and case make rows different. With ``repeated``, the
+    :func:`repeated_hashes` of ``df``, only rows with such a hash are shuffled and compared;
+    every executor then holds these hashes.
     """
-    return df.dropDuplicates()
+    if repeated is None:
+        return df.dropDuplicates()
+    hashed, several = df.withColumn("_hash", F.xxhash64(*df.columns)), F.broadcast(repeated)
+    return (hashed.join(several, "_hash", "left_anti").select(df.columns)
+            .union(hashed.join(several, "_hash", "left_semi").select(df.columns).dropDuplicates()))
 
 
 def trim_string_columns(df: DataFrame) -> DataFrame:
@@ -120,10 +132,11 @@ def source_row_key(df: DataFrame) -> Column:
     return F.unhex(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in row_hashes(df)]))
 
 
-def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -> DataFrame:
+def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None, repeated: DataFrame | None = None) -> DataFrame:
     """The full Silver chain for one dataset, as one lazy plan.
 
     With ``row_key``, a column of that name identifies the source row of each Silver row.
+    ``repeated`` is passed to :func:`drop_exact_duplicates`.
 
     Equivalent to applying steps 1-5 in order, but the four row-level steps
     are fused into one filter and one projection built from a single look at
@@ -132,8 +145,12 @@ def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -
     date parse of its input. Fewer plan nodes means less analysis on the
     driver; the executed plan is the same single code-generated stage.
     """
+    return cleanse_rows(drop_exact_duplicates(df, repeated), dataset, row_key)
+
+
+def cleanse_rows(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -> DataFrame:
+    """Steps 2 to 5 of :func:`cleanse`, which leave copies of a row in place."""
     ds = DATASET_BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    deduped = drop_exact_duplicates(df)
     fields = df.schema.fields
     dates = set(date_column_names(df, ds.date_columns))
     present = None
@@ -153,7 +170,7 @@ def cleanse(df: DataFrame, dataset: Dataset | str, row_key: str | None = None) -
         columns.append(c.alias(f.name))
     if row_key is not None:
         columns.append(source_row_key(df).alias(row_key))
-    filtered = deduped.where(present) if present is not None else deduped
+    filtered = df.where(present) if present is not None else df
     return filtered.select(*columns)
 
 

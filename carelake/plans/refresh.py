@@ -34,6 +34,7 @@ from carelake.operators.cleansing import (
 )
 from carelake.operators.erasure import mark_erased
 from carelake.operators.marts import build_marts
+from carelake.session import shared_root
 from carelake.sources.datasets import (
     AUDIT_SCHEMA,
     AUDIT_TABLE,
@@ -74,16 +75,42 @@ def bronze_ingest(spark: SparkSession, landing_folder: str, warehouse: Warehouse
                    for ds in datasets])
 
 
+# Values of 64 bits that every executor can hold for a join, in about 200 MB.
+HELD_VALUES = 4_000_000
+
+
+def few_enough(values: DataFrame) -> bool:
+    """Whether stored ``values``, a few short columns, can be sent to every executor."""
+    return values.limit(HELD_VALUES + 1).count() <= HELD_VALUES
+
+
+def clean_copy(rows: DataFrame, dataset: Dataset, row_key: str | None = None) -> DataFrame:
+    """The Silver form of ``rows``, of which only rows that may have copies are shuffled.
+
+    Runs a job that finds them by their hashes. If they are too many to be known everywhere, all
+    rows are shuffled.
+    """
+    shared_root(rows.sparkSession)
+    repeated = cleansing.repeated_hashes(rows).checkpoint()
+    return cleansing.cleanse(rows, dataset, row_key, repeated if few_enough(repeated) else None)
+
+
+def store_silver(warehouse: Warehouse, tables: Mapping[str, DataFrame], datasets: tuple[Dataset, ...] = DATASETS,
+                 row_key: str | None = None) -> dict[str, DataFrame]:
+    """Cleanse ``tables`` into the warehouse's Silver tables, in order, and return those."""
+    warehouse.ensure_namespace(SILVER, "Cleansed tables")
+    for ds in datasets:
+        warehouse.overwrite_keep_schema(clean_copy(tables[ds.name], ds, row_key), SILVER, ds.name)
+    return {ds.name: warehouse.read(SILVER, ds.name) for ds in datasets}
+
+
 def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> DataFrame:
     """Cleanse every Bronze table into its Silver table, in order.
 
     Returns (table_name, bronze_rows, silver_rows, removed_rows) from the
     stored tables.
     """
-    warehouse.ensure_namespace(SILVER, "Cleansed tables")
-    for ds in datasets:
-        warehouse.overwrite_keep_schema(cleansing.cleanse(warehouse.read(BRONZE, ds.name), ds, ROW_KEY),
-                                        SILVER, ds.name)
+    store_silver(warehouse, LazyTables([ds.name for ds in datasets], lambda name: warehouse.read(BRONZE, name)), datasets, ROW_KEY)
     frames = []
     for ds in datasets:
         b = warehouse.read(BRONZE, ds.name).agg(F.count(F.lit(1)).alias("bronze_rows"))

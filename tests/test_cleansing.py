@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from carelake.operators import cleansing, profiling
 
 
@@ -87,3 +89,16 @@ def test_a_profile_shuffles_hashes_instead_of_rows(spark, capsys):
     capsys.readouterr()
     profile.explain()
     assert not any("street" in line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)
+
+
+def test_only_rows_that_may_have_copies_are_compared(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("", "a", 0.0), ("b", "c", float("nan")), ("b", "c", float("nan")), ("d", "c", 1.0)]
+    df = spark.createDataFrame(rows, "name string, street string, paid double").repartition(3)
+    repeated = cleansing.repeated_hashes(df)
+    found = cleansing.drop_exact_duplicates(df, repeated)
+    assert found.columns == df.columns and found.count() == 5
+    assert sorted(map(str, found.collect())) == sorted(map(str, df.dropDuplicates().collect()))
+    assert repeated.count() < 5  # rows that are alone are not among those shuffled
+    # Hashes of rows without copies do no harm.
+    every = df.select(F.xxhash64(*df.columns).alias("_hash")).distinct()
+    assert cleansing.drop_exact_duplicates(df, every).count() == 5

@@ -24,14 +24,7 @@ from carelake.operators.attribution import (
     appointment_department,
 )
 from carelake.operators.cleansing import SILVER_CTES
-from carelake.operators.reach import (
-    appointment_pairs,
-    distinct_id_counts,
-    paid_amount,
-    pending_amount,
-    treatment_totals,
-    visit_counts,
-)
+from carelake.operators.reach import activity_totals, distinct_id_counts, paid_amount, pending_amount
 from carelake.sources.datasets import (
     MART_APPOINTMENT_DASHBOARD,
     MART_DOCTOR_PERFORMANCE,
@@ -56,16 +49,11 @@ def patient_summary(patients: DataFrame, appointments: DataFrame,
     Visits come from the patient's appointments; treatments and their cost
     from the treatments of those appointments; billed, paid and pending
     amounts from the bills of those treatments. Paid + pending = billed.
-
-    Appointments are grouped once per (appointment, patient), serving both
-    the visit counts and the treatment path; treatment and bill totals are summed
-    up per appointment before they meet its patients.
     """
-    pairs = appointment_pairs(appointments, "patient_id",
-                              {"completed_appointments": matches_label("status", COMPLETED)})
-    visits = visit_counts(pairs, "patient_id", ["completed_appointments"], "total_appointments")
-    money = treatment_totals(treatments, pairs, "patient_id", billing).select(
-        "patient_id", F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_cost"),
+    activity = activity_totals(appointments, "patient_id", {"completed_appointments": matches_label("status", COMPLETED)},
+                               treatments, billing).select(
+        "patient_id", F.col("visits").alias("total_appointments"), "completed_appointments",
+        F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_cost"),
         F.col("billed").alias("total_billed_amount"), F.col("paid").alias("total_paid_amount"),
         F.col("pending").alias("total_pending_amount"))
     measures = ["total_appointments", "completed_appointments", "total_treatments",
@@ -74,8 +62,7 @@ def patient_summary(patients: DataFrame, appointments: DataFrame,
     return (patients.select("patient_id",
                             _full_name("first_name", "last_name").alias("patient_name"),
                             "gender", "insurance_provider")
-            .join(visits, "patient_id", "left")
-            .join(money, "patient_id", "left")
+            .join(activity, "patient_id", "left")
             .fillna(0, subset=measures)
             .select("patient_id", "patient_name", "gender", "insurance_provider", *measures))
 
@@ -89,18 +76,16 @@ def doctor_performance(doctors: DataFrame, appointments: DataFrame,
     """
     flags = {"completed_appointments": matches_label("status", COMPLETED),
              "cancelled_appointments": matches_label("status", CANCELLED)}
-    pairs = appointment_pairs(appointments, "doctor_id", flags)
-    visits = visit_counts(pairs, "doctor_id", list(flags), "total_appointments")
-    treated = treatment_totals(treatments, pairs, "doctor_id").select(
-        "doctor_id", F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_revenue"))
+    activity = activity_totals(appointments, "doctor_id", flags, treatments).select(
+        "doctor_id", F.col("visits").alias("total_appointments"), *flags,
+        F.col("treatments").alias("total_treatments"), F.col("cost").alias("total_treatment_revenue"))
     measures = ["total_appointments", "completed_appointments", "cancelled_appointments",
                 "total_treatments", "total_treatment_revenue"]
     return (doctors.select("doctor_id",
                            _full_name("first_name", "last_name").alias("doctor_name"),
                            "specialization",
                            F.col("hospital_branch").alias("department"))
-            .join(visits, "doctor_id", "left")
-            .join(treated, "doctor_id", "left")
+            .join(activity, "doctor_id", "left")
             .fillna(0, subset=measures)
             .select("doctor_id", "doctor_name", "specialization", "department", *measures))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import matches_label
@@ -65,56 +65,54 @@ def bill_sums_by(billing: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(pending_amount()).alias("pending"))
 
 
-def appointment_pairs(appointments: DataFrame, key: str,
-                      flags: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per (appointment_id, ``key``): its Silver row count and status flags.
+def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
+    """What was done and billed under each appointment; see :func:`activity_totals`.
 
-    Serves both the visit counts and the treatment path, so appointments
-    are grouped once per mart.
+    One row for the sums of each appointment, whose ``treatment_id`` is NULL, and one for each of
+    its treatments that lies under other appointments too.
     """
-    flags = dict(flags or {})
-    return appointments.groupBy("appointment_id", key).agg(
-        F.count(F.lit(1)).alias("a_rows"),
-        *[F.bool_or(expr).alias(name) for name, expr in flags.items()])
-
-
-def visit_counts(pairs: DataFrame, key: str, flags: list[str], total_name: str) -> DataFrame:
-    """Distinct appointments per ``key`` (and those having each flag) from the pairs."""
-    present = F.col("appointment_id").isNotNull()
-    return pairs.groupBy(key).agg(
-        F.count("appointment_id").alias(total_name),
-        *[F.count_if(present & F.coalesce(F.col(f), F.lit(False))).alias(f) for f in flags])
-
-
-def treatment_totals(treatments: DataFrame, pairs: DataFrame, key: str, billing: DataFrame | None = None) -> DataFrame:
-    """Per ``key``: treatments, their cost, and billed, paid and pending amounts with ``billing``.
-
-    ``pairs`` are the :func:`appointment_pairs` of ``key``; treatments whose appointment is
-    unknown reach no key. Costs, bills and numbers of treatments are summed up per appointment
-    before appointments meet their keys. So an appointment id shared by very many rows, as the
-    default for missing ids is, joins one row per key. Only a treatment that lies under several
-    appointments could be counted twice for a key; just these are followed one by one.
-    """
-    per_treatment = treatments.groupBy("treatment_id", "appointment_id").agg(
-        F.count(F.lit(1)).alias("t_rows"),
-        F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost"))
-    spread = treatments.groupBy("treatment_id").agg(
-        (F.min("appointment_id") != F.max("appointment_id")).alias("several"))
-    known = per_treatment.join(spread, "treatment_id")
-    amounts = []
+    none = F.lit(None).cast(treatments.schema["treatment_id"].dataType)
+    by_id = Window.partitionBy("treatment_id")
+    known = (treatments.where(F.col("treatment_id").isNotNull() & F.col("appointment_id").isNotNull())
+             .select("treatment_id", "appointment_id", F.coalesce("cost", F.lit(0.0)).alias("cost")).repartition("treatment_id")
+             .groupBy("treatment_id", "appointment_id").agg(F.count(F.lit(1)).alias("t_rows"), F.sum("cost").alias("cost"))
+             .withColumn("several", F.min("appointment_id").over(by_id) != F.max("appointment_id").over(by_id)))
+    amounts = {"cost": F.col("cost")}
     if billing is not None:
         known = known.join(bill_sums_by(billing, ["treatment_id"]), "treatment_id", "left")
-        amounts = ["billed", "paid", "pending"]
-    per_appointment = known.groupBy("appointment_id").agg(
-        F.count_if(~F.col("several")).alias("treatments"), F.sum("cost").alias("cost"),
-        *[F.sum(F.col("t_rows") * F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in amounts])
-    sums = (per_appointment.join(pairs.select("appointment_id", key, "a_rows"), "appointment_id").groupBy(key)
-            .agg(F.sum("treatments").alias("treatments"),
-                 *[F.sum(F.col("a_rows") * F.col(c)).alias(c) for c in ["cost", *amounts]]))
-    repeated = (known.where("several").select("treatment_id", "appointment_id").join(pairs.select("appointment_id", key), "appointment_id")
-                .select(key, "treatment_id").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("repeated")))
-    return (sums.join(repeated, key, "left")
-            .withColumn("treatments", F.col("treatments") + F.coalesce("repeated", F.lit(0))).drop("repeated"))
+        amounts |= {c: F.col("t_rows") * F.coalesce(c, F.lit(0.0)) for c in ("billed", "paid", "pending")}
+    listed = F.when(F.col("several"), F.array(none, "treatment_id")).otherwise(F.array(none))
+    of_sums = F.col("treatment_id").isNull()
+    return (known.select("appointment_id", F.explode(listed).alias("treatment_id"), F.when(F.col("several"), 0).otherwise(1).alias("treatments"),
+                         *[value.alias(c) for c, value in amounts.items()])
+            .repartition("appointment_id").groupBy("appointment_id", "treatment_id")
+            .agg(*[F.sum(F.when(of_sums, F.col(c))).alias(c) for c in ("treatments", *amounts)]))
+
+
+def activity_totals(appointments: DataFrame, key: str, flags: Mapping[str, Column], treatments: DataFrame,
+                    billing: DataFrame | None = None) -> DataFrame:
+    """Per patient or doctor (``key``): visits, visits having each flag, treatments and their cost.
+
+    With ``billing`` also the amounts billed, paid and pending. Visits and treatments are distinct
+    ids; treatments whose appointment is unknown reach no key.
+
+    Each table is shuffled once by the id that it is joined on, and grouped where it then lies.
+    Costs, bills and numbers of treatments are summed up per appointment before appointments
+    meet their keys. So an appointment id shared by very many rows, as the default for missing
+    ids is, joins one row per key. Only a treatment that lies under several appointments could
+    be counted twice for a key; just these are followed one by one.
+    """
+    visits = (appointments.select("appointment_id", key, *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()])
+              .repartition("appointment_id").groupBy("appointment_id", key)
+              .agg(F.count(F.lit(1)).alias("a_rows"), *[F.bool_or(name).alias(name) for name in flags]))
+    amounts = ["cost"] if billing is None else ["cost", "billed", "paid", "pending"]
+    visit = F.col("appointment_id").isNotNull() & F.col("treatment_id").isNull()
+    per_treatment = visits.join(_treated(treatments, billing), "appointment_id", "left").groupBy(key, "treatment_id").agg(
+        F.count_if(visit).alias("visits"), *[F.count_if(visit & F.col(name)).alias(name) for name in flags],
+        F.sum("treatments").alias("treatments"), *[F.sum(F.col("a_rows") * F.col(c)).alias(c) for c in amounts])
+    return per_treatment.groupBy(key).agg(
+        *[F.sum(c).alias(c) for c in ("visits", *flags, *amounts)],
+        (F.coalesce(F.sum("treatments"), F.lit(0)) + F.count("treatment_id")).alias("treatments"))
 
 
 def treatment_branch_reach(treatments: DataFrame, appointments: DataFrame,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carelake.operators import analytics, marts, reports
-from carelake.plans import jobs
+from carelake.plans import jobs, refresh
 from carelake.plans.layers import Layers
+from carelake.sources.datasets import DATASETS
+from carelake.sources.storage import Warehouse
 
 
 def test_building_marts_and_reports_runs_no_job(spark, medium):
@@ -80,3 +82,33 @@ def test_reconciliation_laws(spark, odd):
         assert r["rejected_record_count"] >= r["duplicate_record_count"]
         assert r["valid_record_count"] == r["silver_record_count"]
         assert (r["pipeline_status"] == "FAILED") == (r["error_message"] is not None)
+
+
+def test_patient_and_doctor_marts_read_each_table_once(spark, capsys):
+    """Made-up rows; treatment T1 lies under two visits of one patient and counts once."""
+    patients = spark.createDataFrame([("P1", "Ann", "Lee", "F", "Care"), ("P2", "Bo", "Ray", "M", "Care")],
+                                     "patient_id string, first_name string, last_name string, gender string, insurance_provider string")
+    doctors = spark.createDataFrame([("D1", "Cy", "Poe", "Surgery", "Central")],
+                                    "doctor_id string, first_name string, last_name string, specialization string, hospital_branch string")
+    appointments = spark.createDataFrame([("A1", "P1", "D1", "Completed"), ("A2", "P1", "D1", "cancelled"), ("A3", "P2", "D1", "Completed")],
+                                         "appointment_id string, patient_id string, doctor_id string, status string")
+    treatments = spark.createDataFrame([("T1", "A1", 10.0), ("T1", "A2", 10.0), ("T2", "A1", 5.0)],
+                                       "treatment_id string, appointment_id string, cost double")
+    billing = spark.createDataFrame([("B1", "T1", 4.0, "Paid"), ("B2", "T2", 3.0, "Failed")],
+                                    "bill_id string, treatment_id string, amount double, payment_status string")
+    summary = marts.patient_summary(patients, appointments, treatments, billing)
+    performance = marts.doctor_performance(doctors, appointments, treatments)
+    for mart, tables in ((summary, 4), (performance, 3)):
+        capsys.readouterr()
+        mart.explain()
+        assert sum("Scan" in line for line in capsys.readouterr().out.splitlines()) == tables
+    assert sorted(tuple(r)[4:] for r in summary.collect()) == [(1, 1, 0, 0.0, 0.0, 0.0, 0.0), (2, 1, 2, 25.0, 11.0, 8.0, 3.0)]
+    assert [tuple(r)[4:] for r in performance.collect()] == [(3, 2, 1, 2, 25.0)]
+
+
+def test_silver_is_the_same_if_copies_are_too_many_to_be_known_everywhere(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("P1", " Ann"), ("P1", " Ann"), ("P1", "Ann"), (None, "Bo")], "patient_id string, first_name string")
+    for held in (refresh.HELD_VALUES, 0):
+        monkeypatch.setattr(refresh, "HELD_VALUES", held)
+        silver = refresh.store_silver(Warehouse(spark, f"{scratch}/{held}"), {"patients": rows}, DATASETS[:1])
+        assert sorted(map(tuple, silver["patients"].collect())) == [("P1", "Ann"), ("P1", "Ann"), ("Unknown", "Bo")]

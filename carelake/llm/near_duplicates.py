@@ -55,7 +55,7 @@ class Shingles:
     """Sorted distinct shingle hashes of a text; fewer words than ``size`` form one shingle."""
 
     def __init__(self, size: int):
-        self.size, self.codes = size, Memo(_word_hash)
+        self.size, self.codes = size, Memo(_word_hash, 100_000)
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = spaced_words(text)

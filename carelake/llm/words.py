@@ -6,6 +6,7 @@ more, so a table of 256 bytes decides exactly which characters make a word.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import re
 from collections.abc import Iterator
@@ -39,14 +40,23 @@ def in_slices(batches: Iterator, rows: int = 500) -> Iterator:
 _KEPT: dict = {}
 
 
+def release_freed_memory() -> None:
+    """Give memory that Python has freed back to the system, where the C library can do that."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def kept(make, *arguments):
     """``make(*arguments)``, made once in a worker process, which runs many tasks and so keeps its caches filled.
 
-    What one operator made is let go when the worker runs another, which needs the memory itself.
+    What one operator made is let go when the worker runs another. The memory goes back to the
+    system, as the executor and its other workers need it too.
     """
     if any(other.__module__ != make.__module__ for other, _ in _KEPT):
         _KEPT.clear()
         gc.collect()  # encoders refer to themselves through their caches
+        release_freed_memory()
     if (make, arguments) not in _KEPT:
         _KEPT[make, arguments] = make(*arguments)
     return _KEPT[make, arguments]

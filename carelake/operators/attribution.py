@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.reach import ALONE
+
 
 def treatment_attribution(treatments: DataFrame, appointments: DataFrame) -> DataFrame:
     """Each Silver treatment with the patient and doctor of its appointment.
@@ -47,9 +49,8 @@ def appointment_department(appointments: DataFrame, doctors: DataFrame) -> DataF
     triage roster's hot doctor id then costs no skewed shuffle.
     """
     branches = doctors.select("doctor_id", F.col("hospital_branch").alias("department"))
-    return (appointments.select("appointment_id", "doctor_id", "appointment_date", "status")
-            .join(branches, "doctor_id", "left")
-            .select("appointment_id", "doctor_id", "appointment_date", "status", "department"))
+    columns = ["appointment_id", "doctor_id", "appointment_date", "status", *[c for c in appointments.columns if c == ALONE]]
+    return appointments.select(columns).join(branches, "doctor_id", "left").select(*columns[:4], "department", *columns[4:])
 
 
 # -- equivalent SQL ---------------------------------------------------------------

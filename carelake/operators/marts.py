@@ -24,7 +24,7 @@ from carelake.operators.attribution import (
     appointment_department,
 )
 from carelake.operators.cleansing import SILVER_CTES
-from carelake.operators.reach import activity_totals, distinct_id_counts, paid_amount, pending_amount
+from carelake.operators.reach import activity_totals, distinct_id_counts, grouped_by_id, paid_amount, pending_amount
 from carelake.sources.datasets import (
     MART_APPOINTMENT_DASHBOARD,
     MART_DOCTOR_PERFORMANCE,
@@ -98,8 +98,9 @@ def appointment_dashboard(appointments: DataFrame, doctors: DataFrame) -> DataFr
     case-insensitively. An unknown doctor gives a NULL department.
     """
     keys = ["appointment_date", "status", "department"]
+    branches = doctors.select("doctor_id", "hospital_branch").distinct()  # so that a visit meets a department once
     return distinct_id_counts(
-        appointment_department(appointments, doctors), keys, "appointment_id",
+        appointment_department(appointments, branches), keys, "appointment_id",
         {"completed_appointments": matches_label("status", COMPLETED),
          "cancelled_appointments": matches_label("status", CANCELLED)},
         total_name="total_appointments"
@@ -114,11 +115,11 @@ def treatment_analysis(treatments: DataFrame) -> DataFrame:
     (type, treatment) so a hot type is spread over many tasks.
     """
     cost = F.coalesce(F.col("cost"), F.lit(0.0))
-    per_treatment = treatments.groupBy("treatment_type", "treatment_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(cost).alias("s"),
+    per_treatment = grouped_by_id(
+        treatments, ["treatment_type"], "treatment_id", F.count(F.lit(1)).alias("n"), F.sum(cost).alias("s"),
         F.min(cost).alias("lo"), F.max(cost).alias("hi"))
     return per_treatment.groupBy("treatment_type").agg(
-        F.count("treatment_id").alias("total_treatments"),
+        F.sum("_ids").alias("total_treatments"),
         (F.sum("s") / F.sum("n")).alias("average_treatment_cost"),
         F.min("lo").alias("minimum_treatment_cost"),
         F.max("hi").alias("maximum_treatment_cost"),
@@ -132,12 +133,13 @@ def hospital_revenue(billing: DataFrame) -> DataFrame:
     matched case-insensitively, everything else is pending.
     """
     keys = ["bill_date", "payment_status", "payment_method"]
-    per_bill = billing.groupBy(*keys, "bill_id").agg(
+    per_bill = grouped_by_id(
+        billing, keys, "bill_id",
         F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("billed"),
         F.sum(paid_amount()).alias("paid"),
         F.sum(pending_amount()).alias("pending"))
     return per_bill.groupBy(*keys).agg(
-        F.count("bill_id").alias("total_bills"),
+        F.sum("_ids").alias("total_bills"),
         F.sum("billed").alias("total_billed_amount"),
         F.sum("paid").alias("total_paid_amount"),
         F.sum("pending").alias("total_pending_amount"))
@@ -164,20 +166,21 @@ def mart_grain_counts(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_marts(silver: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+def build_marts(silver: Mapping[str, DataFrame], marked: Mapping[str, DataFrame] | None = None) -> Mapping[str, DataFrame]:
     """All five marts from the Silver tables, keyed by mart table name.
 
-    Each mart's plan is built on first access, reading only its own inputs.
+    Each mart's plan is built on first access, reading only its own inputs. ``marked`` are the same
+    tables with the column that :func:`carelake.operators.reach.mark_alone` adds, for marts that gain by it.
     """
-    s = silver
+    s, m = silver, marked or silver
     builders = {
         MART_PATIENT_SUMMARY: lambda: patient_summary(s["patients"], s["appointments"],
                                                       s["treatments"], s["billing"]),
         MART_DOCTOR_PERFORMANCE: lambda: doctor_performance(s["doctors"], s["appointments"],
-                                                            s["treatments"]),
-        MART_APPOINTMENT_DASHBOARD: lambda: appointment_dashboard(s["appointments"], s["doctors"]),
-        MART_TREATMENT_ANALYSIS: lambda: treatment_analysis(s["treatments"]),
-        MART_HOSPITAL_REVENUE: lambda: hospital_revenue(s["billing"]),
+                                                            m["treatments"]),
+        MART_APPOINTMENT_DASHBOARD: lambda: appointment_dashboard(m["appointments"], s["doctors"]),
+        MART_TREATMENT_ANALYSIS: lambda: treatment_analysis(m["treatments"]),
+        MART_HOSPITAL_REVENUE: lambda: hospital_revenue(m["billing"]),
     }
     return LazyTables(list(builders), lambda name: builders[name]())
 

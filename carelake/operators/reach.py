@@ -20,6 +20,32 @@ from pyspark.sql import functions as F
 
 from carelake.functions import matches_label
 
+# Column of a table that tells whether a row is the only one with its id, where that is known.
+ALONE = "_alone"
+
+
+def mark_alone(df: DataFrame, id_col: str, repeated: DataFrame) -> DataFrame:
+    """``df`` with the column ``ALONE``.
+
+    ``repeated`` has the hashes (column ``_hash``) of all ids that several rows share, which every executor then holds.
+    """
+    several = F.broadcast(repeated.withColumn("_several", F.lit(True)))
+    return (df.withColumn("_hash", F.xxhash64(id_col)).join(several, "_hash", "left")
+            .withColumn(ALONE, F.col("_several").isNull() & F.col(id_col).isNotNull()).drop("_hash", "_several"))
+
+
+def grouped_by_id(df: DataFrame, keys: list[str], id_col: str, *measures: Column) -> DataFrame:
+    """``measures`` per (keys, id), and in ``_ids`` how many ids a row stands for.
+
+    With the column ``ALONE``, rows that are alone with their id are grouped by ``keys`` only, under a
+    NULL id. Then few rows are shuffled, as hardly any id occurs twice.
+    """
+    listed = F.col(id_col).isNotNull().cast("bigint")
+    if ALONE not in df.columns:
+        return df.groupBy(*keys, id_col).agg(*measures).withColumn("_ids", listed)
+    return (df.withColumn(id_col, F.when(~F.col(ALONE), F.col(id_col))).groupBy(*keys, id_col)
+            .agg(*measures, F.count_if(ALONE).alias("_ids")).withColumn("_ids", F.col("_ids") + listed))
+
 
 def distinct_id_counts(df: DataFrame, keys: list[str], id_col: str,
                        flags: Mapping[str, Column] | None = None,
@@ -30,17 +56,19 @@ def distinct_id_counts(df: DataFrame, keys: list[str], id_col: str,
     THEN id END)``, computed as two ordinary aggregations: first per
     (keys, id), which spreads a hot group over many tasks, then per group on
     already-collapsed rows. This avoids the row-multiplying Expand that
-    several distinct aggregates would need.
+    several distinct aggregates would need. See :func:`grouped_by_id` for ids known to be alone.
     """
     flags = dict(flags or {})
-    per_id = df.groupBy(*keys, id_col).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.bool_or(expr).alias(name) for name, expr in flags.items()])
+    alone = {f"_{name}": F.col(ALONE) & expr for name, expr in flags.items()} if ALONE in df.columns else {}
+    per_id = grouped_by_id(df, keys, id_col, F.count(F.lit(1)).alias("_rows"), *[F.bool_or(expr).alias(name) for name, expr in flags.items()],
+                           *[F.count_if(expr).alias(name) for name, expr in alone.items()])
     present = F.col(id_col).isNotNull()
-    return per_id.groupBy(*keys).agg(
-        F.count(id_col).alias(total_name),
-        *[F.count_if(present & F.coalesce(F.col(name), F.lit(False))).alias(name)
-          for name in flags])
+
+    def having(flag: str) -> Column:
+        listed = F.count_if(present & F.coalesce(F.col(flag), F.lit(False)))
+        return listed + F.sum(f"_{flag}") if alone else listed
+
+    return per_id.groupBy(*keys).agg(F.sum("_ids").alias(total_name), *[having(name).alias(name) for name in flags])
 
 
 def paid_amount(status: str = "payment_status", amount: str = "amount") -> Column:
@@ -69,11 +97,14 @@ def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
     """What was done and billed under each appointment; see :func:`activity_totals`.
 
     One row for the sums of each appointment, whose ``treatment_id`` is NULL, and one for each of
-    its treatments that lies under other appointments too.
+    its treatments that lies under other appointments too. Without ``billing``, treatments known
+    to be alone with their id need not be grouped by it.
     """
     none = F.lit(None).cast(treatments.schema["treatment_id"].dataType)
     by_id = Window.partitionBy("treatment_id")
-    known = (treatments.where(F.col("treatment_id").isNotNull() & F.col("appointment_id").isNotNull())
+    linked = treatments.where(F.col("treatment_id").isNotNull() & F.col("appointment_id").isNotNull())
+    apart = billing is None and ALONE in treatments.columns
+    known = ((linked.where(~F.col(ALONE)) if apart else linked)
              .select("treatment_id", "appointment_id", F.coalesce("cost", F.lit(0.0)).alias("cost")).repartition("treatment_id")
              .groupBy("treatment_id", "appointment_id").agg(F.count(F.lit(1)).alias("t_rows"), F.sum("cost").alias("cost"))
              .withColumn("several", F.min("appointment_id").over(by_id) != F.max("appointment_id").over(by_id)))
@@ -83,9 +114,11 @@ def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
         amounts |= {c: F.col("t_rows") * F.coalesce(c, F.lit(0.0)) for c in ("billed", "paid", "pending")}
     listed = F.when(F.col("several"), F.array(none, "treatment_id")).otherwise(F.array(none))
     of_sums = F.col("treatment_id").isNull()
-    return (known.select("appointment_id", F.explode(listed).alias("treatment_id"), F.when(F.col("several"), 0).otherwise(1).alias("treatments"),
+    given = known.select("appointment_id", F.explode(listed).alias("treatment_id"), F.when(F.col("several"), 0).otherwise(1).alias("treatments"),
                          *[value.alias(c) for c, value in amounts.items()])
-            .repartition("appointment_id").groupBy("appointment_id", "treatment_id")
+    if apart:
+        given = given.union(linked.where(ALONE).select("appointment_id", none, F.lit(1), F.coalesce("cost", F.lit(0.0))))
+    return (given.repartition("appointment_id").groupBy("appointment_id", "treatment_id")
             .agg(*[F.sum(F.when(of_sums, F.col(c))).alias(c) for c in ("treatments", *amounts)]))
 
 

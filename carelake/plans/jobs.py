@@ -245,7 +245,7 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def mart_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the five stored marts; fails when one is missing."""
     wh = _warehouse(spark, "mart-sizes")
-    for name, mart in marts.build_marts(refresh.store_silver(wh, Layers(spark, folder).bronze)).items():
+    for name, mart in refresh.stored_marts(refresh.store_silver(wh, Layers(spark, folder).bronze)).items():
         wh.overwrite_replace_schema(mart, "gold", name)
     return refresh.mart_counts(wh, tolerant=False)
 

@@ -34,6 +34,7 @@ from carelake.operators.cleansing import (
 )
 from carelake.operators.erasure import mark_erased
 from carelake.operators.marts import build_marts
+from carelake.operators.reach import mark_alone
 from carelake.session import shared_root
 from carelake.sources.datasets import (
     AUDIT_SCHEMA,
@@ -121,6 +122,24 @@ def silver_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASET
     return union_all(frames)
 
 
+# The id column of each table whose ids are counted by marts.
+COUNTED_IDS = {"appointments": "appointment_id", "treatments": "treatment_id", "billing": "bill_id"}
+
+
+def stored_marts(silver: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """:func:`build_marts` over stored tables, of which only rows that share their id are shuffled to count ids.
+
+    These are found by a job for each table when a mart first needs it. If they are too many to be
+    known everywhere, all rows are shuffled.
+    """
+    def marked(name: str) -> DataFrame:
+        shared_root(silver[name].sparkSession)
+        repeated = cleansing.repeated_hashes(silver[name].select(COUNTED_IDS[name])).checkpoint()
+        return mark_alone(silver[name], COUNTED_IDS[name], repeated) if few_enough(repeated) else silver[name]
+
+    return build_marts(silver, LazyTables(list(COUNTED_IDS), marked))
+
+
 def gold_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS) -> DataFrame:
     """Build the five marts from Silver, publish each and verify its stored count.
 
@@ -130,7 +149,7 @@ def gold_refresh(warehouse: Warehouse, datasets: tuple[Dataset, ...] = DATASETS)
     warehouse.ensure_namespace(GOLD, "Business-ready marts")
     silver = {ds.name: warehouse.read(SILVER, ds.name) for ds in datasets}
     counts = []
-    for name, mart in build_marts(silver).items():
+    for name, mart in stored_marts(silver).items():
         _, stored = warehouse.publish_and_verify(mart, GOLD, name)
         counts.append((name, stored))
     return spark.createDataFrame(counts, "gold_table string, row_count bigint")

@@ -1,7 +1,7 @@
 """Profiles of raw tables: rows, repeats, NULL cells and missing keys.
 
 All table-level figures come from ONE grouped scan per table: grouping by
-128 bits of hash over every column yields the distinct rows with their repeat
+96 bits of hash over every column yields the distinct rows with their repeat
 counts, from which rows, distinct rows, duplicates, NULL cells and missing keys
 all follow. Only hashes and these few figures are shuffled, never the rows
 themselves. The grouping aggregates map-side before the shuffle, so heavily
@@ -18,21 +18,24 @@ from pyspark.sql import functions as F
 
 from carelake.operators.frames import union_all
 from carelake.functions import is_missing_key
-from carelake.operators.cleansing import LANDING_COLUMNS, row_hashes
+from carelake.operators.cleansing import LANDING_COLUMNS
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _null_cells(df: DataFrame) -> Column:
-    """Number of NULL cells in the current row ('' and spaces are not NULL).
+def _null_bits(df: DataFrame) -> list[Column]:
+    """Numbers with a bit for each NULL cell of the current row ('' and spaces are not NULL), 60 columns to a number.
 
-    Written as one SQL expression, so a wide table costs one call to build.
+    Each is written as one SQL expression, so a wide table costs few calls to build.
     """
-    if not df.columns:
-        return F.lit(0)
-    return F.expr(" + ".join(f"CAST({_quoted(c)} IS NULL AS INT)" for c in df.columns))
+    return [F.expr(" + ".join(f"IF({_quoted(c)} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(df.columns[start:start + 60])))
+            for start in range(0, len(df.columns), 60)]
+
+
+# Bits of a group's second number that hold what its rows have in common: NULL cells and a missing key.
+_COMMON_BITS = 20
 
 
 def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str] = ()) -> DataFrame:
@@ -47,9 +50,14 @@ def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str]
     missing = F.lit(False)
     for k in keys:
         missing = missing | is_missing_key(F.col(k))
-    first, second = row_hashes(df)
-    groups = (df.select(first.alias("first"), second.alias("second"), _null_cells(df).alias("nulls"), missing.alias("missing"))
-              .groupBy("first", "second", "nulls", "missing").agg(F.count(F.lit(1)).alias("rows")))
+    bits = _null_bits(df)
+    nulls = sum((F.bit_count(b) for b in bits), F.lit(0)).cast("bigint")
+    common = F.shiftleft(nulls, 1) + missing.cast("bigint")
+    groups = (df.select(F.xxhash64(*bits, *df.columns).alias("first"),
+                        (F.shiftleft(F.hash(*bits, *df.columns).cast("bigint"), _COMMON_BITS) + common).alias("second"))
+              .groupBy("first", "second").agg(F.count(F.lit(1)).alias("rows"))
+              .select("rows", F.shiftright(F.pmod("second", F.lit(1 << _COMMON_BITS)), 1).alias("nulls"),
+                      (F.pmod("second", F.lit(2)) == 1).alias("missing")))
     rows = F.col("rows")
     zero = F.lit(0).cast("bigint")
     return (groups.agg(

@@ -91,6 +91,17 @@ def test_a_profile_shuffles_hashes_instead_of_rows(spark, capsys):
     assert not any("street" in line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)
 
 
+def test_a_profile_shuffles_two_numbers_and_a_count(spark):
+    columns = [f"c{i}" for i in range(130)]
+    rows = [tuple(None if i % 3 == n else i for i in range(130)) for n in (0, 1, 1, 2)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in columns))
+    profile = profiling.profile_counts(df, "wide", ["c1"])
+    found = profile.first()
+    assert (found["row_count"], found["distinct_rows"], found["null_cells"], found["missing_key_rows"]) == (4, 3, 44 + 2 * 43 + 43, 2)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(first#" in plan and "nulls#" not in plan.split("hashpartitioning(first#")[1]
+
+
 def test_only_rows_that_may_have_copies_are_compared(spark):
     rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("", "a", 0.0), ("b", "c", float("nan")), ("b", "c", float("nan")), ("d", "c", 1.0)]
     df = spark.createDataFrame(rows, "name string, street string, paid double").repartition(3)

@@ -67,6 +67,9 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 WRITE_NUMBER = "_write-"
 
+# Of Parquet files; a third smaller than with Spark's default.
+COMPRESSION = "zstd"
+
 
 def _newest_slot(spark: SparkSession, path: str) -> tuple[str | None, int]:
     """The slot that holds the table at ``path``, if there is one, and the number of its write."""
@@ -90,7 +93,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     current, number = _newest_slot(spark, path)
     target = f"{path}/{'b' if current == 'a' else 'a'}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target, compression=COMPRESSION)
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{WRITE_NUMBER}{number + 1}")
     done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
     spark.catalog.refreshByPath(target)
@@ -160,7 +163,8 @@ class Warehouse:
         if self.fmt == "parquet" and (mode == "overwrite" or not self.exists(layer, name)):
             replace_table(df, path)
         else:
-            df.write.format(self.fmt).mode(mode).save(self.files(layer, name) if mode == "append" and self.fmt == "parquet" else path)
+            writer = df.write.option("compression", COMPRESSION) if self.fmt == "parquet" else df.write
+            writer.format(self.fmt).mode(mode).save(self.files(layer, name) if mode == "append" and self.fmt == "parquet" else path)
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace all rows, refusing a write whose columns differ from the stored ones.

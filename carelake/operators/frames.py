@@ -22,3 +22,13 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str
     """
     hashed = F.xxhash64(*keys)
     return rows.withColumn("_hash", hashed).join(per_key.withColumn("_hash", hashed), [*keys, "_hash"], how).drop("_hash")
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with those of equal ``key`` in one task, dealt to as many tasks as the session sets for shuffles.
+
+    For grouping by keys that hardly repeat. Grouped where they are read, nearly all rows of a
+    large file would be held in memory or spilled, without getting fewer. Adaptive execution does
+    not merge these tasks, so that each has few rows to hold.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -4,9 +4,9 @@ All table-level figures come from ONE grouped scan per table: grouping by
 96 bits of hash over every column yields the distinct rows with their repeat
 counts, from which rows, distinct rows, duplicates, NULL cells and missing keys
 all follow. Only hashes and these few figures are shuffled, never the rows
-themselves. The grouping aggregates map-side before the shuffle, so heavily
-repeated rows collapse early, and NULLs group together (unlike
-``count(DISTINCT ...)``, which would skip rows containing a NULL).
+themselves. They are grouped after the shuffle, as most rows occur once, and
+NULLs group together (unlike ``count(DISTINCT ...)``, which would skip rows
+containing a NULL).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import union_all
+from carelake.operators.frames import dealt_by, union_all
 from carelake.functions import is_missing_key
 from carelake.operators.cleansing import LANDING_COLUMNS
 
@@ -53,9 +53,9 @@ def profile_counts(df: DataFrame, table_name: str, required_keys: Iterable[str]
     bits = _null_bits(df)
     nulls = sum((F.bit_count(b) for b in bits), F.lit(0)).cast("bigint")
     common = F.shiftleft(nulls, 1) + missing.cast("bigint")
-    groups = (df.select(F.xxhash64(*bits, *df.columns).alias("first"),
-                        (F.shiftleft(F.hash(*bits, *df.columns).cast("bigint"), _COMMON_BITS) + common).alias("second"))
-              .groupBy("first", "second").agg(F.count(F.lit(1)).alias("rows"))
+    hashes = df.select(F.xxhash64(*bits, *df.columns).alias("first"),
+                       (F.shiftleft(F.hash(*bits, *df.columns).cast("bigint"), _COMMON_BITS) + common).alias("second"))
+    groups = (dealt_by(hashes, "first").groupBy("first", "second").agg(F.count(F.lit(1)).alias("rows"))
               .select("rows", F.shiftright(F.pmod("second", F.lit(1 << _COMMON_BITS)), 1).alias("nulls"),
                       (F.pmod("second", F.lit(2)) == 1).alias("missing")))
     rows = F.col("rows")

@@ -1,10 +1,14 @@
-"""Joining rows to a table grouped by the same key."""
+"""Joining rows to a table grouped by the same key, and which shuffles large tables go through."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import join_per_key
+from carelake.operators import profiling
+from carelake.operators.frames import dealt_by, join_per_key
 
 
 def _rows(spark):
@@ -38,3 +42,25 @@ def test_join_per_key_splits_a_large_key(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+def _grouped_where_read(df) -> bool:
+    """Whether rows are grouped in the tasks that read them, which hold nearly all of them if keys hardly repeat."""
+    return "HashAggregate" in _plan(df).rpartition("Exchange")[2]
+
+
+def test_dealt_rows_of_a_key_share_a_task(spark):
+    dealt = dealt_by(_rows(spark), "k")
+    tasks = dealt.select("k", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["k"] for r in tasks}) == 2_002
+    assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_profile_does_not_hold_the_rows_of_a_file(spark):
+    assert not _grouped_where_read(profiling.profile_counts(_rows(spark), "rows"))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from carelake.functions import is_missing_key, parse_iso_date, strip_spaces
 from carelake.functions.columns import ISO_DATE_PATTERN
+from carelake.operators.frames import dealt_by
 from carelake.sources.datasets import DATASET_BY_NAME, Dataset
 from carelake.sources.landing import LazyTables
 
@@ -31,7 +32,8 @@ UNKNOWN = "Unknown"
 
 def repeated_hashes(df: DataFrame) -> DataFrame:
     """Hashes (column ``_hash``) that several rows of ``df`` share: those of all copies, and a few others by chance."""
-    return df.select(F.xxhash64(*df.columns).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash")
+    hashes = dealt_by(df.select(F.xxhash64(*df.columns).alias("_hash")), "_hash")
+    return hashes.groupBy("_hash").count().where("count > 1").select("_hash")
 
 
 def drop_exact_duplicates(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:

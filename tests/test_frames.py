@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from carelake.operators import profiling
+from carelake.operators import cleansing, profiling
 from carelake.operators.frames import dealt_by, join_per_key
 
 
@@ -64,3 +64,7 @@ def test_dealt_rows_of_a_key_share_a_task(spark):
 
 def test_profile_does_not_hold_the_rows_of_a_file(spark):
     assert not _grouped_where_read(profiling.profile_counts(_rows(spark), "rows"))
+
+
+def test_search_for_copies_does_not_hold_the_rows_of_a_file(spark):
+    assert not _grouped_where_read(cleansing.repeated_hashes(_rows(spark)))

@@ -70,6 +70,10 @@ WRITE_NUMBER = "_write-"
 # Of Parquet files; a third smaller than with Spark's default.
 COMPRESSION = "zstd"
 
+# Bytes of a row group, the least that a task reads. Spark's default of 128 MB leaves most cores idle
+# when a table of a few files is read.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def _newest_slot(spark: SparkSession, path: str) -> tuple[str | None, int]:
     """The slot that holds the table at ``path``, if there is one, and the number of its write."""
@@ -93,7 +97,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     current, number = _newest_slot(spark, path)
     target = f"{path}/{'b' if current == 'a' else 'a'}"
-    df.write.mode("overwrite").parquet(target, compression=COMPRESSION)
+    df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(target, compression=COMPRESSION)
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{WRITE_NUMBER}{number + 1}")
     done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
     spark.catalog.refreshByPath(target)

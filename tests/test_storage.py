@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import os
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 
 from carelake.plans import refresh
@@ -129,3 +131,11 @@ def test_working_folder_outside_local_mode():
         shared_root(spark)
     context.getCheckpointDir.return_value = "hdfs://store/work"
     assert shared_root(spark) == "hdfs://store/work"
+
+
+def test_several_tasks_can_read_a_stored_file(spark, scratch):
+    """A task reads whole row groups, so a file of 24 MB has more than one."""
+    wh = Warehouse(spark, scratch)
+    wh.overwrite_keep_schema(spark.range(3_000_000).selectExpr("xxhash64(id) AS v").coalesce(1), "bronze", "t")
+    file, = (f for f in os.listdir(wh.files("bronze", "t")) if f.endswith(".parquet"))
+    assert pq.ParquetFile(f"{wh.files('bronze', 't')}/{file}").num_row_groups > 1

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import matches_label
+from carelake.operators.frames import dealt_by
 
 # Column of a table that tells whether a row is the only one with its id, where that is known.
 ALONE = "_alone"
@@ -110,7 +111,8 @@ def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
              .withColumn("several", F.min("appointment_id").over(by_id) != F.max("appointment_id").over(by_id)))
     amounts = {"cost": F.col("cost")}
     if billing is not None:
-        known = known.join(bill_sums_by(billing, ["treatment_id"]), "treatment_id", "left")
+        bills = dealt_by(billing.select("treatment_id", "payment_status", "amount"), "treatment_id")
+        known = known.join(bill_sums_by(bills, ["treatment_id"]), "treatment_id", "left")
         amounts |= {c: F.col("t_rows") * F.coalesce(c, F.lit(0.0)) for c in ("billed", "paid", "pending")}
     listed = F.when(F.col("several"), F.array(none, "treatment_id")).otherwise(F.array(none))
     of_sums = F.col("treatment_id").isNull()

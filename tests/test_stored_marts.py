@@ -51,3 +51,16 @@ def test_only_ids_of_several_rows_are_shuffled_to_count_them(spark):
     assert marked.where(f"NOT {ALONE}").count() == 4
     grouped = marts.grouped_by_id(marked, ["treatment_type"], "treatment_id").collect()
     assert len(grouped) == 3 and sum(r["_ids"] for r in grouped) == 998
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_bills_are_not_grouped_where_they_are_read(spark, capsys):
+    """Hardly any treatment has two bills, so a task would hold nearly all bills of a large file."""
+    silver = _silver(spark)
+    plan = _plan(marts.patient_summary(silver["patients"], silver["appointments"], silver["treatments"], silver["billing"]), capsys)
+    assert "HashAggregate" not in plan.rpartition("Exchange")[2]  # bills are read last

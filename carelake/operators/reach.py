@@ -105,9 +105,9 @@ def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
     by_id = Window.partitionBy("treatment_id")
     linked = treatments.where(F.col("treatment_id").isNotNull() & F.col("appointment_id").isNotNull())
     apart = billing is None and ALONE in treatments.columns
-    known = ((linked.where(~F.col(ALONE)) if apart else linked)
-             .select("treatment_id", "appointment_id", F.coalesce("cost", F.lit(0.0)).alias("cost")).repartition("treatment_id")
-             .groupBy("treatment_id", "appointment_id").agg(F.count(F.lit(1)).alias("t_rows"), F.sum("cost").alias("cost"))
+    costs = (linked.where(~F.col(ALONE)) if apart else linked).select(
+        "treatment_id", "appointment_id", F.coalesce("cost", F.lit(0.0)).alias("cost"))
+    known = (dealt_by(costs, "treatment_id").groupBy("treatment_id", "appointment_id").agg(F.count(F.lit(1)).alias("t_rows"), F.sum("cost").alias("cost"))
              .withColumn("several", F.min("appointment_id").over(by_id) != F.max("appointment_id").over(by_id)))
     amounts = {"cost": F.col("cost")}
     if billing is not None:
@@ -120,7 +120,7 @@ def _treated(treatments: DataFrame, billing: DataFrame | None) -> DataFrame:
                          *[value.alias(c) for c, value in amounts.items()])
     if apart:
         given = given.union(linked.where(ALONE).select("appointment_id", none, F.lit(1), F.coalesce("cost", F.lit(0.0))))
-    return (given.repartition("appointment_id").groupBy("appointment_id", "treatment_id")
+    return (dealt_by(given, "appointment_id").groupBy("appointment_id", "treatment_id")
             .agg(*[F.sum(F.when(of_sums, F.col(c))).alias(c) for c in ("treatments", *amounts)]))
 
 
@@ -137,8 +137,8 @@ def activity_totals(appointments: DataFrame, key: str, flags: Mapping[str, Colum
     ids is, joins one row per key. Only a treatment that lies under several appointments could
     be counted twice for a key; just these are followed one by one.
     """
-    visits = (appointments.select("appointment_id", key, *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()])
-              .repartition("appointment_id").groupBy("appointment_id", key)
+    flagged = appointments.select("appointment_id", key, *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()])
+    visits = (dealt_by(flagged, "appointment_id").groupBy("appointment_id", key)
               .agg(F.count(F.lit(1)).alias("a_rows"), *[F.bool_or(name).alias(name) for name in flags]))
     amounts = ["cost"] if billing is None else ["cost", "billed", "paid", "pending"]
     visit = F.col("appointment_id").isNotNull() & F.col("treatment_id").isNull()

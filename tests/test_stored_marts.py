@@ -64,3 +64,11 @@ def test_bills_are_not_grouped_where_they_are_read(spark, capsys):
     silver = _silver(spark)
     plan = _plan(marts.patient_summary(silver["patients"], silver["appointments"], silver["treatments"], silver["billing"]), capsys)
     assert "HashAggregate" not in plan.rpartition("Exchange")[2]  # bills are read last
+
+
+def test_visits_and_treatments_are_grouped_in_small_tasks(spark, capsys):
+    """Adaptive execution merges the tasks of a shuffle by column alone, until they hold too many rows."""
+    silver = _silver(spark)
+    for mart in (marts.patient_summary(silver["patients"], silver["appointments"], silver["treatments"], silver["billing"]),
+                 marts.doctor_performance(silver["doctors"], silver["appointments"], silver["treatments"])):
+        assert "REPARTITION_BY_COL" not in _plan(mart, capsys)

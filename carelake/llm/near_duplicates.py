@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import narrow_join, read_table, stored
-from carelake.llm.words import Memo, in_slices, kept, spaced_words
+from carelake.llm.words import Memo, in_slices, kept, spaced_words, then_released
 from carelake.operators.frames import join_per_key
 from carelake.operators.identity import connected_components
 
@@ -208,7 +208,7 @@ def shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                          "shared": np.concatenate([counted[:, 1], shared, held[common]]),
                          "needed": pa.array([*counted[:, 2].tolist(), *[None] * (len(found) + len(common))], pa.int64())})
 
-    packed = docs.mapInArrow(pack, "part int, keys binary, nodes binary, counted binary")
+    packed = docs.mapInArrow(lambda batches: then_released(pack(batches)), "part int, keys binary, nodes binary, counted binary")
     counts = packed.groupBy("part").applyInArrow(meet, "node bigint, shared bigint, needed bigint")
     return (counts.groupBy("node").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
             .where((F.col("shared") >= F.col("needed")) | F.col("needed").isNull()).select("node", "shared"))
@@ -266,7 +266,8 @@ def candidate_links(docs: DataFrame, common: DataFrame, size: int, percent: int)
         found = np.unique(np.concatenate([links.reshape(-1, 2), _stars(keys, nodes)[2].reshape(-1, 2)]), axis=0)
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
 
-    packed = docs.select("id", "text", "bands").mapInArrow(pack, "part int, keys binary, nodes binary, links binary")
+    packed = docs.select("id", "text", "bands").mapInArrow(
+        lambda batches: then_released(pack(batches)), "part int, keys binary, nodes binary, links binary")
     return packed.groupBy("part").applyInArrow(meet, "src bigint, dst bigint")
 
 

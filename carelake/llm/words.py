@@ -11,6 +11,8 @@ import gc
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 LOWERED = bytes.maketrans(UPPER, LOWER)
 _NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -41,12 +43,19 @@ _KEPT: dict = {}
 
 
 def release_freed_memory() -> None:
-    """Give memory that Python has freed back to the system, where the C library can do that."""
+    """Give memory that Arrow and Python have freed back to the system, where the C library can do that."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)
 
 
+def then_released(results: Iterator) -> Iterator:
+    """``results``, after which the memory that they took goes back to the system, as the worker may then be idle."""
+    yield from results
+    release_freed_memory()
+
+
 def kept(make, *arguments):
     """``make(*arguments)``, made once in a worker process, which runs many tasks and so keeps its caches filled.
 
